@@ -6,7 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.features import online_features, tree_features
+from shelfcast.operators.features import online_features, tree_features, with_online_inputs
+from shelfcast.operators.history import online_history
 from shelfcast.operators.splits import Split, arrival_split, series_split, split_name
 from shelfcast.session import in_parallel
 from shelfcast.sources.folders import stage
@@ -59,3 +60,12 @@ def tree_dataset(tables: RetailTables, splitter: Splitter = series_split) -> Dat
 def online_dataset(tables: RetailTables, splitter: Splitter = arrival_split) -> Dataset:
     """The online features, by default with the last tenth to arrive held out."""
     return Dataset.build(tables.sales, lambda _: online_features(tables), splitter)
+
+
+def numbered_online_dataset(tables: RetailTables) -> Dataset:
+    """As ``online_dataset``, with the ``row_position`` that class weights need, at one more shuffle."""
+    sales = tables.sales
+    history, split = in_parallel(
+        sales.sparkSession, lambda: online_history(sales), lambda: arrival_split(sales)
+    )
+    return Dataset(with_online_inputs(split.numbered(history.drop("previous_risk")), tables), split)

@@ -49,19 +49,21 @@ def basic_features(tables: RetailTables, training: bool = True) -> DataFrame:
 
 def online_features(tables: RetailTables) -> DataFrame:
     """The linear models' 37 inputs and the label. Later rows never change earlier ones."""
-    return complete_online_features(online_history(tables.sales), tables)
+    return with_online_inputs(online_history(tables.sales), tables).select(FEATURES)
 
 
-def complete_online_features(history: DataFrame, tables: RetailTables) -> DataFrame:
-    """Turn rows that have their online history into full feature rows."""
-    return with_online_values(history, tables).withColumns(calendar_columns()).select(FEATURES)
+def with_online_inputs(history: DataFrame, tables: RetailTables) -> DataFrame:
+    """Add the remaining inputs to rows that have their online history."""
+    return with_online_values(history, tables).withColumns(calendar_columns())
 
 
 def feature_preview(tables: RetailTables, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The first ``count`` online feature rows, in order and in one partition, for reading by eye.
-
-    A row's history lies in earlier rows only, so no other rows need their features.
-    """
+    """The first ``count`` online feature rows. Their history lies among them, so no others are built."""
     first = known_sales(tables.sales).orderBy("id").limit(count)
-    features = online_features(replace(tables, sales=first))
-    return features.repartition(1).sortWithinPartitions("id").select(*INPUTS, "unit_sales", LABEL)
+    return preview_of(online_features(replace(tables, sales=first)))
+
+
+def preview_of(first_features: DataFrame) -> DataFrame:
+    """A few feature rows for reading by eye: inputs and targets, in order and in one partition."""
+    in_order = first_features.repartition(1).sortWithinPartitions("id")
+    return in_order.select(*INPUTS, "unit_sales", LABEL)

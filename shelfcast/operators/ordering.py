@@ -31,7 +31,12 @@ def cut_points(rows: DataFrame, order: list[str]) -> list[Row]:
     min_rows = int(spark.conf.get(MIN_RANGE_ROWS_SETTING, str(DEFAULT_MIN_RANGE_ROWS)))
     total = rows.count()
     ranges = min(total // min_rows, RANGES_PER_TASK * parallelism(spark), MAX_RANGES)
-    if ranges < 2:
+    return sampled_cuts(rows, order, ranges, total)
+
+
+def sampled_cuts(rows: DataFrame, order: list[str], ranges: int, total: int) -> list[Row]:
+    """Up to ``ranges`` - 1 keys that cut the ``total`` rows into ranges of similar size."""
+    if ranges < 2 or total < 2:
         return []
     share = min(1.0, SAMPLES_PER_RANGE * ranges / total)
     keys = sorted(rows.select(order).sample(share, seed=0).collect())

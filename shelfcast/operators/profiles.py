@@ -7,7 +7,7 @@ leave out the newest sale, and its weekday mean is that of the last row's weekda
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import HISTORY, PROFILE, SERIES
+from shelfcast.columns import ATTRIBUTES, HISTORY, LIFETIME, PROFILE, SALES, SERIES
 from shelfcast.functions.numeric import or_else
 from shelfcast.operators.enrich import (
     with_attributes,
@@ -67,9 +67,27 @@ def tree_profiles(tables: RetailTables, median: float | None = None) -> DataFram
     return with_attributes(priced, tables.products, tables.stores).select(PROFILE)
 
 
+def profiles_from_features(features: DataFrame) -> DataFrame:
+    """``tree_profiles`` for a job that has stored the tree features, without redoing their windows."""
+    latest = F.max_by(F.struct(*ATTRIBUTES, *HISTORY, "dcoilwtico"), F.struct("date", "id"))
+    per_series = features.groupBy(SERIES[::-1]).agg(
+        latest.alias("latest"),
+        *_demand_statistics(F.stddev_samp("unit_sales")),
+        F.avg("promo_flag").alias("promo_rate"),
+        F.avg("transactions").alias("avg_transactions"),
+    )
+    return per_series.select(*SERIES, "latest.*", *LIFETIME)
+
+
 def online_profiles(tables: RetailTables) -> DataFrame:
     """One profile per series with known units for the linear scorer, from its last row to arrive."""
-    return counted_online_profiles(online_history(tables.sales), tables).select(PROFILE)
+    return online_profiles_from_rows(online_history(tables.sales), tables)
+
+
+def online_profiles_from_rows(rows: DataFrame, tables: RetailTables) -> DataFrame:
+    """``online_profiles`` for a job that has stored its rows with their history."""
+    history = rows.select(*SALES, *HISTORY, "earlier_rows")
+    return counted_online_profiles(history, tables).select(PROFILE)
 
 
 def counted_online_profiles(history: DataFrame, tables: RetailTables) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL, SERIES
@@ -16,22 +16,31 @@ SERIES_HOLDOUT = 0.2
 CHUNK_SIZE = 100_000
 
 
+def training_size(total_rows: int, holdout_share: float) -> int:
+    """How many of ``total_rows`` train, rounded down."""
+    if not 0 <= holdout_share <= 1:
+        raise ValueError(f"The holdout share must lie between 0 and 1, not {holdout_share}")
+    # In binary floating point, 1 - share can put the cut one row too early.
+    return int(total_rows * (1 - Fraction(str(holdout_share))))
+
+
 class Split:
     """The rows in some order, cut at an exact position: the first part trains, the rest is held out."""
 
     def __init__(self, rows: DataFrame, order: list[str], holdout_share: float):
-        if not 0 <= holdout_share <= 1:
-            raise ValueError(f"The holdout share must lie between 0 and 1, not {holdout_share}")
         self._ranking = Ranking(rows, order)
         self.total_rows = self._ranking.total
-        # In binary floating point, 1 - share can put the cut one row too early.
-        self.train_rows = int(self.total_rows * (1 - Fraction(str(holdout_share))))
+        self.train_rows = training_size(self.total_rows, holdout_share)
         self.holdout_rows = self.total_rows - self.train_rows
 
     def is_train(self) -> Column:
         """Whether a row trains; valid on any table that has the ordering columns."""
         return self._ranking.among_first(self.train_rows)
 
+    def key_at(self, position: int) -> Row:
+        """The ordering columns of the row at ``position``, counted from 1."""
+        return self._ranking.key_at(position)
+
     def size_columns(self) -> list[Column]:
         """``rows_used`` and ``holdout_rows``, for a report."""
         return [

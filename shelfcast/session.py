@@ -1,5 +1,6 @@
 """Session set-up and small helpers for running Spark work."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -32,6 +33,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def task_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
+    """How many tasks to share ``rows`` among: one per core, within the given sizes of a task."""
+    worthwhile = min(rows // least_rows, spark.sparkContext.defaultParallelism)
+    return max(worthwhile, math.ceil(rows / most_rows), 1)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few Python tuples into a table whose size the optimizer knows."""
     fields = StructType.fromDDL(schema)

@@ -88,3 +88,9 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def require_saved(spark: SparkSession, path: str) -> None:
+    """Stop with an error if a training job has not left its output at ``path``."""
+    if not SharedPath(spark, path).exists():
+        raise FileNotFoundError(f"{path} is missing; run the training job first")

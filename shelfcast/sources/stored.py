@@ -42,6 +42,10 @@ class Commits:
         numbers = [number for number in self.numbers() if before is None or number < before]
         return self.note(numbers[-1]) if numbers else None
 
+    def as_table(self, schema: str) -> DataFrame:
+        """The fields of ``schema`` from every note, one row per commit."""
+        return self.spark.read.schema(schema).json([self.log.location] if self.log.exists() else [])
+
     def add(self, note: dict, number: int | None = None) -> None:
         """Commit under ``number``, or else under the next free one."""
         if number is None:
