@@ -1,6 +1,5 @@
 """The arithmetic that a task does on its share of the linear models' training rows."""
 
-import pickle
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -10,9 +9,15 @@ import pyarrow as pa
 
 HUBER_THRESHOLD = 0.1
 
+KeyStatistics = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class Block(NamedTuple):
-    """Training rows as arrays. Features are known by integer keys, and rows point into ``keys``."""
+    """Training rows as arrays, with the rows along the last axis.
+
+    Features are known by the ascending integer ``keys``. ``tokens`` and ``measures`` hold places in
+    ``keys``, and ``values`` holds the measures' values.
+    """
 
     keys: np.ndarray
     tokens: np.ndarray
@@ -21,43 +26,65 @@ class Block(NamedTuple):
     log_units: np.ndarray
     labels: np.ndarray
     class_weights: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
-    def from_rows(cls, rows: pa.Table, measure_keys: np.ndarray) -> "Block":
-        token_keys = matrix(rows["token_keys"].combine_chunks())
-        keys, places = np.unique(np.append(measure_keys, token_keys), return_inverse=True)
-        measures, tokens = np.split(places.astype(np.int32), [len(measure_keys)])
-        targets = (rows[name].to_numpy() for name in ("log_units", "label", "weight"))
-        values = matrix(rows["values"].combine_chunks())
-        return cls(keys, tokens.reshape(token_keys.shape), measures, values, *targets)
-
-    def to_bytes(self) -> bytes:
-        return pickle.dumps(tuple(self), pickle.HIGHEST_PROTOCOL)
-
-    @classmethod
-    def from_bytes(cls, packed: pa.Buffer) -> "Block":
-        return cls(*pickle.loads(packed))
+    def from_rows(cls, rows: pa.RecordBatch, measure_keys: np.ndarray) -> "Block":
+        coded = rows["token_keys"].flatten().dictionary_encode()
+        keys = np.union1d(coded.dictionary, measure_keys)
+        places = np.searchsorted(keys, coded.dictionary).astype(np.int32)
+        return cls(
+            keys,
+            places[coded.indices.to_numpy()].reshape(len(rows), -1).T.copy(),
+            np.searchsorted(keys, measure_keys),
+            matrix(rows["values"]).T.copy(),
+            *(rows[name].to_numpy() for name in ("log_units", "label", "weight", "offset")),
+        )
 
     def outputs(self, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Each row's sum of weight times value; a feature outside ``keys`` has no weight."""
+        """Each row's offset plus its weighted values; a feature outside ``keys`` has no weight."""
         own = values_at(keys, weights, self.keys)
-        return own[self.tokens].sum(axis=1) + self.values @ own[self.measures]
+        from_measures = np.einsum("m,mr", own[self.measures], self.values)
+        return sum(map(own.take, self.tokens), self.offsets + from_measures)
 
     def gradient(self, slopes: np.ndarray) -> np.ndarray:
         """For each of the block's keys, the sum over all rows of slope times value."""
-        per_token = np.repeat(slopes, self.tokens.shape[1])
-        sums = np.bincount(self.tokens.ravel(), per_token, len(self.keys))
-        return sums + np.bincount(self.measures, slopes @ self.values, len(self.keys))
-
-    def key_statistics(self) -> dict[str, np.ndarray]:
-        """Per key, the rows that hold it and its largest absolute value; shared keys add up first."""
-        size, width = len(self.tokens), len(self.keys)
-        places = np.hstack([self.tokens, np.tile(self.measures, (size, 1))])
-        values = np.hstack([np.ones(self.tokens.shape), self.values])
-        cells, cell_of = np.unique(places + width * np.arange(size)[:, None], return_inverse=True)
-        max_abs = np.zeros(width)
-        np.maximum.at(max_abs, cells % width, np.abs(np.bincount(cell_of.ravel(), values.ravel())))
-        return {"key": self.keys, "n_rows": np.bincount(cells % width), "max_abs": max_abs}
+        sums = np.bincount(self.measures, np.einsum("mr,r", self.values, slopes), len(self.keys))
+        for places in self.tokens:
+            np.add.at(sums, places, slopes)
+        return sums
+
+    def moments(self) -> np.ndarray:
+        """The sums of the products of each measure, and last of the log units, with each measure."""
+        factors = np.vstack([self.values, self.log_units])
+        return factors @ factors[:-1].T
+
+    def key_statistics(self) -> KeyStatistics:
+        """The keys, the number of rows that hold each, and its largest absolute value in any."""
+        _, places, sums = sparse_rows(self.tokens.T, self.measures, self.values.T)
+        max_abs = np.zeros(len(self.keys))
+        np.maximum.at(max_abs, places, np.abs(sums))
+        return self.keys, np.bincount(places), max_abs
+
+
+def sparse_rows(
+    token_slots: np.ndarray, measure_slots: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bags as (row, slot, value) entries in that order; values that share a slot are added up."""
+    slots = np.hstack([token_slots, np.broadcast_to(measure_slots, values.shape)], dtype="i4")
+    order = np.argsort(slots)
+    slots = np.take_along_axis(slots, order, axis=1)
+    amounts = np.take_along_axis(np.hstack([np.ones(token_slots.shape), values]), order, axis=1)
+    starts = np.flatnonzero(np.diff(slots, prepend=-1))
+    return starts // slots.shape[1], slots.ravel()[starts], np.add.reduceat(amounts.ravel(), starts)
+
+
+def merge_statistics(first: KeyStatistics, second: KeyStatistics) -> KeyStatistics:
+    """The key statistics of two sets of rows together."""
+    keys = np.union1d(first[0], second[0])
+    counts = [values_at(own, count, keys) for own, count, _ in (first, second)]
+    maxima = [values_at(own, max_abs, keys) for own, _, max_abs in (first, second)]
+    return keys, np.add(*counts), np.maximum(*maxima)
 
 
 def matrix(lists: pa.ListArray) -> np.ndarray:
@@ -76,24 +103,34 @@ def sigmoid(outputs: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(outputs / 2)) / 2
 
 
-def huber_loss(outputs: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray]:
+class Losses(NamedTuple):
+    """Per row: the loss, its slope, and the curvature of a parabola that touches it from above."""
+
+    values: np.ndarray
+    slopes: np.ndarray
+    curvatures: np.ndarray
+
+
+def huber_loss(outputs: np.ndarray, block: Block) -> Losses:
     """Squared for small errors in log units and linear beyond, so bulk orders pull little."""
     errors = outputs - block.log_units
     slopes = np.clip(errors, -HUBER_THRESHOLD, HUBER_THRESHOLD)
-    return slopes * (errors - slopes / 2), slopes
+    curvatures = HUBER_THRESHOLD / np.maximum(np.abs(errors), HUBER_THRESHOLD)
+    return Losses(slopes * (errors - slopes / 2), slopes, curvatures)
 
 
-def logistic_loss(outputs: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray]:
+def logistic_loss(outputs: np.ndarray, block: Block) -> Losses:
     """The class-weighted negative log likelihood of the stock-pressure label."""
-    losses = np.logaddexp(0, outputs) - block.labels * outputs
-    return block.class_weights * losses, block.class_weights * (sigmoid(outputs) - block.labels)
+    weights, labels = block.class_weights, block.labels
+    values = np.logaddexp(0, outputs) - labels * outputs
+    return Losses(weights * values, weights * (sigmoid(outputs) - labels), weights / 4)
 
 
 @dataclass(frozen=True)
 class Objective:
-    """Mean ``loss`` plus ``l2`` / 2 times the squared weights. A loss gives row losses and slopes."""
+    """The mean ``loss`` plus ``l2`` / 2 times the sum of the squared weights."""
 
-    loss: Callable[[np.ndarray, Block], tuple[np.ndarray, np.ndarray]]
+    loss: Callable[[np.ndarray, Block], Losses]
     l2: float
 
 

@@ -1,129 +1,108 @@
 """The linear models' training rows, packed once so that every later pass over them is cheap."""
 
 import math
+import pickle
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial, reduce
+from operator import add
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import LABEL, MEASURES
+from shelfcast.columns import LABEL
 from shelfcast.functions.numeric import to_log_units
-from shelfcast.functions.tokens import hash_slot, name_hash, tokens
-from shelfcast.models.blocks import Block
-from shelfcast.session import cached, small_table, task_count
-
-# The intercept is one more measure, always 1, under a key that is no hash slot.
-INTERCEPT_KEY = -1
+from shelfcast.models.blocks import Block, KeyStatistics, merge_statistics
+from shelfcast.models.hashing import FeatureKeys
+from shelfcast.session import task_count
 
 # A block takes about 200 bytes per row.
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 20_000, 250_000
-# Partial sums are added up on the executors until no more than this many are left to collect.
+# Partial results are merged on the executors until no more than this many are left to collect.
 FAN_IN = 16
 
-
-class FeatureKeys:
-    """Integer keys for feature names: hash slots of some width, or else whole 64-bit hashes."""
-
-    def __init__(self, spark: SparkSession, width: int | None):
-        self._spark, self.width = spark, width
-
-    def of(self, name: Column | str) -> Column:
-        return name_hash(name) if self.width is None else hash_slot(name, self.width)
-
-    @cached_property
-    def token_keys(self) -> Column:
-        """The keys of a feature row's tokens."""
-        return F.array(*map(self.of, tokens()))
-
-    @cached_property
-    def measure_keys(self) -> np.ndarray:
-        """The keys of the measures, then that of the intercept."""
-        names = small_table(self._spark, zip(MEASURES), "name string")
-        return np.array([*(row[0] for row in names.select(self.of("name")).collect()), INTERCEPT_KEY])
-
-    @cached_property
-    def measure_values(self) -> Column:
-        """A feature row's values in the order of ``measure_keys``."""
-        return F.array(*MEASURES, F.lit(1.0))
+_PICKLED = "pickled binary"
+Batches = Iterator[pa.RecordBatch]
+T = TypeVar("T")
 
 
-@dataclass(frozen=True)
 class Examples:
-    """A cached table with one ``Block`` per partition."""
-
-    packed: DataFrame
-    n_blocks: int
-    n_rows: int
-    measure_keys: np.ndarray
-
-    def total(self, measure: Callable[..., np.ndarray], *arrays: np.ndarray) -> np.ndarray:
-        """The sum of the vectors ``measure(block, *arrays)`` over all blocks, in one pass."""
-        shared = self.packed.sparkSession.sparkContext.broadcast(arrays)
-
-        def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _summed(measure(Block.from_bytes(cell), *shared.value) for cell in _cells(batches))
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _summed(map(np.frombuffer, _cells(batches)))
-
-        sums, count = self.packed.mapInArrow(measure_blocks, _PACKED), self.n_blocks
+    """``n_rows`` feature rows with their class ``weight``, cached as one ``Block`` per partition.
+
+    Rows may bring an ``offset``, a part of their output that is not being fitted. Use the examples
+    in a ``with`` statement, which frees the cache at the end.
+    """
+
+    def __init__(self, rows: DataFrame, n_rows: int, keys: FeatureKeys):
+        if n_rows == 0:
+            raise ValueError("There are no training rows with known units")
+        self.n_rows, self.measure_keys = n_rows, keys.measure_keys
+        self._n_blocks = task_count(rows.sparkSession, n_rows, MIN_BLOCK_ROWS, MAX_BLOCK_ROWS)
+        columns = rows.repartition(self._n_blocks, "id").select(
+            keys.token_keys.alias("token_keys"),
+            keys.measure_values.cast("array<float>").alias("values"),
+            to_log_units("unit_sales").alias("log_units"),
+            F.col(LABEL).alias("label"),
+            "weight",
+            "offset" if "offset" in rows.columns else F.lit(0.0).alias("offset"),
+        )
+        self._blocks = columns.mapInArrow(partial(_pack, keys.measure_keys), _PICKLED).persist()
+
+    def __enter__(self) -> "Examples":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._blocks.unpersist()
+
+    def total(self, measure: Callable[..., T], *arrays: Any, merge: Callable[[T, T], T] = add) -> T:
+        """``measure(block, *arrays)`` merged over all blocks, in one pass."""
+        shared = self._blocks.sparkSession.sparkContext.broadcast(arrays)
+        first_step = partial(_merge_cells, lambda fields: measure(Block(*fields), *shared.value), merge)
+        results, count = self._blocks.mapInArrow(first_step, _PICKLED), self._n_blocks
         while count > FAN_IN:
             count = math.ceil(count / FAN_IN)
-            sums = sums.repartition(count).mapInArrow(add_up, _PACKED)
+            next_step = partial(_merge_cells, lambda result: result, merge)
+            results = results.repartition(count).mapInArrow(next_step, _PICKLED)
         try:
-            return sum(np.frombuffer(row.packed) for row in sums.collect())
+            return reduce(merge, (pickle.loads(row.pickled) for row in results.collect()))
         finally:
             shared.destroy()
 
     def per_key(self, describe: Callable[[Block], dict[str, np.ndarray]], schema: str) -> DataFrame:
         """The columns that ``describe`` gives for each block's keys, for Spark to aggregate."""
 
-        def describe_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for cell in _cells(batches):
-                yield pa.record_batch(describe(Block.from_bytes(cell)))
+        def describe_blocks(batches: Batches) -> Batches:
+            return (pa.record_batch(describe(Block(*fields))) for fields in _unpickled(batches))
 
-        return self.packed.mapInArrow(describe_blocks, schema)
+        return self._blocks.mapInArrow(describe_blocks, schema)
 
+    @cached_property
+    def moments(self) -> np.ndarray:
+        """``Block.moments`` as means over all rows."""
+        return self.total(Block.moments) / self.n_rows
 
-@contextmanager
-def packed_examples(rows: DataFrame, n_rows: int, keys: FeatureKeys) -> Iterator[Examples]:
-    """Pack ``n_rows`` feature rows, each with its class ``weight``, for the length of a block."""
-    if n_rows == 0:
-        raise ValueError("There are no training rows with known units")
-    measure_keys = keys.measure_keys
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            yield _one_cell(Block.from_rows(pa.Table.from_batches(batches), measure_keys).to_bytes())
-
-    n_blocks = task_count(rows.sparkSession, n_rows, MIN_BLOCK_ROWS, MAX_BLOCK_ROWS)
-    columns = rows.repartition(n_blocks, "id").select(
-        keys.token_keys.alias("token_keys"),
-        keys.measure_values.cast("array<float>").alias("values"),
-        to_log_units("unit_sales").alias("log_units"),
-        F.col(LABEL).alias("label"),
-        "weight",
-    )
-    with cached(columns.mapInArrow(pack, _PACKED)) as packed:
-        yield Examples(packed, n_blocks, n_rows, measure_keys)
+    @cached_property
+    def key_statistics(self) -> KeyStatistics:
+        """``Block.key_statistics`` over all rows; only for hash slots, whose number is bounded."""
+        return self.total(Block.key_statistics, merge=merge_statistics)
 
 
-_PACKED = "packed binary"
+def _pack(measure_keys: np.ndarray, batches: Batches) -> Batches:
+    if rows := list(batches):
+        yield _pickled(tuple(Block.from_rows(pa.concat_batches(rows), measure_keys)))
 
 
-def _one_cell(content: bytes) -> pa.RecordBatch:
-    return pa.record_batch({"packed": [content]})
+def _merge_cells(convert: Callable, merge: Callable, batches: Batches) -> Batches:
+    results = map(convert, _unpickled(batches))
+    if (first := next(results, None)) is not None:
+        yield _pickled(reduce(merge, results, first))
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Buffer]:
-    return (cell.as_buffer() for batch in batches for cell in batch["packed"])
+def _pickled(value: object) -> pa.RecordBatch:
+    return pa.record_batch({"pickled": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
 
 
-def _summed(vectors: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if (first := next(vectors, None)) is not None:
-        yield _one_cell(sum(vectors, first).tobytes())
+def _unpickled(batches: Batches) -> Iterator:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["pickled"])

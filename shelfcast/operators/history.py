@@ -8,11 +8,12 @@ one for each feature set.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.columns import LABEL, LAGS, MEAN_WINDOWS, ROW_KEY
-from shelfcast.functions.numeric import flag, or_else
+from shelfcast.columns import LABEL, LAGS, MEAN_WINDOWS
+from shelfcast.functions.numeric import or_else
 from shelfcast.functions.stock import pressure_label
+from shelfcast.operators.memory import Timeline
 from shelfcast.operators.sales import clean_sales, known_sales, median_units
-from shelfcast.operators.segments import BY_ARRIVAL, BY_DATE, SEGMENT, WEEKDAYS, Segments
+from shelfcast.operators.segments import BY_ARRIVAL, BY_DATE, SEGMENT, Segments
 from shelfcast.session import in_parallel
 
 STD_WINDOW = 7
@@ -59,45 +60,44 @@ def _with_trends(rules: Rules) -> Rules:
     }
 
 
-def dated_segments(sales: DataFrame, median: float | None = None) -> tuple[Segments, float | None]:
+def dated_timeline(sales: DataFrame, median: float | None = None) -> tuple[Timeline, float | None]:
     """The cleaned series in date order, and their median units unless the caller has a value."""
-    if median is not None:
-        return Segments(clean_sales(sales), BY_DATE), median
     segments, median = in_parallel(
-        sales.sparkSession, lambda: Segments(clean_sales(sales), BY_DATE), lambda: median_units(sales)
+        sales.sparkSession,
+        lambda: Segments(clean_sales(sales), BY_DATE),
+        lambda: median_units(sales) if median is None else median,
     )
-    return segments, median
+    return Timeline(segments), median
 
 
 def tree_history(sales: DataFrame, median: float | None = None) -> DataFrame:
     """Every sales row with its history in date order. Unknown units keep their place."""
-    segments, median = dated_segments(sales, median)
-    return with_history(segments, tree_rules(median))
+    timeline, median = dated_timeline(sales, median)
+    return with_history(timeline, tree_rules(median))
 
 
 def basic_history(sales: DataFrame, median: float | None = None) -> DataFrame:
     """As ``tree_history``, for the four history columns of the small feature set."""
-    segments, median = dated_segments(sales, median)
-    return with_history(segments, basic_rules(median))
+    timeline, median = dated_timeline(sales, median)
+    return with_history(timeline, basic_rules(median))
 
 
 def online_history(sales: DataFrame) -> DataFrame:
     """The rows with known units, with their history in order of arrival, whatever the dates."""
-    return with_history(Segments(known_sales(sales), BY_ARRIVAL), online_rules())
+    return with_history(Timeline(Segments(known_sales(sales), BY_ARRIVAL)), online_rules())
 
 
-def with_history(segments: Segments, rules: Rules) -> DataFrame:
-    """Add the columns of ``rules``, the label, ``previous_risk`` and the number of ``earlier_rows``.
+def with_history(timeline: Timeline, rules: Rules) -> DataFrame:
+    """Add the columns of ``rules``, the label, ``previous_risk`` and the count of ``earlier_rows``.
 
     All windows share one shuffle of the narrow sales rows, and those left unused are never run.
     """
-    order = [F.desc("age"), *segments.order]
-    series = Window.partitionBy(*SEGMENT).orderBy(*order)
-    same_weekday = Window.partitionBy(*SEGMENT, "weekday").orderBy(*order)
+    series = Window.partitionBy(*SEGMENT).orderBy(*timeline.order())
+    same_weekday = Window.partitionBy(*SEGMENT, "weekday").orderBy(*timeline.order())
     label = pressure_label(F.col("unit_sales"), F.col("rolling_mean_7"), F.col("rolling_std_7"))
-    sales_columns = [name for name in segments.rows.columns if name != "segment"]
+    sales_columns = [name for name in timeline.segments.rows.columns if name != "segment"]
     return (
-        _with_remembered_rows(segments)
+        timeline.rows()
         .withColumns(_past_statistics(series, same_weekday))
         .withColumns(rules)
         .withColumn(LABEL, label)
@@ -126,60 +126,3 @@ def _past_statistics(series: WindowSpec, same_weekday: WindowSpec) -> dict[str,
         ),
         "earlier_rows": or_else(F.sum("n_rows").over(earlier), 0),
     }
-
-
-def _with_remembered_rows(segments: Segments) -> DataFrame:
-    """Put stand-ins for its past in front of each segment.
-
-    Real rows have ``age`` 0 and count for themselves. The stand-in of age n has the units of n
-    rows back. The first seven also bring the totals of one weekday each, and the first the number
-    of earlier rows.
-    """
-    rows = segments.rows.withColumns(
-        {
-            "age": F.lit(0),
-            "n_rows": F.lit(1),
-            "weekday": F.weekday("date"),
-            "weekday_units": F.col("unit_sales"),
-            "weekday_rows": flag(F.col("unit_sales").isNotNull()),
-        }
-    )
-    memory = segments.memory_before()
-    if memory is None:
-        return rows
-    ages = F.sequence(F.lit(1), F.greatest(F.size("recent"), F.lit(len(WEEKDAYS))))
-    stand_ins = memory.select("*", F.posexplode(ages).alias("index", "age")).select(
-        *SEGMENT,
-        "age",
-        F.get("recent", "index").alias("unit_sales"),
-        F.when(F.col("age") == 1, F.col("n_rows")).alias("n_rows"),
-        F.col("index").alias("weekday"),
-        F.get("weekday_units", "index").alias("weekday_units"),
-        F.get("weekday_rows", "index").alias("weekday_rows"),
-    )
-    return rows.unionByName(stand_ins, allowMissingColumns=True)
-
-
-def late_arrivals(segments: Segments) -> DataFrame:
-    """The rows whose date is not after every date that their series had reported before them."""
-    earlier = (
-        Window.partitionBy(*SEGMENT)
-        .orderBy(*map(F.asc_nulls_first, segments.order))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    rows, memory = segments.rows, segments.memory_before()
-    if memory is not None:
-        # A stand-in has no id, so it sorts first, has nothing before it and is never reported.
-        stand_ins = memory.select(*SEGMENT, F.col("newest_date").alias("date"))
-        rows = rows.unionByName(stand_ins, allowMissingColumns=True)
-    days_behind = F.datediff("newest_date", "date")
-    return (
-        rows.withColumn("newest_date", F.max("date").over(earlier))
-        .where(days_behind >= 0)
-        .select(
-            *ROW_KEY,
-            "newest_date",
-            days_behind.alias("days_behind"),
-            F.when(days_behind == 0, "same_day").otherwise("late").alias("arrival_kind"),
-        )
-    )

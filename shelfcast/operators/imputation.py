@@ -1,13 +1,13 @@
 """Typical values of columns, exact and estimated, for filling gaps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.medians import exact_medians
-from shelfcast.operators.reshape import one_row_each
+from shelfcast.operators.reshape import named, one_row_each
 
-# Estimated quantiles are off by at most one rank in this many.
-QUANTILE_ACCURACY = 5000
+# A KLL sketch of this size misses a rank by less than 0.04% of the rows, 99 times in 100.
+SKETCH_SIZE = 8000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -40,13 +40,16 @@ def fill_values(rows: DataFrame, numbers: list[str], texts: list[str]) -> DataFr
     )
 
 
+def _estimated_quantile(name: str, share: float) -> Column:
+    """One of the column's values, with about ``share`` of them at or below it; null without any."""
+    sketch = F.kll_sketch_agg_double(F.col(name).cast("double"), SKETCH_SIZE)
+    return F.kll_sketch_get_quantile_double(F.when(F.count(name) > 0, sketch), F.lit(share))
+
+
 def estimated_medians(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Per column, an estimate of its median from a single pass."""
     estimates = {
-        name: {
-            "n_values": F.count(name),
-            "approx_median": F.percentile_approx(F.col(name).cast("double"), 0.5, QUANTILE_ACCURACY),
-        }
+        name: {"n_values": F.count(name), "approx_median": _estimated_quantile(name, 0.5)}
         for name in columns
     }
     return rows.agg(one_row_each("feature", estimates))
@@ -54,11 +57,8 @@ def estimated_medians(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def estimated_quantiles(rows: DataFrame, value: str, by: str) -> DataFrame:
     """Estimated quantiles of ``value`` over all rows, and for each value of the column ``by``."""
-    measures = [
-        F.count(value).alias("n_values"),
-        F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
-    ]
+    quantiles = {name: _estimated_quantile(value, share) for name, share in QUANTILES.items()}
+    measures = named({"n_values": F.count(value)} | quantiles)
     overall = rows.agg(F.lit("all").alias("scope"), F.lit("all").alias("segment"), *measures)
     segments = rows.groupBy(F.col(by).alias("segment")).agg(F.lit(by).alias("scope"), *measures)
-    quantiles = {name: F.get("quantiles", index) for index, name in enumerate(QUANTILES)}
-    return overall.unionByName(segments).withColumns(quantiles).drop("quantiles")
+    return overall.unionByName(segments)

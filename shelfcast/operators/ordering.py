@@ -25,11 +25,11 @@ MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 32
 
 
-def cut_points(rows: DataFrame, order: list[str]) -> list[Row]:
-    """Ascending values of the ``order`` columns that cut ``rows`` into ranges of similar size."""
+def cut_points(rows: DataFrame, order: list[str], n_rows: int | None = None) -> list[Row]:
+    """Ascending keys that cut ``rows`` into enough ranges of similar size to occupy the cluster."""
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_RANGE_ROWS_SETTING, str(DEFAULT_MIN_RANGE_ROWS)))
-    total = rows.count()
+    total = rows.count() if n_rows is None else n_rows
     ranges = min(total // min_rows, RANGES_PER_TASK * parallelism(spark), MAX_RANGES)
     return sampled_cuts(rows, order, ranges, total)
 
@@ -48,7 +48,7 @@ def with_range(rows: DataFrame, name: str, order: list[str], cuts: list[Row]) ->
 
     It is a binary search with one projection per step, which keeps it in generated code.
     """
-    key, points = F.struct(*order), _key_array(rows, order, cuts)
+    key, points = F.struct(*order), key_array(rows, order, cuts)
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(len(cuts).bit_length())):
         further = F.col(name) + 2**power
@@ -57,7 +57,7 @@ def with_range(rows: DataFrame, name: str, order: list[str], cuts: list[Row]) ->
     return rows
 
 
-def _key_array(rows: DataFrame, order: list[str], keys: list[Row]) -> Column:
+def key_array(rows: DataFrame, order: list[str], keys: list[Row]) -> Column:
     """``keys`` as a single constant, however many there are."""
     text = json.dumps([key.asDict() for key in keys], default=lambda day: day.isoformat())
     return F.from_json(F.lit(text), ArrayType(rows.select(order).schema), {"mode": "FAILFAST"})
@@ -70,10 +70,10 @@ def rows_between(rows: DataFrame, order: list[str], start: Row | None, stop: Row
     """
     key, leading = F.struct(*order), F.col(order[0])
     if start is not None:
-        bound = _key_array(rows, order, [start])[0]
+        bound = key_array(rows, order, [start])[0]
         rows = rows.where((leading >= bound[order[0]]) & (key >= bound))
     if stop is not None:
-        bound = _key_array(rows, order, [stop])[0]
+        bound = key_array(rows, order, [stop])[0]
         rows = rows.where((leading <= bound[order[0]]) & (key < bound))
     return rows
 
@@ -81,12 +81,14 @@ def rows_between(rows: DataFrame, order: list[str], start: Row | None, stop: Row
 class Ranking:
     """The positions, from 1, of ``rows`` by columns that are unique together and never null."""
 
-    def __init__(self, rows: DataFrame, order: list[str]):
+    def __init__(self, rows: DataFrame, order: list[str], n_rows: int | None = None):
         self._rows, self._order = rows, order
-        self._cuts = cut_points(rows, order)
-        sizes = dict(with_range(rows, "range", order, self._cuts).groupBy("range").count().collect())
-        in_order = (sizes.get(number, 0) for number in range(len(self._cuts) + 1))
-        *self._offsets, self.total = accumulate(in_order, initial=0)
+        self.total = rows.count() if n_rows is None else n_rows
+        self._cuts = cut_points(rows, order, self.total)
+        ranges = with_range(rows, "range", order, self._cuts).groupBy("range").count()
+        sizes = dict(ranges.collect()) if self._cuts else {}
+        before_cuts = (sizes.get(number, 0) for number in range(len(self._cuts)))
+        self._offsets = list(accumulate(before_cuts, initial=0))
 
     def numbered(self, rows: DataFrame | None = None) -> DataFrame:
         """Add ``row_position`` to the ranked rows, or to ``rows`` derived one for one from them."""
@@ -112,7 +114,7 @@ class Ranking:
         """Whether a row is one of the first ``count``: a comparison that needs no shuffle."""
         if count <= 0 or count >= self.total:
             return F.lit(count > 0)
-        last = _key_array(self._rows, self._order, [self.key_at(count)])[0]
+        last = key_array(self._rows, self._order, [self.key_at(count)])[0]
         return F.struct(*self._order) <= last
 
     def _range_around(self, position: int) -> tuple[Row | None, Row | None]:

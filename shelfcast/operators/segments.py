@@ -1,19 +1,17 @@
-"""Series cut into segments of bounded size, and what one segment must know of those before it.
+"""Series cut into segments of bounded size.
 
 A window over a whole series runs in one task, which fails to scale if one series holds a large
-share of all rows. Such a series is cut into consecutive segments instead. Each segment is summed up
-in a *memory* of fixed size, and starts from the combined memory of its predecessors, so windows
-over segments give exactly the results of windows over whole series. A stream uses the same memory
-to carry a series from one batch to the next.
+share of all rows. Such a series is cut into consecutive segments instead, even within one date, and
+windows run over segments. All other series are one segment each.
 """
 
 from collections import Counter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.columns import LAGS, MEAN_WINDOWS, SERIES
-from shelfcast.operators.ordering import cut_points, with_range
+from shelfcast.columns import SERIES
+from shelfcast.operators.ordering import cut_points, key_array, with_range
 from shelfcast.session import small_table
 
 BY_DATE = ["date", "id"]
@@ -21,86 +19,32 @@ BY_ARRIVAL = ["id"]
 
 # Sorts compare their first column fastest, and there are far more items than stores.
 SEGMENT = ["item_nbr", "store_nbr", "segment"]
-WEEKDAYS = range(7)
-RECENT_ROWS = max(*LAGS, *MEAN_WINDOWS)
-
-SERIES_SCHEMA = "store_nbr bigint, item_nbr bigint"
-# ``recent`` holds the last units, newest first. The weekday arrays hold the sum and the number of
-# all known units, Monday first.
-MEMORY_SCHEMA = (
-    f"{SERIES_SCHEMA}, n_rows bigint, newest_date date, recent array<double>, "
-    "weekday_units array<double>, weekday_rows array<bigint>"
-)
 
 
 class Segments:
-    """Cleaned sales, ordered within each series by ``order`` and numbered by ``segment``.
-
-    ``memory``, if given, stands for rows of the same series that came before all of ``sales``.
-    """
+    """Sales in ``rows``, with a ``segment`` that starts at 0 in each series and rises with ``order``."""
 
-    def __init__(self, sales: DataFrame, order: list[str], memory: DataFrame | None = None):
+    def __init__(self, sales: DataFrame, order: list[str], n_rows: int | None = None):
         self.order = order
-        self._memory = memory
         key = [*SERIES, *order]
-        cuts = cut_points(sales, key)
+        cuts = cut_points(sales, key, n_rows)
         # Only a series that spans a whole range is worth cutting.
         cuts_per_series = Counter(cut[: len(SERIES)] for cut in cuts)
-        self._long_series = {series for series, count in cuts_per_series.items() if count > 1}
-        cuts = [cut for cut in cuts if cut[: len(SERIES)] in self._long_series]
-        self.rows = with_range(sales, "segment", key, cuts)
-
-    def memory_before(self) -> DataFrame | None:
-        """The memory at the start of each segment that has a past; None if no segment has one."""
-        rows = self.rows
-        if self._memory is None:
-            if not self._long_series:
-                return None
-            # There are fewer long series than cuts, whose number is bounded.
-            long_series = small_table(rows.sparkSession, self._long_series, SERIES_SCHEMA)
-            rows = rows.join(F.broadcast(long_series), SERIES, "semi")
-        return self._running_memory(rows, up_to=-1).where(F.col("n_rows").isNotNull())
-
-    def memory_after(self) -> DataFrame:
-        """The memory at the end of each series that has rows here."""
-        running = self._running_memory(self.rows, up_to=Window.currentRow)
-        return running.where(F.col("is_last") & (F.col("segment") >= 0)).drop("segment", "is_last")
-
-    def _running_memory(self, rows: DataFrame, up_to: int) -> DataFrame:
-        """Combine the memories of each series' segments from its start to the offset ``up_to``."""
-        memories = _segment_memories(rows, self.order)
-        if self._memory is not None:
-            memories = memories.unionByName(self._memory.withColumn("segment", F.lit(-1)))
-        segments = Window.partitionBy(*SERIES).orderBy("segment")
-        so_far = segments.rowsBetween(Window.unboundedPreceding, up_to)
-        # No segment is empty, so this many segments hold all the recent rows.
-        tails = F.collect_list("recent").over(segments.rowsBetween(-RECENT_ROWS, up_to))
-        return memories.select(
-            *SEGMENT,
-            F.lead("segment").over(segments).isNull().alias("is_last"),
-            F.sum("n_rows").over(so_far).alias("n_rows"),
-            F.max("newest_date").over(so_far).alias("newest_date"),
-            F.slice(F.flatten(F.reverse(tails)), 1, RECENT_ROWS).alias("recent"),
-            *(
-                F.array(*(F.sum(F.get(name, day)).over(so_far) for day in WEEKDAYS)).alias(name)
-                for name in ("weekday_units", "weekday_rows")
-            ),
-        )
-
-
-def _segment_memories(rows: DataFrame, order: list[str]) -> DataFrame:
-    """The memory of each segment on its own."""
-    newest_first = Window.partitionBy(*SEGMENT).orderBy(*map(F.desc, order))
-    recent = F.when(F.col("age") <= RECENT_ROWS, F.struct("age", "unit_sales"))
-    units_on = [F.when(F.weekday("date") == day, F.col("unit_sales")) for day in WEEKDAYS]
-    return (
-        rows.withColumn("age", F.row_number().over(newest_first))
-        .groupBy(SEGMENT)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.max("date").alias("newest_date"),
-            F.sort_array(F.collect_list(recent))["unit_sales"].alias("recent"),
-            F.array(*map(F.sum, units_on)).alias("weekday_units"),
-            F.array(*map(F.count, units_on)).alias("weekday_rows"),
-        )
-    )
+        self.long_series = {series for series, count in cuts_per_series.items() if count > 1}
+        if cuts := [cut for cut in cuts if cut[: len(SERIES)] in self.long_series]:
+            last_cut = F.get(key_array(sales, SERIES, cuts), F.col("segment") - 1)
+            segment = F.when(last_cut == F.struct(*SERIES), F.col("segment")).otherwise(0)
+            self.rows = with_range(sales, "segment", key, cuts).withColumn("segment", segment)
+        else:
+            self.rows = sales.withColumn("segment", F.lit(0))
+
+    def in_long_series(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose series was cut."""
+        # There are fewer long series than cuts, whose number is bounded.
+        series = small_table(rows.sparkSession, self.long_series, "store_nbr bigint, item_nbr bigint")
+        return rows.join(F.broadcast(series), SERIES, "semi")
+
+
+def segments_in_order() -> WindowSpec:
+    """The window over a table that has one row per segment."""
+    return Window.partitionBy(*SERIES).orderBy("segment")

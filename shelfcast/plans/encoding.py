@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import INPUTS, LABEL, MEASURES, NUMERIC_INPUTS, TEXTS
-from shelfcast.functions.numeric import array_sum, to_log_units
+from shelfcast.functions.numeric import to_log_units
 from shelfcast.functions.tokens import HASH_WIDTH, tokens
 from shelfcast.models.encoder import TreeEncoder
+from shelfcast.models.hashing import hashed_vectors
 from shelfcast.operators import bags, imputation
 from shelfcast.operators.datasets import online_dataset, tree_dataset
 from shelfcast.operators.enrich import with_family, with_online_attributes
@@ -45,8 +46,7 @@ def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_features(spark: SparkSession, data_dir: str, hash_width: int = HASH_WIDTH) -> DataFrame:
     """Hash each row's named values into a sparse vector of fixed width."""
-    vectors = bags.with_hashed_vector(online_features(RetailTables.read(spark, data_dir)), hash_width)
-    return vectors.select("id", "slots", "slot_values", array_sum("slot_values").alias("value_sum"))
+    return hashed_vectors(online_features(RetailTables.read(spark, data_dir)), hash_width)
 
 
 def feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:

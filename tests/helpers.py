@@ -1,14 +1,17 @@
-"""Comparing tables, and running the SQL statements."""
+"""Comparing tables, running the SQL statements and interrupting jobs."""
 
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfcast.plans.statements import statement
+from shelfcast.sources.stored import Commits
 
 
 @contextmanager
@@ -27,6 +30,29 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_commit(folder_name: str, commit: int):
+    """Within the block, kill the job just before the given commit to a table of that name."""
+    add = Commits.add
+
+    def add_or_stop(commits: Commits, note: dict, number: int | None = None) -> None:
+        if Path(commits.path).name == folder_name and len(commits.numbers()) == commit:
+            raise Stop("stopped for the test")
+        add(commits, note, number)
+
+    return patch.object(Commits, "add", add_or_stop)
+
+
+def area_under_roc(labels: np.ndarray, scores: np.ndarray) -> float:
+    """The chance that a positive row scores above a negative one."""
+    ranks, positives = pd.Series(scores).rank().to_numpy(), labels.sum()
+    above = ranks[labels == 1].sum() - positives * (positives + 1) / 2
+    return above / positives / (len(labels) - positives)
+
+
 def run_sql(text: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
     """Run SQL over the Parquet tables of a folder, some of which may be ``replaced``."""
     with duckdb.connect() as database:
