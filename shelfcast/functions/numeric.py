@@ -15,7 +15,7 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
-def or_else(value: Column | str, default: float | int | bool | None) -> Column:
+def or_else(value: Column | str, default: float | bool | str | None) -> Column:
     """``value``, or the constant ``default`` where it is null."""
     return F.coalesce(value, F.lit(default))
 

@@ -55,7 +55,7 @@ class Block(NamedTuple):
         return sums
 
     def moments(self) -> np.ndarray:
-        """The sums of the products of each measure, and last of the log units, with each measure."""
+        """Sums of products: each measure, and last the log units, times each measure."""
         factors = np.vstack([self.values, self.log_units])
         return factors @ factors[:-1].T
 
@@ -93,7 +93,7 @@ def matrix(lists: pa.ListArray) -> np.ndarray:
 
 
 def values_at(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Look ``wanted`` up in the ascending ``keys``, along the last axis of ``values``; 0 if absent."""
+    """Look ``wanted`` up in the ascending ``keys``, on the last axis of ``values``; 0 if absent."""
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[places] == wanted, values[..., places], 0.0)
 

@@ -36,8 +36,6 @@ class Examples:
     """
 
     def __init__(self, rows: DataFrame, n_rows: int, keys: FeatureKeys):
-        if n_rows == 0:
-            raise ValueError("There are no training rows with known units")
         self.n_rows, self.measure_keys = n_rows, keys.measure_keys
         self._n_blocks = task_count(rows.sparkSession, n_rows, MIN_BLOCK_ROWS, MAX_BLOCK_ROWS)
         columns = rows.repartition(self._n_blocks, "id").select(
@@ -59,7 +57,11 @@ class Examples:
     def total(self, measure: Callable[..., T], *arrays: Any, merge: Callable[[T, T], T] = add) -> T:
         """``measure(block, *arrays)`` merged over all blocks, in one pass."""
         shared = self._blocks.sparkSession.sparkContext.broadcast(arrays)
-        first_step = partial(_merge_cells, lambda fields: measure(Block(*fields), *shared.value), merge)
+
+        def measure_block(fields: tuple) -> T:
+            return measure(Block(*fields), *shared.value)
+
+        first_step = partial(_merge_cells, measure_block, merge)
         results, count = self._blocks.mapInArrow(first_step, _PICKLED), self._n_blocks
         while count > FAN_IN:
             count = math.ceil(count / FAN_IN)

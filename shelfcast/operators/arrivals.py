@@ -1,4 +1,4 @@
-"""Sales that arrive out of date order, which the online history takes as if they were the newest."""
+"""Sales that arrive out of date order, which the online history takes for the newest."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ def late_arrivals(segments: Segments, earlier: DataFrame | None = None) -> DataF
         rows = rows.unionByName(earlier.withColumn("segment", F.lit(0)), allowMissingColumns=True)
     if segments.long_series:
         newest = segments.in_long_series(rows).groupBy(SEGMENT).agg(F.max("date").alias("date"))
-        before = newest.withColumn("date", F.max("date").over(segments_in_order().rowsBetween(*_EARLIER)))
+        earlier_segments = segments_in_order().rowsBetween(*_EARLIER)
+        before = newest.withColumn("date", F.max("date").over(earlier_segments))
         rows = rows.unionByName(before, allowMissingColumns=True)
     by_arrival = Window.partitionBy(*SEGMENT).orderBy(F.asc_nulls_first("id"))
     days_behind = F.datediff("newest_date", "date")

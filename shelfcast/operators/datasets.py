@@ -27,7 +27,7 @@ class Dataset:
     def build(
         cls, sales: DataFrame, derive: Callable[[DataFrame], DataFrame], splitter: Splitter
     ) -> "Dataset":
-        """Derive rows from all of ``sales``, so that holdout rows know the training rows' history."""
+        """Derive rows from all of ``sales``, so that holdout rows have their whole history."""
 
         def cut() -> tuple[Split, Column]:
             split = splitter(sales)
@@ -63,7 +63,7 @@ def online_dataset(tables: RetailTables, splitter: Splitter = arrival_split) ->
 
 
 def numbered_online_dataset(tables: RetailTables) -> Dataset:
-    """As ``online_dataset``, with the ``row_position`` that class weights need, at one more shuffle."""
+    """As ``online_dataset``, plus a shuffle for the ``row_position`` that class weights need."""
     sales = tables.sales
     history, split = in_parallel(
         sales.sparkSession, lambda: online_history(sales), lambda: arrival_split(sales)

@@ -58,7 +58,7 @@ def with_online_inputs(history: DataFrame, tables: RetailTables) -> DataFrame:
 
 
 def feature_preview(tables: RetailTables, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The first ``count`` online feature rows. Their history lies among them, so no others are built."""
+    """The first ``count`` online feature rows, whose history lies wholly among themselves."""
     first = known_sales(tables.sales).orderBy("id").limit(count)
     return preview_of(online_features(replace(tables, sales=first)))
 

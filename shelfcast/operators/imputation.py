@@ -18,14 +18,18 @@ def text_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
     return texts.groupBy("feature", "text").agg(F.sum("count").alias("count"))
 
 
+def most_frequent() -> Column:
+    """The most frequent text in a group of ``text_counts``; the smallest wins a tie."""
+    return F.min_by("text", F.struct(-F.col("count"), "text"))
+
+
 def fill_values(rows: DataFrame, numbers: list[str], texts: list[str]) -> DataFrame:
     """Per column: the exact median of a number or the most frequent text, and its missing rows.
 
-    The smallest text wins a tie. ``rows`` is read several times, so it should be stored or cached.
+    ``rows`` is read several times, so it should be stored or cached.
     """
     medians = exact_medians(rows, numbers)
-    most_frequent = F.min_by("text", F.struct(-F.col("count"), "text")).alias("mode_value")
-    modes = text_counts(rows, texts).groupBy("feature").agg(most_frequent)
+    modes = text_counts(rows, texts).groupBy("feature").agg(most_frequent().alias("mode_value"))
     columns = {
         name: {
             "median_value": F.lit(medians.get(name)).cast("double"),

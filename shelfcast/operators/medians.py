@@ -35,9 +35,8 @@ def exact_medians(rows: DataFrame, columns: list[str]) -> dict[str, float | None
     medians = dict.fromkeys(columns)
     pending: dict[str, _Bracket | None] = dict.fromkeys(columns)
     while pending:
-        found = {
-            name: _narrow(cells, pending[name]) for name, cells in _count_cells(rows, pending).items()
-        }
+        counted = _count_cells(rows, pending)
+        found = {name: _narrow(cells, pending[name]) for name, cells in counted.items()}
         pending = {name: result for name, result in found.items() if isinstance(result, _Bracket)}
         medians |= {name: result for name, result in found.items() if name not in pending}
     return medians
@@ -46,7 +45,8 @@ def exact_medians(rows: DataFrame, columns: list[str]) -> dict[str, float | None
 def _count_cells(rows: DataFrame, brackets: dict[str, _Bracket | None]) -> dict[str, list[Row]]:
     """For each column, the size and the extremes of its occupied cells, in ascending order."""
     names = list(brackets)
-    values = rows.select(F.posexplode(F.array(*names).cast("array<double>")).alias("column", "value"))
+    side_by_side = F.array(*names).cast("array<double>")
+    values = rows.select(F.posexplode(side_by_side).alias("column", "value"))
     cells = (
         values.withColumn("cell", _cell(list(brackets.values())))
         .dropna()

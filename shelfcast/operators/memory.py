@@ -74,15 +74,18 @@ class Timeline:
 
     def _memories(self, rows: DataFrame) -> DataFrame:
         """The memory of each segment's ``rows`` on their own."""
-        newest_first = Window.partitionBy(*SEGMENT).orderBy("age", *map(F.desc, self.segments.order))
-        recent = F.when(F.col("rows_back") <= RECENT_ROWS, F.struct("rows_back", "unit_sales"))
+        descending = map(F.desc, self.segments.order)
+        newest_first = Window.partitionBy(*SEGMENT).orderBy("age", *descending)
+        units, rows_back = F.col("unit_sales"), F.col("rows_back")
+        recent = [F.max(F.when(rows_back == back + 1, units)) for back in range(RECENT_ROWS)]
+        length = F.least(F.max(rows_back), F.lit(RECENT_ROWS))
         on_day = [F.col("weekday") == day for day in WEEKDAYS]
         return (
             rows.withColumn("rows_back", F.row_number().over(newest_first))
             .groupBy(SEGMENT)
             .agg(
                 F.sum("n_rows").alias("n_rows"),
-                F.sort_array(F.collect_list(recent))["unit_sales"].alias("recent"),
+                F.slice(F.array(*recent), 1, length).alias("recent"),
                 *(
                     F.array(*(F.sum(F.when(day, F.col(name))) for day in on_day)).alias(name)
                     for name in WEEKDAY_TOTALS

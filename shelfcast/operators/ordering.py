@@ -63,7 +63,9 @@ def key_array(rows: DataFrame, order: list[str], keys: list[Row]) -> Column:
     return F.from_json(F.lit(text), ArrayType(rows.select(order).schema), {"mode": "FAILFAST"})
 
 
-def rows_between(rows: DataFrame, order: list[str], start: Row | None, stop: Row | None) -> DataFrame:
+def rows_between(
+    rows: DataFrame, order: list[str], start: Row | None, stop: Row | None
+) -> DataFrame:
     """The rows from the key ``start`` up to, but without, ``stop``; None leaves that end open.
 
     The bounds on the leading column add nothing to the result, but they reach the scan.

@@ -31,11 +31,11 @@ def rolling_mean_outlook(sales: DataFrame, days: int = HORIZON_DAYS) -> DataFram
         .withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") <= MEAN_OF_LAST)
         .groupBy(SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("age", "unit_sales")))["unit_sales"].alias("recent"))
+        .agg(F.sort_array(F.collect_list(F.struct("age", "unit_sales"))).alias("recent"))
     )
     extended = F.aggregate(
         F.sequence(F.lit(1), F.lit(days)),
-        F.col("recent").cast("array<double>"),
+        F.col("recent.unit_sales").cast("array<double>"),
         lambda units, _: F.array_prepend(units, _mean(F.slice(units, 1, MEAN_OF_LAST))),
     )
     step = F.col("index") + 1
@@ -75,7 +75,7 @@ def model_outlook(
         scored = predict(with_day_inputs(past).withColumns(rules))
         shown = F.struct("step", "date", "lag_1", "lag_7", "rolling_mean_7", "forecast")
         kept = [*kept, f"day_{step}"]
-        series = scored.withColumns({f"day_{step}": shown, **_absorbed(date.weekday())}).select(kept)
+        series = scored.withColumns({kept[-1]: shown, **_absorbed(date.weekday())}).select(kept)
     return series.select(*SERIES, F.inline(F.array(*kept[-days:])))
 
 
@@ -106,7 +106,7 @@ def _absorbed(weekday: int) -> dict[str, Column]:
     def add(totals: str, amount: Column) -> Column:
         return F.transform(
             totals,
-            lambda total, day: F.when(day == weekday, F.zeroifnull(total) + amount).otherwise(total),
+            lambda total, day: F.zeroifnull(total) + F.when(day == weekday, amount).otherwise(0),
         )
 
     return {

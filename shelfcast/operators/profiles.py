@@ -68,7 +68,7 @@ def tree_profiles(tables: RetailTables, median: float | None = None) -> DataFram
 
 
 def profiles_from_features(features: DataFrame) -> DataFrame:
-    """``tree_profiles`` for a job that has stored the tree features, without redoing their windows."""
+    """``tree_profiles`` from stored tree features, without redoing their windows."""
     latest = F.max_by(F.struct(*ATTRIBUTES, *HISTORY, "dcoilwtico"), F.struct("date", "id"))
     per_series = features.groupBy(SERIES[::-1]).agg(
         latest.alias("latest"),
@@ -80,7 +80,7 @@ def profiles_from_features(features: DataFrame) -> DataFrame:
 
 
 def online_profiles(tables: RetailTables) -> DataFrame:
-    """One profile per series with known units for the linear scorer, from its last row to arrive."""
+    """The linear scorer's profile of each series with known units, from its last row to arrive."""
     return online_profiles_from_rows(online_history(tables.sales), tables)
 
 

@@ -35,7 +35,7 @@ def _per_key(rows: DataFrame, key: list[str], checks: dict[str, Column]) -> Data
 
 
 def _sales_checks(tables: RetailTables) -> DataFrame:
-    """Failures per date, store and item, so that one pass over the sales serves all eight checks."""
+    """Failures per date, store and item, so that one pass over the sales serves all checks."""
     key, units = ["date", *SERIES], nan_to_null("unit_sales")
     counts = {
         "sales_null_units": F.count_if(units.isNull()),

@@ -10,6 +10,6 @@ def named(columns: dict[str, Column]) -> list[Column]:
 
 
 def one_row_each(label: str, rows: dict[str, dict[str, Column]]) -> Column:
-    """A generator of one row per entry: its key in the column ``label``, followed by its columns."""
+    """A generator of one row per entry: its key in the column ``label``, then its columns."""
     structs = [F.struct(F.lit(key).alias(label), *named(columns)) for key, columns in rows.items()]
     return F.inline(F.array(*structs))

@@ -22,7 +22,7 @@ SEGMENT = ["item_nbr", "store_nbr", "segment"]
 
 
 class Segments:
-    """Sales in ``rows``, with a ``segment`` that starts at 0 in each series and rises with ``order``."""
+    """Sales ``rows`` with a ``segment``, which is 0 at a series' start and rises with ``order``."""
 
     def __init__(self, sales: DataFrame, order: list[str], n_rows: int | None = None):
         self.order = order
@@ -41,7 +41,8 @@ class Segments:
     def in_long_series(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose series was cut."""
         # There are fewer long series than cuts, whose number is bounded.
-        series = small_table(rows.sparkSession, self.long_series, "store_nbr bigint, item_nbr bigint")
+        schema = "store_nbr bigint, item_nbr bigint"
+        series = small_table(rows.sparkSession, self.long_series, schema)
         return rows.join(F.broadcast(series), SERIES, "semi")
 
 

@@ -25,7 +25,7 @@ def training_size(total_rows: int, holdout_share: float) -> int:
 
 
 class Split:
-    """The rows in some order, cut at an exact position: the first part trains, the rest is held out."""
+    """Rows in some order, cut at an exact position: the first part trains, the rest is held out."""
 
     def __init__(self, rows: DataFrame, order: list[str], holdout_share: float):
         self._ranking = Ranking(rows, order)
@@ -86,7 +86,7 @@ def class_weight(rows: Column, pressure_rows: Column) -> Column:
 
 
 def with_balanced_weights(numbered: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """The training rows of a numbered split, with their ``chunk`` and class ``weight`` within it."""
+    """The training rows of a numbered split, with their ``chunk`` and class ``weight`` in it."""
     train = numbered.where(F.col("split_name") == "train")
     train = train.withColumn("chunk", chunk_number(chunk_size))
     chunks = train.groupBy("chunk").agg(

@@ -10,7 +10,7 @@ from shelfcast.operators.features import with_day_inputs
 from shelfcast.operators.history import online_history, tree_history
 from shelfcast.operators.outlook import HORIZON_DAYS, rolling_mean_outlook
 from shelfcast.operators.splits import arrival_split, series_split
-from shelfcast.sources.folders import output_folder
+from shelfcast.sources.folders import output_path
 from shelfcast.sources.formats import publish_json
 from shelfcast.sources.tables import DAILY_SALES, HOLIDAY_EVENTS, PRODUCTS, STORES
 
@@ -27,7 +27,7 @@ def naive_backtest_online(
         metrics.rmsle(forecast).alias("rmsle"),
         metrics.bias(forecast).alias("bias"),
     )
-    return publish_json(report, output_folder(spark, output_dir, "naive-online-backtest"))
+    return publish_json(report, output_path(spark, output_dir, "naive_online_backtest"))
 
 
 def naive_backtest_tree(
@@ -37,7 +37,7 @@ def naive_backtest_tree(
     data = Dataset.build(DAILY_SALES.read(spark, data_dir), tree_history, series_split)
     scores = baselines.naive_forecast_scores(data.holdout)
     report = scores.select("baseline", *data.split.size_columns(), "scored_rows", "mae", "rmsle")
-    return publish_json(report, output_folder(spark, output_dir, "naive-tree-backtest"))
+    return publish_json(report, output_path(spark, output_dir, "naive_tree_backtest"))
 
 
 def pressure_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from shelfcast.sources.tables import DAILY_SALES, SALES_FILES, RetailTables
 def ingest_sales_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Type and clean the delivered lines into ``accepted``, and set the rest aside in ``quarantine``."""
+    """Type and clean delivered lines into ``accepted``, and put the rest in ``quarantine``."""
     output_dir = output_folder(spark, output_dir, "ingested-sales")
     with cached(deliveries.parse_deliveries(SALES_FILES.read(spark, data_dir))) as lines:
         publish_table(deliveries.rejected_lines(lines), f"{output_dir}/quarantine")
@@ -30,7 +30,7 @@ def ingest_sales_files(
 
 
 def sales_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for each delivered file what was accepted, what was not, and whether it came before."""
+    """Report for each file what was accepted, what was not, and whether it came before."""
     return deliveries.audit_deliveries(SALES_FILES.read(spark, data_dir))
 
 
@@ -61,7 +61,8 @@ def _changes_to(table: MonthlyTable, first_load: DataFrame, data_dir: str) -> Da
         if not table.exists():
             table.replace_months(first_load, [])
 
-    _, delivered = in_parallel(table.spark, load_if_new, lambda: _delivered_rows(table.spark, data_dir))
+    spark = table.spark
+    _, delivered = in_parallel(spark, load_if_new, lambda: _delivered_rows(spark, data_dir))
     return stage(upserts.pending_changes(table.read(), delivered), "sales-changes")
 
 
@@ -84,7 +85,8 @@ def refresh_merged_dataset(
         changed_dates = upserts.apply_changes(table.read(months), changes).select("date")
         dates = stored_prices.unionByName(changed_dates, allowMissingColumns=True).distinct()
         with cached(dates):
-            repriced = months_in(dates.subtract(carried_oil_prices(dates, tables.oil).drop("source_date")))
+            new_prices = carried_oil_prices(dates, tables.oil).drop("source_date")
+            repriced = months_in(dates.subtract(new_prices))
             months = sorted({*months, *repriced})
             sales = upserts.apply_changes(table.read(months), changes)
             merged = with_merged_values(sales, replace(tables, sales=dates))
@@ -92,7 +94,9 @@ def refresh_merged_dataset(
     return table.read().select(MERGED)
 
 
-def refresh_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Redo the stored online profiles of just those series that the deliveries touch.
 
     The table in ``output_dir`` is built from the daily sales if it does not exist yet. The

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import INPUTS, LABEL, MEASURES, NUMERIC_INPUTS, TEXTS
 from shelfcast.functions.numeric import to_log_units
 from shelfcast.functions.tokens import HASH_WIDTH, tokens
-from shelfcast.models.encoder import TreeEncoder
+from shelfcast.models.encoder import NULLABLE_INPUTS, TreeEncoder
 from shelfcast.models.hashing import hashed_vectors
 from shelfcast.operators import bags, imputation
 from shelfcast.operators.datasets import online_dataset, tree_dataset
@@ -51,7 +51,8 @@ def hashed_features(spark: SparkSession, data_dir: str, hash_width: int = HASH_W
 
 def feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every feature name of the training rows with its frequency and its scale."""
-    return bags.feature_scales(online_dataset(RetailTables.read(spark, data_dir)).train).drop("first_id")
+    train = online_dataset(RetailTables.read(spark, data_dir)).train
+    return bags.feature_scales(train).drop("first_id")
 
 
 def scaled_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +81,8 @@ def approx_unit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_tree_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce the trees' all-numeric matrix, with fills and codes learned from the training rows."""
+    """Produce the trees' all-numeric matrix, with fills and codes from the training rows."""
     data = tree_dataset(RetailTables.read(spark, data_dir))
-    encoded = TreeEncoder.fit(data.train).encode(data.rows)
+    encoded = TreeEncoder.fit(data.train, NULLABLE_INPUTS).encode(data.rows)
     target = to_log_units("unit_sales").alias("log_units")
     return encoded.select("id", "split_name", *INPUTS, target, LABEL)

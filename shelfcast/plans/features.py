@@ -7,7 +7,7 @@ from shelfcast.columns import LABEL, ROW_KEY
 from shelfcast.operators import features, profiles, splits
 from shelfcast.operators.history import online_history
 from shelfcast.session import in_parallel
-from shelfcast.sources.folders import output_folder
+from shelfcast.sources.folders import output_path
 from shelfcast.sources.formats import publish_json, read_csv, write_csv
 from shelfcast.sources.tables import DAILY_SALES, RetailTables
 
@@ -29,24 +29,24 @@ def features_basic(spark: SparkSession, data_dir: str, training: bool = True) ->
 
 def feature_preview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the first online feature rows as one CSV file, and return its lines, numbered."""
-    output_dir = output_folder(spark, output_dir, "feature-preview")
+    path = output_path(spark, output_dir, "feature_preview")
     preview = features.feature_preview(RetailTables.read(spark, data_dir))
-    write_csv(preview, output_dir)
+    write_csv(preview, path)
     # A single file with texts is read as one partition, in which these ids count up from 0.
     position = (F.monotonically_increasing_id() + 1).cast("int")
-    return read_csv(spark, output_dir, preview.schema).select(position.alias("row_position"), "*")
+    return read_csv(spark, path, preview.schema).select(position.alias("row_position"), "*")
 
 
 def profiles_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the tree scorer's profile of every store and item as JSON."""
     rows = profiles.tree_profiles(RetailTables.read(spark, data_dir))
-    return publish_json(rows, output_folder(spark, output_dir, "tree-profiles"))
+    return publish_json(rows, output_path(spark, output_dir, "tree_profiles"))
 
 
 def profiles_online(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the linear scorer's profile of every store and item as JSON."""
     rows = profiles.online_profiles(RetailTables.read(spark, data_dir))
-    return publish_json(rows, output_folder(spark, output_dir, "online-profiles"))
+    return publish_json(rows, output_path(spark, output_dir, "online_profiles"))
 
 
 def split_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,12 @@ def split_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.numbered().select(*ROW_KEY, "row_position", "split_name")
 
 
+def split_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out the last fifth of the sales by date, to test the tree models on unseen days."""
+    split = splits.date_split(DAILY_SALES.read(spark, data_dir))
+    return split.numbered().select(*ROW_KEY, "row_position", "split_name")
+
+
 def balanced_weights(
     spark: SparkSession, data_dir: str, chunk_size: int = splits.CHUNK_SIZE
 ) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import INPUTS, SERIES
 from shelfcast.functions.stock import DEFAULT_POLICY, StockPolicy
-from shelfcast.operators import explanations, profiles, replenishment, requests
+from shelfcast.operators import explanations, policy_checks, profiles, replenishment, requests
 from shelfcast.operators.catalog import distinct_series
 from shelfcast.operators.enrich import with_carried_oil, with_traffic
-from shelfcast.operators.history import online_history
+from shelfcast.operators.history import online_history, tree_history
 from shelfcast.operators.replenishment import STOCK_LEVELS, WHOLE_UNIT_PLAN
 from shelfcast.operators.sales import latest_date
-from shelfcast.sources.folders import output_folder
+from shelfcast.sources.folders import output_path
 from shelfcast.sources.formats import publish_table
 from shelfcast.sources.tables import (
     DAILY_SALES,
@@ -42,7 +42,7 @@ def unmatched_requests(
     rejects = requests.unmatched_reasons(
         FORECAST_REQUESTS.read(spark, data_dir), DAILY_SALES.read(spark, data_dir)
     )
-    return publish_table(rejects, output_folder(spark, output_dir, "unmatched-requests"))
+    return publish_table(rejects, output_path(spark, output_dir, "unmatched_requests"))
 
 
 def request_features_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +69,14 @@ def default_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("date").alias("date"),
     )
     priced = with_carried_oil(series, sales, OIL_PRICES.read(spark, data_dir))
-    return requests.with_default_scenario(priced, latest_date(sales)).select(*SERIES, *requests.SCENARIO)
+    scenarios = requests.with_default_scenario(priced, latest_date(sales))
+    return scenarios.select(*SERIES, *requests.SCENARIO)
 
 
 def _requests_to_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, traffic = DAILY_SALES.read(spark, data_dir), STORE_TRAFFIC.read(spark, data_dir)
-    return requests.valid(_checked_requests(spark, data_dir, profiles.tree_summaries(sales, traffic)))
+    known = profiles.tree_summaries(sales, traffic)
+    return requests.valid(_checked_requests(spark, data_dir, known))
 
 
 def driver_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,7 @@ def default_order_plan(
     """Publish how much each store should reorder of each item, assuming the default inventory."""
     series = profiles.tree_summaries(DAILY_SALES.read(spark, data_dir))
     plan = replenishment.default_order_plan(series, policy)
-    return publish_table(plan, output_folder(spark, output_dir, "default-order-plan"))
+    return publish_table(plan, output_path(spark, output_dir, "default_order_plan"))
 
 
 def store_family_orders(
@@ -143,7 +145,8 @@ def order_plan_whole_units(
     spark: SparkSession, data_dir: str, policy: StockPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Apply the tree scorer's order rules to each valid request, with the recent mean as demand."""
-    return _whole_unit_answers(spark, data_dir, policy).select("request_id", *SERIES, *WHOLE_UNIT_PLAN)
+    answers = _whole_unit_answers(spark, data_dir, policy)
+    return answers.select("request_id", *SERIES, *WHOLE_UNIT_PLAN)
 
 
 def urgent_restock_list(
@@ -154,3 +157,20 @@ def urgent_restock_list(
 ) -> DataFrame:
     """List each store's most urgent items, judged by the latest valid request for each."""
     return replenishment.urgent_items(_whole_unit_answers(spark, data_dir, policy), per_store)
+
+
+def reorder_service_levels(
+    spark: SparkSession,
+    data_dir: str,
+    periods: int = policy_checks.TEST_PERIODS,
+    policy: StockPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Backtest the reorder points: per family, how often they would have covered the lead time."""
+    sales, products = DAILY_SALES.read(spark, data_dir), PRODUCTS.read(spark, data_dir)
+    return policy_checks.service_levels(sales, products, latest_date(sales), periods, policy)
+
+
+def demand_range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often sales fell within the fixed range around the recent mean."""
+    history = tree_history(DAILY_SALES.read(spark, data_dir))
+    return policy_checks.range_coverage(history, forecast="rolling_mean_7")

@@ -11,7 +11,7 @@ from shelfcast.functions.dates import calendar_columns
 from shelfcast.operators import catalog, daily, enrich, quality
 from shelfcast.operators import sales as sales_rows
 from shelfcast.session import in_parallel
-from shelfcast.sources.folders import output_folder
+from shelfcast.sources.folders import output_path
 from shelfcast.sources.formats import InputError, read_csv, write_csv
 from shelfcast.sources.tables import (
     DAILY_SALES,
@@ -52,11 +52,11 @@ def merge_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_rows: int | None = None
 ) -> DataFrame:
     """Join the sales to their five side tables and publish them as CSV, by date, store and item."""
-    output_dir = output_folder(spark, output_dir, "merged-sales")
+    path = output_path(spark, output_dir, "merged_sales")
     merged = enrich.merge_tables(load_inputs(spark, data_dir, max_rows))
-    written = write_csv(merged.orderBy("date", *SERIES, "id"), output_dir)
-    log.info("Wrote %d merged rows to %s", written, output_dir)
-    return read_csv(spark, output_dir, merged.schema)
+    written = write_csv(merged.orderBy("date", *SERIES, "id"), path)
+    log.info("Wrote %d merged rows to %s", written, path)
+    return read_csv(spark, path, merged.schema)
 
 
 def lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,8 @@ def oil_by_sales_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the calendar inputs of every sales date."""
-    return DAILY_SALES.read(spark, data_dir).select("date").distinct().withColumns(calendar_columns())
+    dates = DAILY_SALES.read(spark, data_dir).select("date").distinct()
+    return dates.withColumns(calendar_columns())
 
 
 def store_assortment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,11 @@ def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
     return str(given) if given else f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def output_path(spark: SparkSession, given: str | None, name: str) -> str:
+    """Where a job publishes its one output. Replacing it leaves the rest of the folder alone."""
+    return f"{output_folder(spark, given, name)}/{name}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder for intermediate results, which lasts as long as the application."""
     return SharedPath(spark, shared_folder(spark)).create_temporary(purpose)

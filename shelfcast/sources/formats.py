@@ -30,9 +30,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     header = spark.read.options(**_CSV_DIALECT).csv(path).columns
     if missing := [name for name in schema.names if name not in header]:
         raise InputError(f"{path} lacks the columns {', '.join(missing)}")
-    as_stored = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    )
+    types = {field.name: field.dataType for field in schema}
+    as_stored = StructType([StructField(name, types.get(name, StringType())) for name in header])
     reader = spark.read.schema(as_stored).options(**_CSV_DIALECT)
     rows = reader.csv(path, multiLine=has_texts, enforceSchema=False, mode="FAILFAST")
     return rows.select(schema.names)

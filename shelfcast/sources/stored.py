@@ -7,6 +7,8 @@ can tell a replayed batch from a new one. Nothing is ever deleted. One job write
 """
 
 import json
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +48,12 @@ class Commits:
         """The fields of ``schema`` from every note, one row per commit."""
         return self.spark.read.schema(schema).json([self.log.location] if self.log.exists() else [])
 
+    def once(self, work: Callable[[], dict]) -> dict:
+        """The note that ``work`` returns, which is done only if no earlier run has finished it."""
+        if not self.has(0):
+            self.add(work(), 0)
+        return self.note(0)
+
     def add(self, note: dict, number: int | None = None) -> None:
         """Commit under ``number``, or else under the next free one."""
         if number is None:
@@ -53,7 +61,9 @@ class Commits:
         self.log.create_text(f"{number}.json", json.dumps(note))
 
 
-class _StoredTable:
+class StoredTable(ABC):
+    """Parquet folders, and the commits that say which of them make up the table."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path)
         self.commits = Commits(spark, path)
@@ -61,37 +71,51 @@ class _StoredTable:
     def exists(self) -> bool:
         return bool(self.commits.numbers())
 
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned folders, which may be removed while no job uses the table."""
+        used = {folder.split("/")[0] for folder in self._used_folders()}
+        data = SharedPath(self.spark, f"{self.path}/data")
+        return [f"{data.location}/{name}" for name in data.listing() if name not in used]
+
+    @abstractmethod
+    def _used_folders(self) -> list[str]:
+        """The folders, relative to ``data``, that hold the current rows."""
+
     def _current(self) -> dict:
         if (note := self.commits.latest()) is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.path}")
         return note
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"data/{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        folder = uuid4().hex
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
         return folder
 
     def _scan(self, note: dict, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [f"{self.path}/data/{folder}" for folder in folders]
         return reader.parquet(*paths, recursiveFileLookup=True)
 
 
-class AppendTable(_StoredTable):
+class AppendTable(StoredTable):
     """A table that only grows, by one numbered batch at a time."""
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add ``rows`` as batch ``number``, unless that batch is there already."""
         if not self.commits.has(number):
-            self.commits.add({"schema": rows.schema.jsonValue(), "folder": self._write(rows)}, number)
+            note = {"schema": rows.schema.jsonValue(), "folder": self._write(rows)}
+            self.commits.add(note, number)
 
     def read(self, numbers: list[int] | None = None) -> DataFrame:
         """All rows, or those of the given batches."""
-        notes = map(self.commits.note, self.commits.numbers() if numbers is None else numbers)
-        return self._scan(self._current(), [note["folder"] for note in notes])
+        return self._scan(self._current(), self._used_folders(numbers))
 
+    def _used_folders(self, numbers: list[int] | None = None) -> list[str]:
+        numbers = self.commits.numbers() if numbers is None else numbers
+        return [self.commits.note(number)["folder"] for number in numbers]
 
-class KeyedTable(_StoredTable):
+
+class KeyedTable(StoredTable):
     """A table with one row per key, where an update writes only the rows that changed."""
 
     def __init__(self, spark: SparkSession, path: str, key: list[str]):
@@ -107,14 +131,15 @@ class KeyedTable(_StoredTable):
         """
         if number is not None and self.commits.has(number):
             return
-        folders = (self.commits.latest(number) or {"folders": []})["folders"]
+        previous = self.commits.latest(number)
+        folders = previous["folders"] if previous else []
         changes = rows.withColumn("_live", F.lit(True))
         if deleted is not None:
             removals = deleted.select(*self.key, F.lit(False).alias("_live"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         if len(folders) > CHANGES_PER_SNAPSHOT:
-            kept = self.read().join(changes, self.key, "anti").withColumn("_live", F.lit(True))
-            changes, folders = changes.where("_live").unionByName(kept), []
+            kept = self._rows(previous).join(changes, self.key, "anti")
+            changes, folders = rows.unionByName(kept).withColumn("_live", F.lit(True)), []
         changes = changes.withColumn("_layer", F.lit(len(folders)))
         note = {"schema": changes.schema.jsonValue(), "folders": [*folders, self._write(changes)]}
         self.commits.add(note, number)
@@ -131,6 +156,9 @@ class KeyedTable(_StoredTable):
         note = self.commits.latest(number)
         return self._rows(note, keys) if note else None
 
+    def _used_folders(self) -> list[str]:
+        return self._current()["folders"]
+
     def _rows(self, note: dict, keys: DataFrame | None = None) -> DataFrame:
         rows = stored = self._scan(note, note["folders"])
         if keys is not None:
@@ -142,28 +170,33 @@ class KeyedTable(_StoredTable):
         return rows.where("_live").select(stored.columns).drop("_live", "_layer")
 
 
-class MonthlyTable(_StoredTable):
+class MonthlyTable(StoredTable):
     """A dated table stored by month, where an update rewrites only the months that changed."""
 
     def replace_months(self, rows: DataFrame, months: list[str]) -> None:
-        """Make ``rows`` the whole content of ``months`` and of any other month that they fall in."""
+        """Make ``rows`` the whole content of ``months`` and of any other month they fall in."""
         stored = (self.commits.latest() or {"months": {}})["months"]
         # Rebalancing gives a small month one file and spreads a large one over many tasks.
-        folder = self._write(rows.withColumn("month", month_of()).hint("rebalance", "month"), "month")
+        by_month = rows.withColumn("month", month_of()).hint("rebalance", "month")
+        folder = self._write(by_month, "month")
         written = SharedPath(self.spark, f"{self.path}/{folder}").listing()
         places = {month: place for month, place in stored.items() if month not in months}
         places |= {name.removeprefix("month="): f"{folder}/{name}" for name in written}
         self.commits.add({"schema": rows.schema.jsonValue(), "months": places})
 
     def months(self) -> dict[str, str]:
-        """The folder, relative to the table, that holds each month."""
+        """The folder that holds each month."""
         return self._current()["months"]
 
     def read(self, months: list[str] | None = None) -> DataFrame:
         """All rows, or those of the given months."""
         note = self._current()
         places = note["months"].items()
-        return self._scan(note, [place for month, place in places if months is None or month in months])
+        wanted = [place for month, place in places if months is None or month in months]
+        return self._scan(note, wanted)
+
+    def _used_folders(self) -> list[str]:
+        return list(self.months().values())
 
 
 def month_of(date: str = "date") -> Column:

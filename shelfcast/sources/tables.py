@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.session import in_parallel
-from shelfcast.sources.folders import SharedPath
+from shelfcast.sources.folders import SharedPath, stage
 from shelfcast.sources.formats import read_csv
 
 
 @dataclass(frozen=True)
 class InputTable:
-    """A table stored as ``<name>.parquet``, or as headed CSV under its name or its alias."""
+    """A table stored as ``<name>.parquet``, or as headed CSV under its name or its alias.
+
+    Jobs scan the sales several times, so ``parse_once`` turns their CSV into a scratch table first.
+    """
 
     name: str
     schema: str
     csv_alias: str | None = None
+    parse_once: bool = False
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         parquet = f"{data_dir}/{self.name}.parquet"
@@ -26,7 +30,8 @@ class InputTable:
         for name in filter(None, (self.name, self.csv_alias)):
             csv = f"{data_dir}/{name}.csv"
             if SharedPath(spark, csv).exists():
-                return read_csv(spark, csv, StructType.fromDDL(self.schema))
+                rows = read_csv(spark, csv, StructType.fromDDL(self.schema))
+                return stage(rows, self.name) if self.parse_once else rows
         raise FileNotFoundError(f"{data_dir} holds no {self.name}.parquet or {self.name}.csv")
 
 
@@ -35,6 +40,7 @@ DAILY_SALES = InputTable(
     "id bigint, date date, store_nbr bigint, item_nbr bigint, unit_sales double, "
     "onpromotion boolean",
     csv_alias="train",
+    parse_once=True,
 )
 PRODUCTS = InputTable(
     "products", "item_nbr bigint, family string, class int, perishable int", csv_alias="items"

@@ -46,7 +46,7 @@ class RequestAnswering(StreamJob):
 
 
 class RestockCounting(StreamJob):
-    """Keep each store's daily counts of requests by stock status, with the recent mean as demand."""
+    """Keep each store's daily request counts by stock status, with the recent mean as demand."""
 
     def __init__(self, profiles: DataFrame, folder: str, policy: StockPolicy = DEFAULT_POLICY):
         super().__init__(profiles.sparkSession, folder)
@@ -56,7 +56,8 @@ class RestockCounting(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         checked = requests.with_profiles(stream, self.profiles)
         planned = with_whole_unit_order(checked, F.col("rolling_mean_7"), self.policy)
-        return daily_status_counts(planned).writeStream.outputMode("update").foreachBatch(self.process)
+        counts = daily_status_counts(planned)
+        return counts.writeStream.outputMode("update").foreachBatch(self.process)
 
     def process(self, changed_counts: DataFrame, number: int) -> None:
         with cached(changed_counts):

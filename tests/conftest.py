@@ -44,7 +44,7 @@ def medium_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    """A small made-up chain full of odd rows, in which one series holds over a third of the sales."""
+    """A small made-up chain full of odd rows, where one series holds over a third of the sales."""
     return write_awkward_chain(tmp_path_factory.mktemp("awkward"))
 
 

@@ -46,7 +46,8 @@ def write_tables(folder: Path, **rows_by_table: list[tuple]) -> str:
     for table in (*tables.RETAIL_TABLES, tables.SALES_FILES, tables.FORECAST_REQUESTS):
         fields = [field.split() for field in table.schema.split(", ")]
         schema = pa.schema([(name, _ARROW_TYPES[data_type]) for name, data_type in fields])
-        rows = [dict(zip(schema.names, row, strict=True)) for row in rows_by_table.get(table.name, [])]
+        given = rows_by_table.get(table.name, [])
+        rows = [dict(zip(schema.names, row, strict=True)) for row in given]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table.name}.parquet")
     return str(folder)
 
@@ -71,7 +72,11 @@ def write_awkward_chain(folder: Path, seed: int = 1) -> str:
             (14, "СОЛЕНЬЯ\nи ещё", 3, 0),
             (99, "NEVER SOLD", 4, 0),
         ],
-        stores=[(1, "Ébrola", "North", "A", 1), (2, " ebrola", "", None, 2), (4, "Zeta", None, "b", 2)],
+        stores=[
+            (1, "Ébrola", "North", "A", 1),
+            (2, " ebrola", "", None, 2),
+            (4, "Zeta", None, "b", 2),
+        ],
         oil_prices=[
             (day(offset), chance.choice([None, nan]) if offset % 5 == 2 else 50.0 + offset / 2)
             for offset in range(2, 100)
@@ -119,7 +124,8 @@ def _sales(chance: random.Random) -> list[tuple]:
 def _deliveries(sales: list[tuple]) -> list[tuple]:
     only_row = next(row for row in sales if row[2:4] == (4, 17))
     corrected = sales[0]
-    new_sales = f"{HEADER}\n5,2020-03-27,1,10,4,true\n6,2020-04-04,7,70,1.250,\n6,2020-04-04,7,70,2,\n"
+    new_lines = ["5,2020-03-27,1,10,4,true", "6,2020-04-04,7,70,1.250,", "6,2020-04-04,7,70,2,"]
+    new_sales = "\n".join([HEADER, *new_lines, ""])
     contents = [
         new_sales,
         f"{HEADER}\r\n{only_row[0]},2020-02-05,4,10,,FALSE\r\n\r\n5,2020-03-27,1,10,-2,True",

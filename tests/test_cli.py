@@ -27,4 +27,5 @@ def test_options_fill_in_the_settings():
 
 def test_a_report_can_be_saved(spark, awkward_dir, tmp_path):
     main(["reorder-points", awkward_dir, "--save", f"{tmp_path}/points"])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/points"), stated("reorder_points", awkward_dir))
+    saved = spark.read.parquet(f"{tmp_path}/points")
+    assert_same_rows(saved, stated("reorder_points", awkward_dir))

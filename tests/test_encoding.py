@@ -27,7 +27,8 @@ def slots_of(spark, names, width) -> dict[str, int]:
 
 
 def test_bags_hold_the_tokens_and_the_measures(spark, awkward_dir):
-    found, expected = dict(encoding.feature_bags(spark, awkward_dir).collect()), bags_of(awkward_dir)
+    found = dict(encoding.feature_bags(spark, awkward_dir).collect())
+    expected = bags_of(awkward_dir)
     assert found == {key: pytest.approx(bag) for key, bag in expected.items()}
 
 
@@ -53,7 +54,8 @@ def test_collisions_are_counted_exactly_and_names_spread_evenly(spark, small_dir
     assert len(report) == 5
     for width, *counts in report:
         loads = Counter(slots_of(spark, names, width).values()).values()
-        assert counts == [len(names), len(loads), sum(load for load in loads if load > 1), max(loads)]
+        colliding = sum(load for load in loads if load > 1)
+        assert counts == [len(names), len(loads), colliding, max(loads)]
         assert len(loads) == pytest.approx(width * (1 - (1 - 1 / width) ** len(names)), rel=0.05)
 
 
@@ -66,7 +68,8 @@ def test_token_estimates_are_within_five_percent(spark, medium_dir):
 
 
 def assert_quantile(estimate, values, share):
-    lowest_rank, highest_rank = np.sum(values < estimate - 1e-9) + 1, np.sum(values <= estimate + 1e-9)
+    lowest_rank = np.sum(values < estimate - 1e-9) + 1
+    highest_rank = np.sum(values <= estimate + 1e-9)
     slack = 0.001 * len(values) + 1
     assert lowest_rank <= highest_rank
     assert lowest_rank - slack <= share * len(values) <= highest_rank + slack
@@ -95,7 +98,9 @@ def test_estimated_quantiles_are_close_in_rank(spark, medium_dir):
 
 def test_estimates_over_nothing_are_null_or_zero(spark, tmp_path):
     empty = write_tables(tmp_path)
-    assert encoding.approx_unit_quantiles(spark, empty).collect() == [("all", "all", 0, *[None] * 3)]
-    assert [row[1:] for row in encoding.approx_token_counts(spark, empty).collect()] == [(0, 0)] * 15
+    quantiles = encoding.approx_unit_quantiles(spark, empty).collect()
+    assert quantiles == [("all", "all", 0, None, None, None)]
+    tokens = encoding.approx_token_counts(spark, empty).collect()
+    assert [row[1:] for row in tokens] == [(0, 0)] * 15
     fills = encoding.imputation_values(spark, empty).collect()
     assert [row[1:] for row in fills] == [(None, None, 0)] * 37

@@ -15,6 +15,8 @@ from shelfcast.session import small_table
 from shelfcast.sources.tables import DAILY_SALES
 from tests.helpers import column
 
+BIGINTS = st.integers(-(2**63), 2**63 - 1)
+
 few_examples = settings(
     max_examples=8,
     deadline=None,
@@ -26,7 +28,7 @@ few_examples = settings(
 
 @few_examples
 @given(
-    st.sets(st.tuples(st.text('aBé "\\😀', max_size=2), st.integers(-(2**63), 2**63 - 1)), min_size=9),
+    st.sets(st.tuples(st.text('aBé "\\😀', max_size=2), BIGINTS), min_size=9),
     st.integers(0, 12),
 )
 @example(set(), 3)
@@ -80,7 +82,7 @@ def test_a_split_by_date_holds_out_the_latest_days(spark, awkward_dir, tiny_rang
 
 def test_class_weights_balance_each_chunk(spark):
     labels = [0, 0, 0, 1, 1, 1, 0]
-    rows = [(index + 1, label, "train" if index < 6 else "holdout") for index, label in enumerate(labels)]
+    rows = zip(range(1, 8), labels, ["train"] * 6 + ["holdout"], strict=True)
     numbered = small_table(spark, rows, "row_position bigint, stockout_risk int, split_name string")
     weights = column(with_balanced_weights(numbered, chunk_size=4), "weight", order="row_position")
     assert weights == pytest.approx([2 / 3, 2 / 3, 2 / 3, 2, 1, 1])

@@ -50,7 +50,7 @@ def test_the_merge_reads_csv_and_replaces_its_output_in_order(spark, awkward_dir
     assert f"Wrote {merged.count()} merged rows" in caplog.text
     as_written = [
         (row.date, row.store_nbr, row.item_nbr)
-        for file in sorted(tmp_path.glob("out/*.csv"))
+        for file in sorted(tmp_path.glob("out/merged_sales/*.csv"))
         for row in read_csv(spark, str(file), merged.schema).collect()
     ]
     assert as_written == sorted(as_written)
@@ -62,9 +62,11 @@ def test_the_merge_refuses_an_item_that_is_listed_twice(spark, tmp_path):
         merge_dataset(spark, folder)
 
 
-def test_the_preview_is_one_file(spark, small_dir, tmp_path):
-    feature_preview(spark, small_dir, f"{tmp_path}/preview")
-    (file,) = tmp_path.glob("preview/*.csv")
+def test_the_preview_is_one_file_and_spares_its_neighbours(spark, small_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    feature_preview(spark, small_dir, tmp_path)
+    assert (tmp_path / "notes.txt").exists()
+    (file,) = tmp_path.glob("feature_preview/*.csv")
     header, *lines = file.read_text().splitlines()
     assert (len(header.split(",")), len(lines)) == (39, 2000)
 
@@ -88,15 +90,22 @@ def test_a_repeated_or_failed_append_adds_nothing(spark, tmp_path):
     table = AppendTable(spark, tmp_path)
     for number, start in [(0, 0), (1, 2), (1, 2)]:
         table.append(spark.range(start, start + 2), number)
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "lost halfway").isNull())
     with pytest.raises(Exception, match="lost halfway"):
-        table.append(spark.range(9).where(F.assert_true(F.col("id") < 8, "lost halfway").isNull()), 2)
+        table.append(failing, 2)
     assert column(table.read(), "id") == [0, 1, 2, 3]
 
 
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "CHANGES_PER_SNAPSHOT", 2)
     table, expected = KeyedTable(spark, tmp_path, ["id"]), {}
-    steps = [({1: "a", 2: "b"}, []), ({2: None, 3: "c"}, []), ({}, [1]), ({4: "d"}, [3]), ({1: "e"}, [])]
+    steps = [
+        ({1: "a", 2: "b"}, []),
+        ({2: None, 3: "c"}, []),
+        ({}, [1]),
+        ({4: "d"}, [3]),
+        ({1: "e"}, []),
+    ]
     for number, (changed, deleted) in enumerate(steps):
         before = dict(expected)
         rows = small_table(spark, changed.items(), "id int, text string")
@@ -104,7 +113,8 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
         expected = {key: text for key, text in (before | changed).items() if key not in deleted}
         assert dict(table.read().collect()) == expected
     assert dict(table.read_before(number, spark.range(9)).collect()) == before
-    assert len(table.commits.latest()["folders"]) < len(steps)
+    files, unused = table.read().inputFiles(), table.unused_folders()
+    assert len(unused) == 3 and not any(folder in file for folder in unused for file in files)
 
 
 def test_a_monthly_table_can_lose_a_month_and_keeps_the_files_of_others(spark, tmp_path):

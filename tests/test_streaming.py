@@ -50,7 +50,8 @@ def test_a_stream_stopped_within_a_batch_ends_with_the_batch_result(
     spark, awkward_dir, tmp_path, job, statement, stopped_table
 ):
     with settings(spark, {MIN_RANGE_ROWS_SETTING: "20"}):
-        with stop_at_commit(stopped_table, 1), pytest.raises(StreamingQueryException, match="stopped"):
+        stopped = pytest.raises(StreamingQueryException, match="stopped")
+        with stop_at_commit(stopped_table, 1), stopped:
             job(spark, awkward_dir, tmp_path)
         assert_same_rows(job(spark, awkward_dir, tmp_path), stated(statement, awkward_dir))
 
@@ -61,7 +62,8 @@ def test_a_replay_gives_consecutive_ranges(spark, awkward_dir, tmp_path, monkeyp
     ids = sales.select("id").orderBy("id").collect()
     stream = replaying.replay(sales, ["id"], str(tmp_path), [ids[1], ids[700]]).stream
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(column(batch, "id")))
-    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/read").awaitTermination()
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/read")
+    query.awaitTermination()
     assert batches == [[row.id for row in part] for part in (ids[:1], ids[1:700], ids[700:])]
 
 
@@ -99,13 +101,15 @@ class RecentMean:
     """A stand-in for the tree models whose answers SQL can state."""
 
     def score(self, rows):
-        return rows.withColumns({"forecast": rows.rolling_mean_7, "stockout_probability": F.lit(0.5)})
+        scores = {"forecast": rows.rolling_mean_7, "stockout_probability": F.lit(0.5)}
+        return rows.withColumns(scores)
 
 
 def test_a_retry_in_a_later_batch_is_not_answered_again(spark, awkward_dir, tmp_path):
     requests = FORECAST_REQUESTS.read(spark, awkward_dir)
     profiles = spark.createDataFrame(stated("profiles_tree", awkward_dir))
-    job, expected = RequestAnswering(profiles, RecentMean(), tmp_path), stated("order_plan_whole_units", awkward_dir)
+    job = RequestAnswering(profiles, RecentMean(), tmp_path)
+    expected = stated("order_plan_whole_units", awkward_dir)
     answers = feed(job, [requests.where("request_id > 1200"), requests])
     assert_same_rows(answers.select(expected.column_names), expected)
     assert job.rejects.read().count() == 400 - expected.num_rows
