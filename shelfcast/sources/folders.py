@@ -27,7 +27,7 @@ class SharedPath:
 
     def listing(self) -> dict[str, int]:
         """Modification times, in milliseconds, of the entries that Spark does not hide."""
-        statuses = self._files.listStatus(self._path) if self.exists() else []
+        statuses = self._files.listStatus(self._path)
         times = {status.getPath().getName(): status.getModificationTime() for status in statuses}
         return {name: time for name, time in times.items() if not name.startswith(("_", "."))}
 

@@ -29,7 +29,8 @@ class Commits:
         self.log = SharedPath(spark, f"{path}/commits")
 
     def numbers(self) -> list[int]:
-        return sorted(int(name.removesuffix(".json")) for name in self.log.listing())
+        names = self.log.listing() if self.log.exists() else []
+        return sorted(int(name.removesuffix(".json")) for name in names)
 
     def has(self, number: int) -> bool:
         return (self.log / f"{number}.json").exists()
@@ -67,6 +68,7 @@ class StoredTable(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path)
         self.commits = Commits(spark, path)
+        self._data = SharedPath(spark, f"{path}/data")
 
     def exists(self) -> bool:
         return bool(self.commits.numbers())
@@ -74,8 +76,7 @@ class StoredTable(ABC):
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which may be removed while no job uses the table."""
         used = {folder.split("/")[0] for folder in self._used_folders()}
-        data = SharedPath(self.spark, f"{self.path}/data")
-        return [f"{data.location}/{name}" for name in data.listing() if name not in used]
+        return [(self._data / name).location for name in self._data.listing() if name not in used]
 
     @abstractmethod
     def _used_folders(self) -> list[str]:
@@ -88,12 +89,12 @@ class StoredTable(ABC):
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
+        rows.write.partitionBy(*partition_by).parquet((self._data / folder).location)
         return folder
 
     def _scan(self, note: dict, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
-        paths = [f"{self.path}/data/{folder}" for folder in folders]
+        paths = [f"{self._data.location}/{folder}" for folder in folders]
         return reader.parquet(*paths, recursiveFileLookup=True)
 
 
@@ -179,7 +180,7 @@ class MonthlyTable(StoredTable):
         # Rebalancing gives a small month one file and spreads a large one over many tasks.
         by_month = rows.withColumn("month", month_of()).hint("rebalance", "month")
         folder = self._write(by_month, "month")
-        written = SharedPath(self.spark, f"{self.path}/{folder}").listing()
+        written = (self._data / folder).listing()
         places = {month: place for month, place in stored.items() if month not in months}
         places |= {name.removeprefix("month="): f"{folder}/{name}" for name in written}
         self.commits.add({"schema": rows.schema.jsonValue(), "months": places})
