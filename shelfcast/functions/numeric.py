@@ -40,6 +40,12 @@ def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def by_magnitude(values: Column | str) -> Column:
+    """An array's indices, from 0, by falling absolute value; the earlier one wins a tie."""
+    keyed = F.transform(values, lambda value, index: F.struct(-F.abs(value), index.alias("index")))
+    return F.sort_array(keyed)["index"]
+
+
 def exceeds(value: Column, threshold: Column | float) -> Column:
     """Whether ``value`` is above ``threshold`` by more than floating-point noise."""
     return value - threshold > TOLERANCE

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import at_least, exceeds, flag, from_log_units
 
+# A spike exceeds the recent mean by its deviation, and also by this factor plus this many units.
+SPIKE_FACTOR, SPIKE_UNITS = 1.2, 1.0
+
 # Lowest probability of stock pressure in each risk tier.
 RISK_TIERS = {"high": 0.7, "medium": 0.4, "low": 0.0}
 
@@ -47,7 +50,7 @@ DEFAULT_POLICY = StockPolicy()
 
 def pressure_label(units: Column, mean: Column, deviation: Column) -> Column:
     """1 where sales spike above their recent level, which stands in for running out of stock."""
-    return flag(exceeds(units, F.greatest(mean + deviation, mean * 1.2 + 1)))
+    return flag(exceeds(units, F.greatest(mean + deviation, mean * SPIKE_FACTOR + SPIKE_UNITS)))
 
 
 def risk_tier(probability: Column) -> Column:

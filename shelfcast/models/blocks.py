@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+# The error in ln(1 + units) beyond which the demand loss grows only linearly.
 HUBER_THRESHOLD = 0.1
 
 KeyStatistics = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -134,5 +135,6 @@ class Objective:
     l2: float
 
 
+# What the two linear models minimise.
 DEMAND = Objective(huber_loss, l2=5e-5)
 PRESSURE = Objective(logistic_loss, l2=1e-4)

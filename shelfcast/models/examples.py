@@ -56,13 +56,16 @@ class Examples:
 
     def total(self, measure: Callable[..., T], *arrays: Any, merge: Callable[[T, T], T] = add) -> T:
         """``measure(block, *arrays)`` merged over all blocks, in one pass."""
-        shared = self._blocks.sparkSession.sparkContext.broadcast(arrays)
+        context = self._blocks.sparkSession.sparkContext
+        shared = context.broadcast(arrays)
 
         def measure_block(fields: tuple) -> T:
             return measure(Block(*fields), *shared.value)
 
+        # Each core merges the results of its own blocks before anything is shuffled.
+        count = min(self._n_blocks, context.defaultParallelism)
         first_step = partial(_merge_cells, measure_block, merge)
-        results, count = self._blocks.mapInArrow(first_step, _PICKLED), self._n_blocks
+        results = self._blocks.coalesce(count).mapInArrow(first_step, _PICKLED)
         while count > FAN_IN:
             count = math.ceil(count / FAN_IN)
             next_step = partial(_merge_cells, lambda result: result, merge)

@@ -6,8 +6,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.features import online_features, tree_features, with_online_inputs
-from shelfcast.operators.history import online_history
+from shelfcast.columns import FEATURES
+from shelfcast.operators.features import with_online_inputs, with_tree_inputs
+from shelfcast.operators.history import online_history, tree_history
 from shelfcast.operators.splits import Split, arrival_split, series_split, split_name
 from shelfcast.session import in_parallel
 from shelfcast.sources.folders import stage
@@ -54,18 +55,21 @@ class Dataset:
 
 def tree_dataset(tables: RetailTables, splitter: Splitter = series_split) -> Dataset:
     """The tree features, by default with the highest-numbered stores held out."""
-    return Dataset.build(tables.sales, lambda _: tree_features(tables), splitter)
+    data = Dataset.build(tables.sales, tree_history, splitter)
+    return replace(data, rows=with_tree_inputs(data.rows, tables).select(*FEATURES, "split_name"))
 
 
-def online_dataset(tables: RetailTables, splitter: Splitter = arrival_split) -> Dataset:
-    """The online features, by default with the last tenth to arrive held out."""
-    return Dataset.build(tables.sales, lambda _: online_features(tables), splitter)
+def online_dataset(tables: RetailTables) -> Dataset:
+    """The online features, with the last tenth to arrive held out."""
+    data = Dataset.build(tables.sales, online_history, arrival_split)
+    return replace(data, rows=with_online_inputs(data.rows, tables).select(*FEATURES, "split_name"))
 
 
 def numbered_online_dataset(tables: RetailTables) -> Dataset:
-    """As ``online_dataset``, plus a shuffle for the ``row_position`` that class weights need."""
-    sales = tables.sales
-    history, split = in_parallel(
-        sales.sparkSession, lambda: online_history(sales), lambda: arrival_split(sales)
-    )
-    return Dataset(with_online_inputs(split.numbered(history.drop("previous_risk")), tables), split)
+    """As ``online_dataset``, with the ``row_position`` that class weights need.
+
+    Numbering takes a shuffle of its own, so it is done while the rows are still narrow.
+    """
+    split = arrival_split(tables.sales)
+    history = online_history(split.numbered()).drop("previous_risk")
+    return Dataset(with_online_inputs(history, tables), split)

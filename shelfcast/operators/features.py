@@ -12,7 +12,7 @@ from shelfcast.columns import CALENDAR, ENRICHED, FEATURES, INPUTS, LABEL
 from shelfcast.functions.dates import calendar_columns
 from shelfcast.operators.enrich import with_merged_values, with_online_values
 from shelfcast.operators.history import basic_history, online_history, tree_history
-from shelfcast.operators.sales import known_sales, promo_flag
+from shelfcast.operators.sales import capped, known_sales, promo_flag
 from shelfcast.sources.tables import RetailTables
 
 BASIC_FEATURES = [
@@ -37,13 +37,17 @@ def tree_features(tables: RetailTables, median: float | None = None) -> DataFram
     Short histories are filled with the median units of the whole table, holdout included; pass
     ``median`` to use another value.
     """
-    history = tree_history(tables.sales, median)
-    return with_day_inputs(with_merged_values(history, tables)).select(FEATURES)
+    return with_tree_inputs(tree_history(tables.sales, median), tables).select(FEATURES)
+
+
+def with_tree_inputs(history: DataFrame, tables: RetailTables) -> DataFrame:
+    """Add the remaining inputs to rows that have their history in date order."""
+    return with_day_inputs(with_merged_values(history, tables))
 
 
 def basic_features(tables: RetailTables, training: bool = True) -> DataFrame:
     """The small feature set; the label is left out unless ``training``."""
-    rows = with_day_inputs(with_merged_values(basic_history(tables.sales), tables))
+    rows = with_tree_inputs(basic_history(tables.sales), tables)
     return rows.select([*BASIC_FEATURES, LABEL] if training else BASIC_FEATURES)
 
 
@@ -59,7 +63,7 @@ def with_online_inputs(history: DataFrame, tables: RetailTables) -> DataFrame:
 
 def feature_preview(tables: RetailTables, count: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``count`` online feature rows, whose history lies wholly among themselves."""
-    first = known_sales(tables.sales).orderBy("id").limit(count)
+    first = capped(known_sales(tables.sales), count)
     return preview_of(online_features(replace(tables, sales=first)))
 
 

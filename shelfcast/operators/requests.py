@@ -120,10 +120,10 @@ def default_inventory() -> Column:
     return clamp(F.col("avg_daily_units") * DEFAULT_DAYS_OF_STOCK, *DEFAULT_INVENTORY_RANGE)
 
 
-def with_default_scenario(profiles: DataFrame, last_sales_date: dt.date | None) -> DataFrame:
-    """Make each profile a request for an ordinary next day: no promotion and no holiday."""
+def with_default_scenario(profiles: DataFrame, date: dt.date | None) -> DataFrame:
+    """Make each profile a request for an ordinary day on ``date``: no promotion and no holiday."""
     scenario = {
-        "date": F.date_add(F.lit(last_sales_date).cast("date"), 1),
+        "date": F.lit(date).cast("date"),
         "onpromotion": F.lit(False),
         "transactions": clamp("avg_transactions", *DEFAULT_TRAFFIC_RANGE),
         "dcoilwtico": clamp(or_else("profile_oil_price", DEFAULT_OIL_PRICE), *DEFAULT_OIL_RANGE),

@@ -42,6 +42,11 @@ def latest_date(rows: DataFrame) -> dt.date | None:
     return rows.agg(F.max("date")).first()[0]
 
 
+def next_date(rows: DataFrame) -> dt.date | None:
+    """The day after the latest ``date`` of a table, or None if it is empty."""
+    return rows.agg(F.date_add(F.max("date"), 1)).first()[0]
+
+
 def first_rows(sales: DataFrame, count: int) -> DataFrame:
     """The ``count`` rows that arrived first, numbered by ``row_position``."""
     return Ranking(sales, ["id"]).head(count)

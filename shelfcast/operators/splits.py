@@ -1,5 +1,6 @@
 """Training and holdout splits, and class weights for the training rows."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row
@@ -37,9 +38,11 @@ class Split:
         """Whether a row trains; valid on any table that has the ordering columns."""
         return self._ranking.among_first(self.train_rows)
 
-    def key_at(self, position: int) -> Row:
-        """The ordering columns of the row at ``position``, counted from 1."""
-        return self._ranking.key_at(position)
+    def holdout_starts(self, parts: int) -> list[Row]:
+        """The first keys of up to ``parts`` consecutive pieces that the holdout is cut into."""
+        piece = max(math.ceil(self.holdout_rows / parts), 1)
+        positions = range(self.train_rows + 1, self.total_rows + 1, piece)
+        return [self._ranking.key_at(position) for position in positions]
 
     def size_columns(self) -> list[Column]:
         """``rows_used`` and ``holdout_rows``, for a report."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import SALES, SERIES
 from shelfcast.operators.deliveries import LINE_KEY
 from shelfcast.operators.sales import clean_sales
+from shelfcast.sources.stored import matching
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 PROVENANCE = [*LINE_KEY, "change_kind"]
@@ -41,7 +42,7 @@ def pending_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered rows that are newer than what is stored, each with the row it ``replaces``."""
     winners = newest_versions(delivered).drop("n_versions")
     # Narrowing the stored rows first lets Spark broadcast the delivered ids while they are few.
-    named = stored.join(winners.select("id"), "id", "semi")
+    named = matching(stored, delivered.select("id"))
     replaced = named.select("id", F.struct("date", *SERIES, *PROVENANCE).alias("replaces"))
     stored_version = F.struct(*(F.col("replaces")[name].alias(name) for name in LINE_KEY))
     first_loaded = F.col("replaces.change_kind") != INSERTED

@@ -10,7 +10,7 @@ from shelfcast.operators.catalog import distinct_series
 from shelfcast.operators.enrich import with_carried_oil, with_traffic
 from shelfcast.operators.history import online_history, tree_history
 from shelfcast.operators.replenishment import STOCK_LEVELS, WHOLE_UNIT_PLAN
-from shelfcast.operators.sales import latest_date
+from shelfcast.operators.sales import latest_date, next_date
 from shelfcast.sources.folders import output_path
 from shelfcast.sources.formats import publish_table
 from shelfcast.sources.tables import (
@@ -69,7 +69,7 @@ def default_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("date").alias("date"),
     )
     priced = with_carried_oil(series, sales, OIL_PRICES.read(spark, data_dir))
-    scenarios = requests.with_default_scenario(priced, latest_date(sales))
+    scenarios = requests.with_default_scenario(priced, next_date(sales))
     return scenarios.select(*SERIES, *requests.SCENARIO)
 
 

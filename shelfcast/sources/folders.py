@@ -49,13 +49,6 @@ class SharedPath:
         if target.exists() or not self._files.rename(draft._path, target._path):
             raise FileExistsError(f"{target.location} was written by another run")
 
-    def create_temporary(self, name: str) -> str:
-        """Make a new subfolder that is removed when the application ends."""
-        folder = self / f"{name}-{uuid4().hex}"
-        self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
-        return folder.location
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which Spark's checkpoints are sent to as well.
@@ -73,9 +66,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+class NewFolder(SharedPath):
+    """A folder that this run makes in the shared folder: the only kind that it may discard."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, f"{shared_folder(spark)}/{purpose}-{uuid4().hex}")
+        self._files.mkdirs(self._path)
+
+    def discard_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._path)
+
+
 def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
     """The folder a job publishes to: the given one, or else a new one in the shared folder."""
-    return str(given) if given else f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    return str(given) if given else NewFolder(spark, purpose).location
 
 
 def output_path(spark: SparkSession, given: str | None, name: str) -> str:
@@ -85,7 +90,9 @@ def output_path(spark: SparkSession, given: str | None, name: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder for intermediate results, which lasts as long as the application."""
-    return SharedPath(spark, shared_folder(spark)).create_temporary(purpose)
+    folder = NewFolder(spark, purpose)
+    folder.discard_on_exit()
+    return folder.location
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:

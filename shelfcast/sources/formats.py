@@ -1,4 +1,6 @@
-"""CSV and JSON files whose values survive being written and read back."""
+"""Parquet, CSV and JSON files whose values survive being written and read back."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,22 +21,40 @@ class InputError(ValueError):
     """An input breaks a rule that the job cannot work without."""
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
+) -> DataFrame:
+    """Read the declared columns of a Parquet table; all but the ``optional`` ones must be there."""
+    return _declared_columns(spark.read.parquet(path), path, schema, optional)
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
+) -> DataFrame:
     """Read headed CSV with declared types, binding columns by name and ignoring extra ones.
 
     Spark binds a schema by position, so the schema is first put in the header's order. A missing
-    column is an error at once; a malformed value, or a file whose header differs from the first,
-    is one when it is read. Tables without texts cannot hold line breaks and stay splittable.
+    column is an error at once, unless it is ``optional``. A malformed value, or a file whose header
+    differs from the first, is an error when it is read.
     """
-    has_texts = any(isinstance(field.dataType, StringType) for field in schema)
-    header = spark.read.options(**_CSV_DIALECT).csv(path).columns
-    if missing := [name for name in schema.names if name not in header]:
-        raise InputError(f"{path} lacks the columns {', '.join(missing)}")
     types = {field.name: field.dataType for field in schema}
+    header = spark.read.options(**_CSV_DIALECT).csv(path).columns
     as_stored = StructType([StructField(name, types.get(name, StringType())) for name in header])
     reader = spark.read.schema(as_stored).options(**_CSV_DIALECT)
+    # Only texts can hold line breaks, so a large file without any is still split among tasks.
+    has_texts = StringType() in types.values()
     rows = reader.csv(path, multiLine=has_texts, enforceSchema=False, mode="FAILFAST")
-    return rows.select(schema.names)
+    return _declared_columns(rows, path, schema, optional)
+
+
+def _declared_columns(
+    rows: DataFrame, path: str, schema: StructType, optional: Collection[str]
+) -> DataFrame:
+    absent = [name for name in schema.names if name not in rows.columns]
+    if missing := [name for name in absent if name not in optional]:
+        raise InputError(f"{path} lacks the columns {', '.join(missing)}")
+    complete = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
+    return complete.select([F.col(field.name).cast(field.dataType) for field in schema])
 
 
 def write_csv(rows: DataFrame, path: str) -> int:

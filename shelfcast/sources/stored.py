@@ -3,19 +3,20 @@
 Spark cannot merge into plain Parquet, and overwriting a folder that is also being read loses data
 if the job stops halfway. So every change is written to a new folder and then *committed* by a small
 numbered file. An unfinished change is invisible, and a stream that commits under its batch number
-can tell a replayed batch from a new one. Nothing is ever deleted. One job writes at a time.
+can tell a replayed batch from a new one. No table deletes files. One job writes at a time.
 """
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.folders import SharedPath
+from shelfcast.sources.folders import NewFolder, SharedPath
 
 # A keyed table is written out whole after this many changes, which keeps reading it cheap.
 CHANGES_PER_SNAPSHOT = 10
@@ -62,6 +63,36 @@ class Commits:
         self.log.create_text(f"{number}.json", json.dumps(note))
 
 
+@contextmanager
+def resumable_run(spark: SparkSession, log_path: str, arguments: dict) -> Iterator[str]:
+    """A work folder: that of the last run, if it had the same ``arguments`` and did not finish.
+
+    Otherwise the folder is new, and is discarded once this run has finished.
+    """
+    runs, own_folder = Commits(spark, log_path), None
+    run = runs.latest()
+    if run is None or run["finished"] or run["arguments"] != arguments:
+        own_folder = NewFolder(spark, "run")
+        run = {"arguments": arguments, "work_dir": own_folder.location, "finished": False}
+        runs.add(run)
+    yield run["work_dir"]
+    runs.add(run | {"finished": True})
+    if own_folder:
+        own_folder.discard_on_exit()
+
+
+def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``stored`` rows that match a row of ``keys``.
+
+    The range of a single key column is passed to the scan too. Deliveries mostly name recent ids,
+    so this skips nearly all of a large table.
+    """
+    if len(keys.columns) == 1:
+        key = F.col(keys.columns[0])
+        stored = stored.where(key.between(*map(F.lit, keys.agg(F.min(key), F.max(key)).first())))
+    return stored.join(keys.distinct(), keys.columns, "semi")
+
+
 class StoredTable(ABC):
     """Parquet folders, and the commits that say which of them make up the table."""
 
@@ -163,7 +194,7 @@ class KeyedTable(StoredTable):
     def _rows(self, note: dict, keys: DataFrame | None = None) -> DataFrame:
         rows = stored = self._scan(note, note["folders"])
         if keys is not None:
-            rows = rows.join(keys.select(self.key).distinct(), self.key, "semi")
+            rows = matching(rows, keys.select(self.key))
         if len(note["folders"]) > 1:
             values = [name for name in rows.columns if name not in self.key]
             newest = F.max_by(F.struct(*values), "_layer").alias("newest")

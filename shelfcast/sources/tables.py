@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfcast.columns import SIGNALS
 from shelfcast.session import in_parallel
 from shelfcast.sources.folders import SharedPath, stage
-from shelfcast.sources.formats import read_csv
+from shelfcast.sources.formats import read_csv, read_parquet
 
 
 @dataclass(frozen=True)
@@ -22,15 +23,17 @@ class InputTable:
     schema: str
     csv_alias: str | None = None
     parse_once: bool = False
+    optional: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        declared = StructType.fromDDL(self.schema)
         parquet = f"{data_dir}/{self.name}.parquet"
         if SharedPath(spark, parquet).exists():
-            return spark.read.schema(self.schema).parquet(parquet)
+            return read_parquet(spark, parquet, declared, self.optional)
         for name in filter(None, (self.name, self.csv_alias)):
             csv = f"{data_dir}/{name}.csv"
             if SharedPath(spark, csv).exists():
-                rows = read_csv(spark, csv, StructType.fromDDL(self.schema))
+                rows = read_csv(spark, csv, declared, self.optional)
                 return stage(rows, self.name) if self.parse_once else rows
         raise FileNotFoundError(f"{data_dir} holds no {self.name}.parquet or {self.name}.csv")
 
@@ -57,6 +60,7 @@ HOLIDAY_EVENTS = InputTable(
     "date date, type string, locale string, locale_name string, description string, "
     "transferred boolean",
     csv_alias="holidays_events",
+    optional=("locale_name",),
 )
 SALES_FILES = InputTable(
     "sales_files", "file_id bigint, file_name string, landed_at timestamp_ntz, content string"
@@ -67,6 +71,7 @@ FORECAST_REQUESTS = InputTable(
     "onpromotion boolean, transactions double, dcoilwtico double, holiday_flag int, "
     "transferred_holiday int, holiday_event_count int, local_holiday_count int, "
     "regional_holiday_count int, national_holiday_count int, current_inventory double",
+    optional=("date", "onpromotion", *SIGNALS, "current_inventory"),
 )
 
 RETAIL_TABLES = (DAILY_SALES, PRODUCTS, STORES, OIL_PRICES, STORE_TRAFFIC, HOLIDAY_EVENTS)

@@ -5,6 +5,10 @@ retry must be handled correctly however late it comes; for long-running streams,
 state store so that the ids need not fit in memory.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,6 +23,21 @@ from shelfcast.sources.stored import AppendTable, KeyedTable
 from shelfcast.streaming.job import StreamJob
 
 
+def _new_requests(stream: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each request once, with its profile and its verdict.
+
+    Removing duplicates from a stream has no step before the shuffle, so a flood of retries of one
+    request would all go to one task. They are thinned out where they are read.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch["request_id"].to_numpy(), return_index=True)
+            yield batch.take(first)
+
+    return requests.with_profiles(stream.mapInArrow(first_of_each, stream.schema), profiles)
+
+
 class RequestAnswering(StreamJob):
     """Answer each valid request once with the tree models, and set each other one aside once."""
 
@@ -31,7 +50,7 @@ class RequestAnswering(StreamJob):
         self.rejects = AppendTable(self.spark, f"{folder}/rejects")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return requests.with_profiles(stream, self.profiles).writeStream.foreachBatch(self.process)
+        return _new_requests(stream, self.profiles).writeStream.foreachBatch(self.process)
 
     def process(self, checked: DataFrame, number: int) -> None:
         with cached(checked):
@@ -54,7 +73,7 @@ class RestockCounting(StreamJob):
         self.counts = KeyedTable(self.spark, f"{folder}/counts", ["store_nbr", "request_day"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        checked = requests.with_profiles(stream, self.profiles)
+        checked = _new_requests(stream, self.profiles)
         planned = with_whole_unit_order(checked, F.col("rolling_mean_7"), self.policy)
         counts = daily_status_counts(planned)
         return counts.writeStream.outputMode("update").foreachBatch(self.process)

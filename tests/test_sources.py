@@ -10,9 +10,9 @@ from shelfcast.sources import stored
 from shelfcast.sources.formats import InputError, publish_json, read_csv, write_csv
 from shelfcast.sources.profiles import read_profiles
 from shelfcast.sources.stored import AppendTable, Commits, KeyedTable, MonthlyTable
-from shelfcast.sources.tables import OIL_PRICES, RETAIL_TABLES
+from shelfcast.sources.tables import FORECAST_REQUESTS, OIL_PRICES, RETAIL_TABLES
 from tests.helpers import assert_same_rows, column, stated
-from tests.samples import day, write_tables
+from tests.samples import day, moment, write_tables
 
 ODD_TEXTS = [" padded ", 'a "b", c', "back\\", '\\"', "two\nlines", "cr\r\nlf", "#1", "É😀", None]
 
@@ -39,6 +39,20 @@ def test_a_missing_column_or_table_is_an_error(spark, tmp_path):
         OIL_PRICES.read(spark, str(tmp_path))
 
 
+def test_parquet_columns_are_checked_and_widened(spark, tmp_path):
+    bare = small_table(
+        spark,
+        [(1, moment(0), 2, 3)],
+        "request_id int, requested_at timestamp_ntz, store_nbr smallint, item_nbr int",
+    )
+    bare.write.parquet(f"{tmp_path}/forecast_requests.parquet")
+    bare.write.parquet(f"{tmp_path}/oil_prices.parquet")
+    complete = small_table(spark, [(1, moment(0), 2, 3, *[None] * 11)], FORECAST_REQUESTS.schema)
+    assert_same_rows(FORECAST_REQUESTS.read(spark, tmp_path), complete)
+    with pytest.raises(InputError, match="date, dcoilwtico"):
+        OIL_PRICES.read(spark, tmp_path)
+
+
 def test_the_merge_reads_csv_and_replaces_its_output_in_order(spark, awkward_dir, tmp_path, caplog):
     for table in RETAIL_TABLES:
         rows = table.read(spark, awkward_dir)
