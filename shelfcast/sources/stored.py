@@ -180,8 +180,8 @@ class KeyedTable(StoredTable):
         """The current rows."""
         return self._rows(self._current())
 
-    def read_before(self, number: int, keys: DataFrame) -> DataFrame | None:
-        """The rows for ``keys`` that batch ``number`` starts from, even when it is replayed.
+    def read_before(self, number: int, keys: DataFrame | None = None) -> DataFrame | None:
+        """The rows, or those for ``keys``, that batch ``number`` starts from even when replayed.
 
         None if no earlier batch has been committed.
         """

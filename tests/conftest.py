@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from shelfcast.operators.ordering import MIN_RANGE_ROWS_SETTING
 from shelfcast.session import build_session
-from tests.helpers import settings
+from tests.helpers import TINY_RANGES, settings
 from tests.samples import write_awkward_chain
 
 
@@ -19,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -50,6 +50,5 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiny_ranges(spark):
-    """Cut even a few rows into many ranges, so that small inputs take the paths of large ones."""
-    with settings(spark, {MIN_RANGE_ROWS_SETTING: "3"}):
+    with settings(spark, TINY_RANGES):
         yield

@@ -1,18 +1,24 @@
 """Comparing tables, running the SQL statements and interrupting jobs."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from shelfcast.operators.ordering import MIN_RANGE_ROWS_SETTING
 from shelfcast.plans.statements import statement
 from shelfcast.sources.stored import Commits
 
+# Cuts even a few rows into many ranges, so that small inputs take the paths of large ones.
+TINY_RANGES = {MIN_RANGE_ROWS_SETTING: "3"}
+
 
 @contextmanager
 def settings(spark, values: dict[str, str]):
@@ -34,23 +40,27 @@ class Stop(Exception):
     """Stands for a job being killed."""
 
 
-def stop_at_commit(folder_name: str, commit: int):
-    """Within the block, kill the job just before the given commit to a table of that name."""
+def stop_at_commit(folder_ending: str | tuple[str, ...], commit: int):
+    """Within the block, kill a job just before the given commit to a table in such a folder."""
     add = Commits.add
 
     def add_or_stop(commits: Commits, note: dict, number: int | None = None) -> None:
-        if Path(commits.path).name == folder_name and len(commits.numbers()) == commit:
+        if commits.path.endswith(folder_ending) and len(commits.numbers()) == commit:
             raise Stop("stopped for the test")
         add(commits, note, number)
 
     return patch.object(Commits, "add", add_or_stop)
 
 
-def area_under_roc(labels: np.ndarray, scores: np.ndarray) -> float:
-    """The chance that a positive row scores above a negative one."""
-    ranks, positives = pd.Series(scores).rank().to_numpy(), labels.sum()
-    above = ranks[labels == 1].sum() - positives * (positives + 1) / 2
-    return above / positives / (len(labels) - positives)
+def run_cases(request: pytest.FixtureRequest, case: Callable[[str], object]) -> dict[str, Future]:
+    """Run ``case(name)`` for each selected test that uses the calling fixture.
+
+    Jobs on a few rows leave most cores idle, so several run at a time.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(case, name) for name in names}
 
 
 def run_sql(text: str, data_dir: str, **replaced: pa.Table) -> pa.Table:

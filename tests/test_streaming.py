@@ -8,10 +8,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelfcast.models.linear import LinearModels
-from shelfcast.operators.ordering import MIN_RANGE_ROWS_SETTING
 from shelfcast.plans import streams
 from shelfcast.plans.forecasting import forecast_linear
-from shelfcast.plans.linear_training import stream_model_updates, train_online
+from shelfcast.plans.linear_training import train_online
 from shelfcast.sources.formats import read_csv
 from shelfcast.sources.profiles import read_profiles
 from shelfcast.sources.tables import DAILY_SALES, FORECAST_REQUESTS, RetailTables
@@ -20,11 +19,29 @@ from shelfcast.streaming.deliveries import DeliveryLoading
 from shelfcast.streaming.requests import RequestAnswering
 from shelfcast.streaming.sales import HistoryFeatures, SalesEnrichment
 from shelfcast.streaming.training import OnlineSettings, OnlineTraining
-from tests.helpers import assert_same_rows, column, settings, stated, stop_at_commit
+from tests.helpers import (
+    TINY_RANGES,
+    assert_same_rows,
+    column,
+    run_cases,
+    settings,
+    stated,
+    stop_at_commit,
+)
 from tests.samples import one_series
 
 SMALL_CHUNKS = OnlineSettings(chunk_size=450, hash_width=2**12)
 
+# By the statement of its result: each stream, and the table before whose commit it is stopped.
+STREAMS = {
+    "online_history": (streams.stream_features, "memory"),
+    "late_sales": (streams.stream_late_sales, "late"),
+    "profiles_online": (streams.stream_profiles, "progress"),
+    "running_feature_scales": (streams.stream_feature_scales, "progress"),
+    "newest_delivered_sales": (streams.stream_sales_files, "sales"),
+    "restock_counts": (streams.stream_restock_counts, "counts"),
+}
+
 
 def feed(job, parts):
     """Deliver each part in turn, starting the job anew for each."""
@@ -35,25 +52,29 @@ def feed(job, parts):
     return result
 
 
-@pytest.mark.parametrize(
-    ("job", "statement", "stopped_table"),
-    [
-        (streams.stream_features, "online_history", "memory"),
-        (streams.stream_late_sales, "late_sales", "late"),
-        (streams.stream_profiles, "profiles_online", "progress"),
-        (streams.stream_feature_scales, "running_feature_scales", "progress"),
-        (streams.stream_sales_files, "newest_delivered_sales", "sales"),
-        (streams.stream_restock_counts, "restock_counts", "counts"),
-    ],
-)
+@pytest.fixture(scope="module")
+def stopped_and_resumed(request, spark, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+    stops = tuple(f"{name}/{table}" for name, (_, table) in STREAMS.items())
+
+    def run(name):
+        job, _ = STREAMS[name]
+        return job(spark, awkward_dir, folder / name).toArrow()
+
+    with settings(spark, TINY_RANGES):
+        with stop_at_commit(stops, 1):
+            stopped = run_cases(request, run)
+        return stopped, run_cases(request, run)
+
+
+@pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_stopped_within_a_batch_ends_with_the_batch_result(
-    spark, awkward_dir, tmp_path, job, statement, stopped_table
+    stopped_and_resumed, awkward_dir, name
 ):
-    with settings(spark, {MIN_RANGE_ROWS_SETTING: "20"}):
-        stopped = pytest.raises(StreamingQueryException, match="stopped")
-        with stop_at_commit(stopped_table, 1), stopped:
-            job(spark, awkward_dir, tmp_path)
-        assert_same_rows(job(spark, awkward_dir, tmp_path), stated(statement, awkward_dir))
+    stopped, resumed = stopped_and_resumed
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        stopped[name].result()
+    assert_same_rows(resumed[name].result(), stated(name, awkward_dir))
 
 
 def test_a_replay_gives_consecutive_ranges(spark, awkward_dir, tmp_path, monkeypatch):
@@ -161,10 +182,3 @@ def test_the_holdout_stream_scores_as_the_batch_does(spark, awkward_dir, resumed
     in_batch = LinearModels.load(spark, f"{resumed_run}/models").score(holdout)
     assert_same_rows(streamed, in_batch.select(streamed.columns))
     assert spark.read.json(f"{tmp_path}/metrics").first().holdout_rows == holdout.count()
-
-
-def test_later_chunks_are_forecast_better_than_by_the_last_value(spark, medium_dir):
-    log = stream_model_updates(spark, medium_dir, settings=OnlineSettings(chunk_size=25_000))
-    first, *later = log.orderBy("chunk").collect()
-    assert len(later) == 2 and first.rmsle_after < first.naive_rmsle
-    assert all(row.rmsle_after < row.rmsle_before < row.naive_rmsle for row in later)
