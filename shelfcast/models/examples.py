@@ -17,9 +17,12 @@ from shelfcast.functions.numeric import to_log_units
 from shelfcast.models.blocks import Block, KeyStatistics, merge_statistics
 from shelfcast.models.hashing import FeatureKeys
 from shelfcast.session import task_count
+from shelfcast.sources.folders import shared_folder
 
 # A block takes about 200 bytes per row.
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 20_000, 250_000
+# Spark's cache needs a partition per block. More blocks than this go to a checkpoint instead.
+MAX_CACHED_BLOCKS = 50_000
 # Partial results are merged on the executors until no more than this many are left to collect.
 FAN_IN = 16
 
@@ -29,24 +32,31 @@ T = TypeVar("T")
 
 
 class Examples:
-    """``n_rows`` feature rows with their class ``weight``, cached as one ``Block`` per partition.
+    """``n_rows`` feature rows with their class ``weight``, as a table with one ``Block`` per row.
 
     Rows may bring an ``offset``, a part of their output that is not being fitted. Use the examples
-    in a ``with`` statement, which frees the cache at the end.
+    in a ``with`` statement, which frees their cache at the end.
     """
 
     def __init__(self, rows: DataFrame, n_rows: int, keys: FeatureKeys):
+        spark = rows.sparkSession
         self.n_rows, self.measure_keys = n_rows, keys.measure_keys
-        self._n_blocks = task_count(rows.sparkSession, n_rows, MIN_BLOCK_ROWS, MAX_BLOCK_ROWS)
-        columns = rows.repartition(self._n_blocks, "id").select(
+        self._n_blocks = task_count(spark, n_rows, MIN_BLOCK_ROWS, MAX_BLOCK_ROWS)
+        columns = [
             keys.token_keys.alias("token_keys"),
             keys.measure_values.cast("array<float>").alias("values"),
             to_log_units("unit_sales").alias("log_units"),
             F.col(LABEL).alias("label"),
             "weight",
             "offset" if "offset" in rows.columns else F.lit(0.0).alias("offset"),
-        )
-        self._blocks = columns.mapInArrow(partial(_pack, keys.measure_keys), _PICKLED).persist()
+        ]
+        pack = partial(_pack, keys.measure_keys)
+        if self._n_blocks <= MAX_CACHED_BLOCKS:
+            spread = rows.repartition(self._n_blocks, "id")
+            self._blocks = spread.select(columns).mapInArrow(pack, _PICKLED).persist()
+        else:
+            shared_folder(spark)
+            self._blocks = rows.select(columns).mapInArrow(pack, _PICKLED).checkpoint()
 
     def __enter__(self) -> "Examples":
         return self
@@ -95,7 +105,10 @@ class Examples:
 
 
 def _pack(measure_keys: np.ndarray, batches: Batches) -> Batches:
-    if rows := list(batches):
+    for first in batches:
+        rows = [first]
+        while sum(map(len, rows)) < MAX_BLOCK_ROWS and (batch := next(batches, None)) is not None:
+            rows.append(batch)
         yield _pickled(tuple(Block.from_rows(pa.concat_batches(rows), measure_keys)))
 
 

@@ -4,7 +4,7 @@ The calendar bounds these tables: a century is 36,525 rows, however many sales t
 what allows them to be ordered as a whole here, and to be broadcast.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import flag, nan_to_null
@@ -32,27 +32,30 @@ def filled_oil_prices(oil: DataFrame) -> DataFrame:
 
     ``price_date`` says where the price came from.
     """
-    price = nan_to_null("dcoilwtico")
-    quote = F.struct(price.alias("dcoilwtico"), F.col("date").alias("price_date"))
-    quotes = oil.select("date", F.when(price.isNotNull(), quote).alias("quote"))
-    days = Window.orderBy("date")
-    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_days = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    nearest = F.coalesce(
-        F.last("quote", ignorenulls=True).over(so_far),
-        F.first("quote", ignorenulls=True).over(all_days),
-    )
-    return quotes.select("date", nearest.alias("quote")).select("date", "quote.*")
+    return _spread_prices(oil, nan_to_null("dcoilwtico").isNotNull(), "price_date")
 
 
 def carried_oil_prices(sales: DataFrame, oil: DataFrame) -> DataFrame:
-    """A price for every sales date, carried over from the nearest sales date that is quoted.
+    """A price for every sales date, from the nearest sales date that is quoted: ``source_date``.
 
     The price of a day without sales is never carried, so this is not an as-of join.
     """
-    dates = sales.select("date").distinct()
-    quoted = join_by_date(dates, filled_oil_prices(oil))
-    return filled_oil_prices(quoted).withColumnRenamed("price_date", "source_date")
+    quotes = filled_oil_prices(oil).withColumn("quoted", F.lit(True))
+    dates = join_by_date(sales.select("date").distinct(), quotes)
+    return _spread_prices(dates, F.col("quoted"), "source_date")
+
+
+def _spread_prices(days: DataFrame, is_source: Column, origin: str) -> DataFrame:
+    """Give each day the price and, as ``origin``, the date of the last source, else the first."""
+    quote = F.when(is_source, F.struct("dcoilwtico", F.col("date").alias(origin)))
+    in_order = Window.orderBy("date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    nearest = F.coalesce(
+        F.last(quote, ignorenulls=True).over(so_far),
+        F.first(quote, ignorenulls=True).over(all_days),
+    )
+    return days.select("date", nearest.alias("quote")).select("date", "quote.*")
 
 
 def join_by_date(rows: DataFrame, daily: DataFrame) -> DataFrame:

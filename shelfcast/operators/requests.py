@@ -1,7 +1,4 @@
-"""Forecast requests: checking them and turning them into model inputs.
-
-Checking requests and building their inputs work on streams as well as on tables.
-"""
+"""Forecast requests: checking them and turning them into model inputs."""
 
 import datetime as dt
 
@@ -37,13 +34,12 @@ DEFAULT_DAYS_OF_STOCK = 2
 
 
 def normalise_requests(requests: DataFrame) -> DataFrame:
-    """One row per request, with the defaults that need no profile. A retry repeats a whole row.
-
-    On a stream every id is remembered for good, because a retry may come at any time.
-    """
-    return requests.dropDuplicates(["request_id"]).withColumns(
+    """Add the ``request_day``, and fill in the defaults that need no profile."""
+    request_day = F.col("requested_at").cast("date")
+    return requests.withColumns(
         {
-            "date": F.coalesce("date", F.col("requested_at").cast("date")),
+            "request_day": request_day,
+            "date": F.coalesce("date", request_day),
             "onpromotion": or_else("onpromotion", False),
             "transactions": nan_to_null("transactions"),
             "dcoilwtico": nan_to_null("dcoilwtico"),
@@ -53,7 +49,12 @@ def normalise_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def with_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+def check(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+    """As ``check_distinct``, for requests that may include retries, which repeat a whole row."""
+    return check_distinct(requests.dropDuplicates(["request_id"]), profiles)
+
+
+def check_distinct(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Normalise requests, add their series' profile and judge them in ``request_status``.
 
     ``profiles`` may be any table with one row per series. Its price becomes ``profile_oil_price``.

@@ -15,7 +15,7 @@ from shelfcast.operators.profiles import online_profiles
 from shelfcast.session import cached, in_parallel
 from shelfcast.sources.folders import output_folder, stage
 from shelfcast.sources.formats import publish_table
-from shelfcast.sources.stored import KeyedTable, MonthlyTable, month_of, months_in
+from shelfcast.sources.stored import KeyedTable, MonthlyTable, months_in
 from shelfcast.sources.tables import DAILY_SALES, SALES_FILES, RetailTables
 
 
@@ -44,7 +44,8 @@ def upsert_sales_deliveries(
 ) -> DataFrame:
     """Merge delivered sales and corrections into the stored sales, rewriting only their months.
 
-    The table in ``output_dir`` is loaded from the daily sales if it does not exist yet.
+    The table in ``output_dir`` is loaded from the daily sales if it does not exist yet. Keep it in
+    ``<data_dir>/daily_sales``, and all other jobs read it in place of the original sales.
     """
     table = MonthlyTable(spark, output_folder(spark, output_dir, "stored-sales"))
     first_load = upserts.as_first_load(DAILY_SALES.read(spark, data_dir))
@@ -81,26 +82,30 @@ def refresh_merged_dataset(
     first_load = with_merged_values(upserts.as_first_load(tables.sales), tables).select(columns)
     changes = _changes_to(table, first_load, data_dir)
     if months := months_in(upserts.touched_places(changes)):
-        stored_prices = table.read().select("date", "dcoilwtico").where(~month_of().isin(months))
-        changed_dates = upserts.apply_changes(table.read(months), changes).select("date")
-        dates = stored_prices.unionByName(changed_dates, allowMissingColumns=True).distinct()
-        with cached(dates):
+        with cached(_dates_after(table, changes, months)) as dates:
             new_prices = carried_oil_prices(dates, tables.oil).drop("source_date")
-            repriced = months_in(dates.subtract(new_prices))
-            months = sorted({*months, *repriced})
+            months = sorted({*months, *months_in(dates.subtract(new_prices))})
             sales = upserts.apply_changes(table.read(months), changes)
             merged = with_merged_values(sales, replace(tables, sales=dates))
             table.replace_months(merged.select(columns), months)
     return table.read().select(MERGED)
 
 
+def _dates_after(table: MonthlyTable, changes: DataFrame, changed_months: list[str]) -> DataFrame:
+    """The table's dates once ``changes`` are in; those of other months have their stored price."""
+    other_months = [month for month in table.months() if month not in changed_months]
+    unchanged = table.read(other_months).select("date", "dcoilwtico")
+    changed = upserts.apply_changes(table.read(changed_months), changes).select("date")
+    return unchanged.unionByName(changed, allowMissingColumns=True).distinct()
+
+
 def refresh_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Redo the stored online profiles of just those series that the deliveries touch.
 
-    The table in ``output_dir`` is built from the daily sales if it does not exist yet. The
-    deliveries must be all those that the daily sales do not include.
+    The table in ``output_dir`` is built from the daily sales if it does not exist yet. Run this
+    before the deliveries are merged into those sales, while they still show where a moved row was.
     """
     table = KeyedTable(spark, output_folder(spark, output_dir, "stored-profiles"), SERIES)
     tables = RetailTables.read(spark, data_dir)

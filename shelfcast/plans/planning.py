@@ -26,7 +26,7 @@ REQUEST_INPUTS = ["request_id", "date", *INPUTS, "current_inventory"]
 
 
 def _checked_requests(spark: SparkSession, data_dir: str, known_series: DataFrame) -> DataFrame:
-    return requests.with_profiles(FORECAST_REQUESTS.read(spark, data_dir), known_series)
+    return requests.check(FORECAST_REQUESTS.read(spark, data_dir), known_series)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

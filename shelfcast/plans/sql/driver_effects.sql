@@ -4,7 +4,7 @@ WITH ratios AS (
         request_id, promo_flag, holiday_flag,
         transactions / greatest(avg_transactions, 1) AS traffic,
         greatest(request.weekday_avg_sales, 1) / greatest(avg_daily_units, 1) AS weekday,
-        request.relative_momentum AS momentum
+        coalesce(request.relative_momentum, 1) AS momentum
     FROM request_features_tree AS request
     JOIN profiles_tree USING (store_nbr, item_nbr)
 ), effects (request_id, ordinal, driver, percent, above_normal) AS (
@@ -21,5 +21,5 @@ WITH ratios AS (
 SELECT
     request_id, ordinal, driver,
     round_even(round(percent / 2e-9) / 5e7, 0) / 10 + 0 AS effect,
-    coalesce(above_normal, false) AS above_normal
+    above_normal
 FROM effects

@@ -10,12 +10,14 @@ from shelfcast.columns import SIGNALS
 from shelfcast.session import in_parallel
 from shelfcast.sources.folders import SharedPath, stage
 from shelfcast.sources.formats import read_csv, read_parquet
+from shelfcast.sources.stored import MonthlyTable
 
 
 @dataclass(frozen=True)
 class InputTable:
     """A table stored as ``<name>.parquet``, or as headed CSV under its name or its alias.
 
+    A ``MonthlyTable`` in the folder ``<name>``, with deliveries merged in, comes before both.
     Jobs scan the sales several times, so ``parse_once`` turns their CSV into a scratch table first.
     """
 
@@ -27,6 +29,9 @@ class InputTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         declared = StructType.fromDDL(self.schema)
+        updated = MonthlyTable(spark, f"{data_dir}/{self.name}")
+        if updated.exists():
+            return updated.read().select(declared.names)
         parquet = f"{data_dir}/{self.name}.parquet"
         if SharedPath(spark, parquet).exists():
             return read_parquet(spark, parquet, declared, self.optional)

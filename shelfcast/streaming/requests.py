@@ -5,6 +5,7 @@ retry must be handled correctly however late it comes; for long-running streams,
 state store so that the ids need not fit in memory.
 """
 
+from abc import abstractmethod
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,17 +18,42 @@ from shelfcast.columns import SERIES
 from shelfcast.functions.stock import DEFAULT_POLICY, StockPolicy
 from shelfcast.operators import requests
 from shelfcast.operators.answers import TREE_ANSWER, Scorer, tree_answers
-from shelfcast.operators.replenishment import daily_status_counts, with_whole_unit_order
-from shelfcast.session import cached
+from shelfcast.operators.replenishment import STORE_DAY, daily_status_counts, with_whole_unit_order
+from shelfcast.session import cached, small_table
 from shelfcast.sources.stored import AppendTable, KeyedTable
 from shelfcast.streaming.job import StreamJob
 
 
-def _new_requests(stream: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each request once, with its profile and its verdict.
+class RequestJob(StreamJob):
+    """A job that handles each request once, together with its profile and its verdict."""
+
+    def __init__(self, profiles: DataFrame, folder: str, policy: StockPolicy):
+        super().__init__(profiles.sparkSession, folder)
+        self.profiles, self.policy = profiles, policy
+
+    @abstractmethod
+    def handle(self, checked: DataFrame, number: int) -> None:
+        """Store the output for the requests that first appear in batch ``number``."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        new_requests = _thin_retries(stream).dropDuplicates(["request_id"])
+        return new_requests.writeStream.foreachBatch(self.process)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            # The state advances only if the batch is read, also when its output is stored already.
+            batch.count()
+            # A stateful stream runs without adaptive execution, which the join needs to split a
+            # much-requested series. A union takes the session of its left side.
+            in_session = small_table(self.spark, [], batch.schema.toDDL()).unionByName(batch)
+            self.handle(requests.check_distinct(in_session, self.profiles), number)
+
+
+def _thin_retries(stream: DataFrame) -> DataFrame:
+    """Drop most repeats of a request where they are read.
 
     Removing duplicates from a stream has no step before the shuffle, so a flood of retries of one
-    request would all go to one task. They are thinned out where they are read.
+    request would otherwise all go to one task.
     """
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,54 +61,40 @@ def _new_requests(stream: DataFrame, profiles: DataFrame) -> DataFrame:
             _, first = np.unique(batch["request_id"].to_numpy(), return_index=True)
             yield batch.take(first)
 
-    return requests.with_profiles(stream.mapInArrow(first_of_each, stream.schema), profiles)
+    return stream.mapInArrow(first_of_each, stream.schema)
 
 
-class RequestAnswering(StreamJob):
-    """Answer each valid request once with the tree models, and set each other one aside once."""
+class RequestAnswering(RequestJob):
+    """Answer each valid request with the tree models, and set the others aside."""
 
     def __init__(
         self, profiles: DataFrame, models: Scorer, folder: str, policy: StockPolicy = DEFAULT_POLICY
     ):
-        super().__init__(profiles.sparkSession, folder)
-        self.profiles, self.models, self.policy = profiles, models, policy
+        super().__init__(profiles, folder, policy)
+        self.models = models
         self.answers = AppendTable(self.spark, f"{folder}/answers")
         self.rejects = AppendTable(self.spark, f"{folder}/rejects")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return _new_requests(stream, self.profiles).writeStream.foreachBatch(self.process)
-
-    def process(self, checked: DataFrame, number: int) -> None:
-        with cached(checked):
-            # The state advances only if the batch is read, also when its output is stored already.
-            checked.count()
-            self.rejects.append(requests.refused(checked), number)
-            answers = tree_answers(requests.valid(checked), self.models, self.policy)
-            self.answers.append(answers.select("request_id", *SERIES, *TREE_ANSWER), number)
+    def handle(self, checked: DataFrame, number: int) -> None:
+        self.rejects.append(requests.refused(checked), number)
+        answers = tree_answers(requests.valid(checked), self.models, self.policy)
+        self.answers.append(answers.select("request_id", *SERIES, *TREE_ANSWER), number)
 
     def result(self) -> DataFrame:
         return self.answers.read()
 
 
-class RestockCounting(StreamJob):
+class RestockCounting(RequestJob):
     """Keep each store's daily request counts by stock status, with the recent mean as demand."""
 
     def __init__(self, profiles: DataFrame, folder: str, policy: StockPolicy = DEFAULT_POLICY):
-        super().__init__(profiles.sparkSession, folder)
-        self.profiles, self.policy = profiles, policy
-        self.counts = KeyedTable(self.spark, f"{folder}/counts", ["store_nbr", "request_day"])
+        super().__init__(profiles, folder, policy)
+        self.counts = KeyedTable(self.spark, f"{folder}/counts", STORE_DAY)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        checked = _new_requests(stream, self.profiles)
+    def handle(self, checked: DataFrame, number: int) -> None:
         planned = with_whole_unit_order(checked, F.col("rolling_mean_7"), self.policy)
-        counts = daily_status_counts(planned)
-        return counts.writeStream.outputMode("update").foreachBatch(self.process)
-
-    def process(self, changed_counts: DataFrame, number: int) -> None:
-        with cached(changed_counts):
-            # The state advances only if the batch is read, also when its output is stored already.
-            changed_counts.count()
-            self.counts.upsert(changed_counts, number)
+        earlier = self.counts.read_before(number, checked)
+        self.counts.upsert(daily_status_counts(planned, earlier), number)
 
     def result(self) -> DataFrame:
         return self.counts.read()

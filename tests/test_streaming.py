@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shelfcast.functions.stock import DEFAULT_POLICY
 from shelfcast.models.linear import LinearModels
 from shelfcast.plans import streams
 from shelfcast.plans.forecasting import forecast_linear
@@ -16,13 +17,14 @@ from shelfcast.sources.profiles import read_profiles
 from shelfcast.sources.tables import DAILY_SALES, FORECAST_REQUESTS, RetailTables
 from shelfcast.streaming import replay as replaying
 from shelfcast.streaming.deliveries import DeliveryLoading
-from shelfcast.streaming.requests import RequestAnswering
+from shelfcast.streaming.requests import RequestAnswering, RequestJob
 from shelfcast.streaming.sales import HistoryFeatures, SalesEnrichment
 from shelfcast.streaming.training import OnlineSettings, OnlineTraining
 from tests.helpers import (
     TINY_RANGES,
     assert_same_rows,
     column,
+    final_plan,
     run_cases,
     settings,
     stated,
@@ -136,6 +138,19 @@ def test_a_retry_in_a_later_batch_is_not_answered_again(spark, awkward_dir, tmp_
     assert job.rejects.read().count() == 400 - expected.num_rows
 
 
+def test_requests_are_joined_adaptively_although_the_stream_has_state(spark, awkward_dir, tmp_path):
+    class PlanWatcher(RequestJob):
+        def handle(self, checked, number):
+            self.plan = final_plan(checked)
+
+        def result(self):
+            return self.plan
+
+    series = spark.createDataFrame(stated("reorder_points", awkward_dir))
+    job = PlanWatcher(series, tmp_path, DEFAULT_POLICY)
+    assert feed(job, [FORECAST_REQUESTS.read(spark, awkward_dir)]).startswith("AdaptiveSparkPlan")
+
+
 @pytest.fixture(scope="module")
 def resumed_run(spark, awkward_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("online")
