@@ -5,6 +5,7 @@ fixed number of cells and keeps only the cell that holds the middle, until the m
 Nothing but cell counts is shuffled or collected.
 """
 
+import math
 from bisect import bisect_left
 from collections import defaultdict
 from dataclasses import dataclass
@@ -81,5 +82,7 @@ def _narrow(cells: list[Row], bracket: _Bracket | None) -> float | _Bracket:
         return cell.high / 2 + cells[index + 1].low / 2
     if cell.low == cell.high:
         return cell.low
+    if not math.isfinite(cell.high - cell.low):
+        raise ValueError("The median lies among values that are not all finite")
     before = ends[index] - cell.size
     return _Bracket(cell.low, cell.high, (lower - before, upper - before))

@@ -1,5 +1,6 @@
 """Checks on the inputs: what the merge would fill in or pass over, and how complete series are."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,31 +16,24 @@ from shelfcast.sources.tables import RetailTables
 
 def input_checks(tables: RetailTables) -> DataFrame:
     """One row per check, with the rows it looked at and the rows that failed it."""
-    no_price = F.count_if(nan_to_null("dcoilwtico").isNull())
-    no_count = F.count_if(nan_to_null("transactions").isNull())
     repeats = F.count("*") - 1
-    traffic_checks = {"traffic_null_count": no_count, "traffic_repeated_key": repeats}
-    per_key = [
+    oil = {"oil_null_price": _missing("dcoilwtico")}
+    traffic = {"traffic_null_count": _missing("transactions"), "traffic_repeated_key": repeats}
+    holidays = {"holiday_repeated_row": repeats}
+    reports = [
         _sales_checks(tables),
-        _per_key(tables.oil, ["date"], {"oil_null_price": no_price}).drop("date"),
-        _per_key(tables.traffic, ["date", "store_nbr"], traffic_checks).drop("date", "store_nbr"),
-        _per_key(tables.holidays, tables.holidays.columns, {"holiday_repeated_row": repeats}).drop(
-            *tables.holidays.columns
-        ),
+        _totals(_per_key(tables.oil, ["date"], oil), oil),
+        _totals(_per_key(tables.traffic, ["date", "store_nbr"], traffic), traffic),
+        _totals(_per_key(tables.holidays, tables.holidays.columns, holidays), holidays),
     ]
-    return reduce(DataFrame.unionByName, map(_totals, per_key))
-
-
-def _per_key(rows: DataFrame, key: list[str], checks: dict[str, Column]) -> DataFrame:
-    return rows.groupBy(key).agg(F.count("*").alias("rows_checked"), *named(checks))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def _sales_checks(tables: RetailTables) -> DataFrame:
-    """Failures per date, store and item, so that one pass over the sales serves all checks."""
-    key, units = ["date", *SERIES], nan_to_null("unit_sales")
+    """All checks on the sales, from one pass that counts per date, store and item."""
     counts = {
-        "sales_null_units": F.count_if(units.isNull()),
-        "sales_negative_units": F.count_if(units < 0),
+        "sales_null_units": _missing("unit_sales"),
+        "sales_negative_units": F.count_if(F.col("unit_sales") < 0),
         "sales_null_promotion": F.count_if(F.col("onpromotion").isNull()),
         "sales_repeated_key": F.count("*") - 1,
     }
@@ -49,22 +43,29 @@ def _sales_checks(tables: RetailTables) -> DataFrame:
         "sales_no_traffic": tables.traffic.select("date", "store_nbr"),
         "sales_no_oil": tables.oil.select("date"),
     }
-    checked = _per_key(tables.sales, key, counts)
+    checked = _per_key(tables.sales, ["date", *SERIES], counts)
     for check, side in lookups.items():
+        # No row fails where the side table has the key, and every row where it does not.
         found = lookup(checked, side.distinct().withColumn(check, F.lit(0)), side.columns)
-        checked = found.withColumn(check, F.coalesce(check, "rows_checked"))
-    return checked.drop(*key)
+        checked = found.withColumn(check, F.coalesce(check, "n_rows"))
+    return _totals(checked, [*counts, *lookups])
+
+
+def _missing(number: str) -> Column:
+    return F.count_if(nan_to_null(number).isNull())
+
+
+def _per_key(rows: DataFrame, key: list[str], checks: dict[str, Column]) -> DataFrame:
+    return rows.groupBy(key).agg(F.count("*").alias("n_rows"), *named(checks))
 
 
-def _totals(counts: DataFrame) -> DataFrame:
-    """Sum a table of ``rows_checked`` and one failure count per check into one row per check."""
-    sums = counts.agg(*(or_else(F.sum(name), 0).alias(name) for name in counts.columns))
-    checks = {
-        name: {"rows_checked": F.col("rows_checked"), "rows_flagged": F.col(name)}
-        for name in counts.columns
-        if name != "rows_checked"
+def _totals(per_key: DataFrame, checks: Iterable[str]) -> DataFrame:
+    """Sum the failures per key into one row per check."""
+    checked = or_else(F.sum("n_rows"), 0)
+    sums = {
+        name: {"rows_checked": checked, "rows_flagged": or_else(F.sum(name), 0)} for name in checks
     }
-    return sums.select(one_row_each("check_name", checks))
+    return per_key.agg(one_row_each("check_name", sums))
 
 
 def series_coverage(sales: DataFrame) -> DataFrame:

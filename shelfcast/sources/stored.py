@@ -148,7 +148,10 @@ class AppendTable(StoredTable):
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key, where an update writes only the rows that changed."""
+    """A table with one row per key, where an update writes only the rows that changed.
+
+    Each update is one more ``_layer``. Reading takes a key's top row, if that is still ``_live``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str]):
         super().__init__(spark, path)

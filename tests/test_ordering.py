@@ -56,6 +56,12 @@ def test_medians_are_exact(spark, values):
     }
 
 
+def test_infinite_values_cannot_keep_the_median_search_running(spark):
+    rows = small_table(spark, zip([1e6, 2e6, float("inf")]), "value double")
+    with pytest.raises(ValueError, match="not all finite"):
+        exact_medians(rows, ["value"])
+
+
 def test_a_smaller_cap_gives_a_prefix_of_a_larger_one(spark, awkward_dir, tiny_ranges):
     sales = DAILY_SALES.read(spark, awkward_dir)
     ids = column(sales, "id")
