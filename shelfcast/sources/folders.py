@@ -22,6 +22,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute location with its scheme, as Spark reports the paths of files."""
+        return self._files.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._path).isFile()
 
