@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.texts import valid_text
 from shelfcast.sources.folders import scratch_folder
 
+GREATEST_ID = 2**63 - 1
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,14 +46,25 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def row_key() -> Column:
+    """``doc_id``, with null as the greatest id, and a hash of the text.
+
+    Rows share a key only if they repeat both, so results can be joined back by it.
+    """
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(GREATEST_ID))
+    return F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+
 def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """Add to each row the struct ``name``: the row of ``table`` with its key, or else null.
 
     ``table`` has one row for each value of its column ``key``. Both sides are shuffled for this
     join alone, so adaptive execution can spread a hot key over many tasks.
     """
-    packed = table.select(F.array(F.struct("*")).alias(name)).select(F.explode(name).alias(name))
-    return rows.join(packed, key == F.col(name)["key"], "left")
+    keyed = unused_name(rows, f"{name}_key")
+    packed = table.select(F.struct("*").alias(name))
+    joined = rows.withColumn(keyed, key).join(packed, F.col(keyed) == F.col(name)["key"], "left")
+    return joined.drop(keyed)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
