@@ -1,11 +1,19 @@
 """The corpus operators applied to the tables of a data folder, with their default settings."""
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm import bpe
 from shelfcast.llm.corpus import read_table
+from shelfcast.llm.decontamination import find_leaks
+from shelfcast.llm.jaccard import jaccard_classes
 from shelfcast.llm.language import fit_language_profiles, identify_language
 from shelfcast.llm.quality import fit_quality_model, score_quality
+from shelfcast.llm.suffix_array_dedup import remove_repeated_bytes
+from shelfcast.llm.suffix_tree_dedup import remove_repeated_passages
 from shelfcast.llm.toxicity import ToxicityModel, score_toxicity
 from shelfcast.llm.toxicity_training import fit_toxicity_model
 
@@ -52,3 +60,54 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and its number of words that match the learned lexicon."""
     scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     return scored.select("doc_id", held_out(*TOXICITY_HOLDOUT), "score", "predicted", "n_matches")
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, if repeated 200-byte strings go."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, if 50 words seen before go."""
+    removed = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return removed.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds passages of benchmark items, and of which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").alias("n_items"),
+        F.col("leaks.item_id").alias("item_ids"),
+        F.array_min("leaks.edits").alias("fewest_edits"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and the number of documents it is linked to."""
+    classes = jaccard_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "n_links")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of BPE tokens, and digests of their ids and of their decoding."""
+
+    def ids_digest(lists: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+
+    ranks = bpe.read_ranks()
+    return bpe.encode(read_table(spark, data_dir, "documents"), ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(ids_digest, "string")("token_ids").alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
+    )
