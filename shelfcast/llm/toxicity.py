@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import span_hashes, struct_array, true_runs
+from shelfcast.llm.arrays import run_heads, span_hashes, struct_array, true_runs
 from shelfcast.llm.corpus import with_fields
 from shelfcast.llm.lexicon import Term, TermTrie
 from shelfcast.llm.texts import (
@@ -57,7 +57,7 @@ class ContextRules:
 
 
 class Words:
-    """The words of a block in lower case: runs of letters and digits, with masked letters inside."""
+    """A block's words in lower case: runs of letters and digits, with masked letters inside."""
 
     def __init__(self, block: Block):
         self.block = block
@@ -87,14 +87,20 @@ class Lexicon:
         self._weights = np.array(weights).reshape(-1, 2)
 
     def matches(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The numbers of the words that match, of their terms, and the edits between them."""
+        """The numbers of the words that match, of their terms, and the edits between them.
+
+        A run of one word matches once, so that stuttering spam is not taken for abuse.
+        """
         codes, distinct = pd.factorize(words.hashes)
         examples = np.empty(len(distinct), np.int64)
         examples[codes] = np.arange(len(codes))
-        terms, edits = self._trie.nearest(words.points, words.starts[examples], words.ends[examples])
+        spans = words.starts[examples], words.ends[examples]
+        terms, edits = self._trie.nearest(words.points, *spans)
         matching = terms >= 0
         matching[matching] = ~np.isin(distinct[matching], self._innocent_hashes)
-        found = np.flatnonzero(matching[codes])
+        fresh = np.append(run_heads(codes), True)
+        fresh[words.bounds] = True
+        found = np.flatnonzero(matching[codes] & fresh[:-1])
         return found, terms[codes[found]], edits[codes[found]]
 
     def weights(self, terms: np.ndarray, edits: np.ndarray) -> np.ndarray:
@@ -117,7 +123,8 @@ class ToxicityModel:
             words = Words(block)
             found, terms, edits = self.lexicon.matches(words)
             owners = block.owners(words.starts[found])
-            weights = self.lexicon.weights(terms, edits) * self._context_scores(words, found, owners)
+            contexts = self._context_scores(words, found, owners)
+            weights = self.lexicon.weights(terms, edits) * contexts
             n_words += np.diff(words.bounds)
             n_matches += np.bincount(owners, minlength=len(texts))
             evidence += np.bincount(owners, weights, len(texts))
@@ -168,11 +175,12 @@ def _kind(character: str) -> int:
 
 
 def _quoted(words: Words, positions: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Whether the nearest marks around each position, from left to right, open and close a quote."""
+    """Whether the nearest marks around each position, within its limits, open and close a quote."""
     marks = words.quotation_marks
     marks = marks[~(words.inside[marks - 1] & words.inside[marks + 1])]
     spaced_opening = (words.points[marks - 1] == SPACE) & (words.points[marks] != ord("»"))
     opening = np.concatenate([[False], words.inside[marks + 1] | spaced_opening, [True]])
     marks = np.concatenate([[-1], marks, [len(words.points)]])
     after = np.searchsorted(marks, positions)
-    return opening[after - 1] & ~opening[after] & (marks[after - 1] >= left) & (marks[after] < right)
+    within = (marks[after - 1] >= left) & (marks[after] < right)
+    return within & opening[after - 1] & ~opening[after]
