@@ -1,4 +1,4 @@
-"""From raw documents to token ids: drop abuse, near copies, repeats and benchmark leaks, then encode.
+"""From raw documents to token ids: drop abuse, near copies, repeats and leaks, then encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns that they were given. No stage fails on an empty table.
@@ -78,7 +78,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each reads the stored output of the one before."""
+    """Apply the stages to the folder's documents; each reads what the one before it stored."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     for name, stage in filters:

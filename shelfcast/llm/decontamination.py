@@ -81,7 +81,7 @@ def find_leaks(
     cut = benchmark.select("item_id", F.explode(cutter(valid_text())).alias("passage"))
     passages = store(cut.withColumn("passage_key", F.xxhash64("passage")), "passages")
     texts = docs.select(row_key().alias("key"), valid_text().alias("text"))
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, passage_key long, edits long, end long"
+    schema = "key struct<doc_id: long, text_hash: long>, passage_key long, edits long, end long"
     found = [
         store(texts.mapInArrow(PassageIndex(block, settings).search, schema), "leaks")
         for block in _passage_blocks(passages, settings.block_passages)
@@ -222,7 +222,7 @@ def _passages(texts: pa.Array, settings: LeakSettings) -> pa.ListArray:
 
 
 def _passage_blocks(passages: DataFrame, target: int) -> Iterator[list]:
-    """The distinct passages, dealt by hash into blocks whose size is checked before they are read."""
+    """The distinct passages, dealt by hash into blocks whose size is checked before reading."""
     distinct = passages.select("passage_key", "passage").distinct()
     blocks = max(math.ceil(passages.count() / target), 1)
     while True:

@@ -70,14 +70,16 @@ def audit(original: MerkleForest, replica: MerkleForest) -> DataFrame:
     findings = lost.join(gained, ["archive", "identity", "turn"], "full").select(
         "archive",
         status.alias("status"),
-        *(F.coalesce(f"ours.{name}", f"theirs.{name}").alias(name) for name in ("record_id", "target_uri")),
+        F.coalesce("ours.record_id", "theirs.record_id").alias("record_id"),
+        F.coalesce("ours.target_uri", "theirs.target_uri").alias("target_uri"),
         "ours.offset",
         "ours.length",
         F.col("theirs.offset").alias("replica_offset"),
         F.col("theirs.length").alias("replica_length"),
     )
-    intact = original.roots().join(replica.roots(), ["archive", "root"], "left_semi")
-    return findings.unionByName(intact.withColumn("status", F.lit("intact")), allowMissingColumns=True)
+    same_root = original.roots().join(replica.roots(), ["archive", "root"], "left_semi")
+    intact = same_root.withColumn("status", F.lit("intact"))
+    return findings.unionByName(intact, allowMissingColumns=True)
 
 
 def mismatching_ranges(original: MerkleForest, replica: MerkleForest) -> DataFrame:
@@ -105,4 +107,5 @@ def _below(nodes: DataFrame, parents: DataFrame, parent_bits: int) -> DataFrame:
 def _pairable(records: DataFrame, side: str) -> DataFrame:
     named = records.withColumn("identity", F.coalesce("record_id", F.col("offset").cast("string")))
     turn = F.row_number().over(Window.partitionBy("archive", "identity").orderBy("offset"))
-    return named.select("archive", "identity", turn.alias("turn"), F.struct(*records.columns).alias(side))
+    whole = F.struct(*records.columns).alias(side)
+    return named.select("archive", "identity", turn.alias("turn"), whole)

@@ -34,7 +34,7 @@ def whole_groups(
 
 
 def tiled(members: DataFrame, group: str, block: Column, partner_blocks: Column) -> DataFrame:
-    """Send each member to one ``tile`` for each of the first ``partner_blocks`` blocks of its group.
+    """Send each member to a ``tile`` with each of the first ``partner_blocks`` of its group.
 
     A tile holds two blocks, whose members have ``side`` 1 and 2, or one block with ``side`` 0. So
     two members meet in one tile at most, and no task receives more than two blocks at a time.

@@ -80,7 +80,7 @@ def _digest() -> Column:
 
 
 def _text_classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """By the digest of each text: its ``n_links``, and the row key of the ``first`` of its class."""
+    """By each text's digest: its ``n_links``, and the row key of the ``first`` of its class."""
     sign = text_function(lambda texts: signatures(shingle_block(texts, settings.words)), "binary")
     signed = docs.select(
         _digest().alias("key"), row_key().alias("row"), sign(valid_text()).alias("signature")

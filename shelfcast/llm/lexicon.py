@@ -91,7 +91,7 @@ class TermTrie:
         return terms, edits
 
     def _walk(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-        """Yield (words, terms, edits) level by level, following only branches that can still match."""
+        """Yield (words, terms, edits) level by level, along the branches that can still match."""
         automaton, lengths = self._automaton, ends - starts
         visible = np.minimum(lengths, self._depth + MAX_EDITS)
         letters = np.zeros((self._depth + BAND, len(starts)), np.uint32)

@@ -167,7 +167,7 @@ def _slot_shares(texts: pa.Array, settings: QualitySettings) -> Iterator[tuple]:
 
 
 def _shard_trainer(start: QualityModel, phase: int):
-    """A function that continues ``start`` on one shard, at a rate that falls to 0 over all phases."""
+    """A function that continues ``start`` on one shard; the rate falls to 0 over all phases."""
     settings = start.settings
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

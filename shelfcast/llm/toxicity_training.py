@@ -52,7 +52,7 @@ class ToxicitySettings:
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
-    """Learn from the documents that ``labels`` (``doc_id``, ``label``) marks toxic (1) or clean (0).
+    """Learn from documents that ``labels`` (``doc_id``, ``label``) marks toxic (1) or clean (0).
 
     Unless both kinds have words, the lexicon is empty and the model calls nothing toxic.
     """
@@ -153,15 +153,16 @@ def _with_look_alikes(
         & (F.col("toxic") + F.col("clean") >= INNOCENT_USES)
         & (_ratio(odds) < settings.min_ratio)
     )
-    innocent = matching.where(is_innocent).orderBy(F.desc("clean"), "word").limit(settings.max_words)
+    innocent = matching.where(is_innocent).orderBy(F.desc("clean"), "word")
     misspelled = matching.where(~is_innocent & (F.col("edits") > 0))
 
     terms = list(lexicon.terms)
     for number, toxic, clean in misspelled.groupBy("term").sum("toxic", "clean").collect():
         term, expected = terms[number], odds * clean
         excess = max(toxic - expected, 0) + PRIOR_USES * term.misspelled_weight
-        terms[number] = term._replace(misspelled_weight=excess / (max(toxic, expected) + PRIOR_USES))
-    return Lexicon(terms, [row.word for row in innocent.collect()])
+        share = excess / (max(toxic, expected) + PRIOR_USES)
+        terms[number] = term._replace(misspelled_weight=share)
+    return Lexicon(terms, [row.word for row in innocent.limit(settings.max_words).collect()])
 
 
 def _nearest_terms(lexicon: Lexicon, spellings: pa.Array) -> pa.StructArray:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.sources.folders import SharedPath
 
@@ -32,7 +33,6 @@ INDEX = pa.schema(
         "target_uri": pa.string(),
     }
 )
-INDEX_DDL = "archive string, offset long, length long, digest string, record_id string, target_uri string"
 
 
 def pack_pages(pages: DataFrame, captured_at: str, pages_per_archive: int = 500) -> DataFrame:
@@ -50,7 +50,7 @@ def pack_pages(pages: DataFrame, captured_at: str, pages_per_archive: int = 500)
 
 
 def write_archives(archives: DataFrame, folder: str) -> None:
-    """Write each uncompressed archive as the only file of ``archive=<name>`` in a new ``folder``."""
+    """Write each plain archive as the only file of ``archive=<name>`` in a new ``folder``."""
     unterminated = F.substring("content", 1, F.length("content") - len(RECORD_END))
     files = archives.select("archive", unterminated.cast("string"))
     files.write.partitionBy("archive").text(folder, lineSep=RECORD_END.decode())
@@ -74,7 +74,7 @@ def index_records(archives: DataFrame) -> DataFrame:
     """
     name = F.coalesce("archive", F.lit("")).alias("archive")
     content = F.coalesce("content", F.lit(b"")).alias("content")
-    return archives.select(name, content).mapInArrow(_index, INDEX_DDL)
+    return archives.select(name, content).mapInArrow(_index, from_arrow_schema(INDEX))
 
 
 def _resource_record(captured_at: str) -> Column:
