@@ -31,6 +31,8 @@ INNOCENT_USES = 3
 PRIOR_USES = 2
 RIDGE = 0.01
 NEWTON_STEPS = 50
+# However little the lexicon explains, a text without any match is not toxic.
+HIGHEST_INTERCEPT = -1.0
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,8 @@ def fit_toxicity_model(
     model = ToxicityModel(lexicon, settings.context)
     judged = score_toxicity(sample, model).select("evidence", "n_words", "label")
     evidence, n_words, targets = np.array(sorted(judged.collect())).T
-    return replace(model, coefficients=_logistic_fit(evidence_inputs(evidence, n_words), targets))
+    intercept, *slopes = _logistic_fit(evidence_inputs(evidence, n_words), targets)
+    return replace(model, coefficients=(min(intercept, HIGHEST_INTERCEPT), *slopes))
 
 
 def word_uses(sample: DataFrame) -> DataFrame:
