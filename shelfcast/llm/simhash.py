@@ -20,7 +20,7 @@ KEY_BLOCKS = 2
 ENTRIES_AT_ONCE = 8_192
 
 
-def fingerprint(docs: DataFrame, term_words: int = 2) -> DataFrame:
+def fingerprint(docs: DataFrame, term_words: int = 1) -> DataFrame:
     """Add ``fingerprint``: 128 bits, as hex digits, on which the terms of the text have voted.
 
     A term is ``term_words`` consecutive lower-cased words. It votes for the bits of its hash and
