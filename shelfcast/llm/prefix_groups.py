@@ -4,12 +4,13 @@ Shuffling every window would multiply the corpus by the window's length, so wind
 pieces of ``windows``, grouped by the prefix at their anchor. A prefix that occurs once settles its
 windows without any text being moved. Where a prefix gathers too many pieces, they are cut into
 pieces of fewer windows, which share longer prefixes, up to whole windows. Equal pieces are counted
-before they are shuffled, so neither copies nor common passages make a large group.
+before each step, so neither copies nor common passages make a large group.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,10 @@ from shelfcast.llm.groups import gathered, whole_groups
 from shelfcast.llm.texts import row_slices
 from shelfcast.llm.windows import PIECES, RUNS, ByteText, Repeats, Windows, WordText
 
-# The most windows of a piece after each successive cut.
-NARROWER_PIECES = (8, 1)
+# A piece of a crowded prefix is cut into at most this many.
+CUTS = 6
 PIECES_AT_ONCE = 1_024
+SHORTEST_WINDOW = 8
 
 
 @dataclass(frozen=True)
@@ -44,15 +46,16 @@ Judge = Callable[[Pieces, int], np.ndarray]
 
 
 def original_runs(docs: DataFrame, windows: Windows, judge: Judge, group_pieces: int) -> DataFrame:
-    """The runs of windows that are no repeats; ``judge`` gets groups of ``group_pieces`` at most."""
-    if windows.length < NARROWER_PIECES[0]:
-        raise ValueError(f"A window must have {NARROWER_PIECES[0]} symbols or more")
+    """The runs of windows that are no repeats; ``judge`` gets groups of up to ``group_pieces``."""
+    if windows.length < SHORTEST_WINDOW:
+        raise ValueError(f"A window must have {SHORTEST_WINDOW} symbols or more")
     texts = docs.select(row_key().alias("key"), _text_bytes().alias("text"))
     settled = store(_with_unique_prefix(texts.mapInArrow(windows.runs, RUNS)), "unique-windows")
     joined = attach(texts, F.col("key"), _by_document(settled), "settled")
     found = joined.select("key", "text", "settled.runs").mapInArrow(windows.pieces, PIECES)
-    pieces = _in_small_groups(_stored(found), windows, group_pieces)
-    return store(_judged(pieces, windows, judge), "original-windows").unionByName(settled)
+    pieces = _stored(found.withColumn("copies", F.lit(1)))
+    originals = _judged(pieces, windows.anchor_places, windows, judge, group_pieces)
+    return store(originals.distinct(), "original-windows").unionByName(settled)
 
 
 def with_repeats(
@@ -95,17 +98,30 @@ def _by_document(runs: DataFrame) -> DataFrame:
     return lists.select(F.struct("doc_id", "text_hash").alias("key"), "runs")
 
 
-def _in_small_groups(pieces: DataFrame, windows: Windows, group_pieces: int) -> DataFrame:
-    """Lengthen the prefixes that have more than ``group_pieces`` distinct pieces."""
-    finished = []
-    for width in NARROWER_PIECES:
-        sizes = pieces.groupBy("prefix").agg(F.count_distinct("piece_hash").alias("size"))
-        crowded = store(sizes.where(F.col("size") > group_pieces), "crowded-prefixes")
-        if crowded.isEmpty():
-            break
-        finished.append(pieces.join(crowded, "prefix", "left_anti"))
-        pieces = _stored(_cut(pieces.join(crowded, "prefix", "left_semi"), windows, width))
-    return reduce(DataFrame.unionByName, finished, pieces)
+def _judged(
+    pieces: DataFrame, width: int, windows: Windows, judge: Judge, group_pieces: int
+) -> DataFrame:
+    """The original runs in the texts that ``pieces`` of up to ``width`` windows were cut from."""
+    distinct = pieces.groupBy("prefix", "piece_hash", "anchor", "windows", "piece").agg(
+        F.sum("copies").alias("copies"), F.min("doc_id").alias("doc_id")
+    )
+    distinct = store(distinct, "distinct-pieces")
+    too_many = (F.col("count") > group_pieces) & F.lit(width > 1)
+    crowded = store(distinct.groupBy("prefix").count().where(too_many), "crowded-prefixes")
+    groups = gathered(distinct.join(crowded, "prefix", "left_anti"), "prefix")
+    schema = "doc_id long, piece_hash long, offset long, windows long"
+    verdicts = groups.mapInArrow(partial(_verdicts, windows, judge), schema)
+    if not crowded.isEmpty():
+        # Each crowded piece now stands for a text, from which narrower pieces are cut.
+        as_text = {"text_hash": F.col("piece_hash"), "start": F.lit(0)}
+        texts = distinct.join(crowded, "prefix", "left_semi").withColumns(as_text)
+        width = math.ceil(width / CUTS)
+        narrower = _stored(_cut(texts, windows, width))
+        verdicts = verdicts.union(_judged(narrower, width, windows, judge, group_pieces))
+    places = pieces.select("doc_id", "piece_hash", "text_hash", "start")
+    start = (F.col("start") + F.col("offset")).alias("start")
+    placed = places.join(verdicts, ["doc_id", "piece_hash"])
+    return placed.select("doc_id", "text_hash", start, "windows")
 
 
 def _cut(pieces: DataFrame, windows: Windows, width: int) -> DataFrame:
@@ -127,18 +143,6 @@ def _cut(pieces: DataFrame, windows: Windows, width: int) -> DataFrame:
     )
 
 
-def _judged(pieces: DataFrame, windows: Windows, judge: Judge) -> DataFrame:
-    distinct = pieces.groupBy("prefix", "piece_hash", "anchor", "piece").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("doc_id")
-    )
-    schema = "doc_id long, piece_hash long, offset long, windows long"
-    verdicts = gathered(distinct, "prefix").mapInArrow(partial(_verdicts, windows, judge), schema)
-    places = pieces.select("doc_id", "piece_hash", "text_hash", "start")
-    start = (F.col("start") + F.col("offset")).alias("start")
-    placed = places.join(verdicts, ["doc_id", "piece_hash"])
-    return placed.select("doc_id", "text_hash", start, "windows").distinct()
-
-
 def _verdicts(
     windows: Windows, judge: Judge, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -132,6 +132,15 @@ class Windows:
     reading: type[ByteText] | type[WordText]
     length: int
 
+    @property
+    def prefix_length(self) -> int:
+        return self.length // PREFIXES_PER_WINDOW
+
+    @property
+    def anchor_places(self) -> int:
+        """How many places a window has for its anchor, and so the most windows of a piece."""
+        return self.length - self.prefix_length + 1
+
     def runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ``RUNS`` with one anchor each, for batches of ``key`` and ``text``."""
         for rows, text in self._read(batches):
@@ -174,12 +183,11 @@ class Windows:
         parts = -((starts - ends) // SYMBOLS_AT_ONCE)
         starts = np.repeat(starts, parts) + ragged(0, parts) * SYMBOLS_AT_ONCE
         counts = np.minimum(np.repeat(ends, parts) - starts, SYMBOLS_AT_ONCE)
-        prefix_length = self.length // PREFIXES_PER_WINDOW
         for some in chunks(counts + self.length, SYMBOLS_AT_ONCE):
             near = block.spans(starts[some], starts[some] + counts[some] + self.length - 1)
-            prefixes = gram_hashes(near.symbols * GOLDEN, prefix_length)
+            prefixes = gram_hashes(near.symbols * GOLDEN, self.prefix_length)
             windows = ragged(near.bounds[:-1], counts[some])
-            anchors = _sliding_argmin(prefixes, self.length - prefix_length + 1)[windows]
+            anchors = _sliding_argmin(prefixes, self.anchor_places)[windows]
             runs = run_bounds(anchors)
             firsts, anchors = windows[runs[:-1]], anchors[runs[:-1]]
             moves = (starts[some] - near.bounds[:-1])[near.owners(firsts)]
