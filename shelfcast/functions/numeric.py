@@ -1,14 +1,13 @@
 """Missing values, limits, rounding and the logarithmic demand scale."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Differences below this are floating-point noise: they decide no threshold and no rounding.
 TOLERANCE = 1e-9
 
-# Model outputs are held below this, so that forecasts stay finite and fit a BIGINT.
-MAX_LOG_UNITS = 40.0
-
 
 def nan_to_null(value: Column | str) -> Column:
     """NaN means missing, as null does; left in place it would sort above every number."""
@@ -75,5 +74,12 @@ def to_log_units(units: Column | str) -> Column:
 
 
 def from_log_units(output: Column | str) -> Column:
-    """Turn a demand model's output back into units; the result can be as low as -1."""
-    return F.expm1(F.least(output, F.lit(MAX_LOG_UNITS)))
+    """Turn a demand model's output back into units, as low as -1; null stays null.
+
+    An output that is not finite, or whose units would not be, stops the job.
+    """
+    output = F.col(output) if isinstance(output, str) else output
+    # Spark ranks NaN above infinity, so one comparison catches both.
+    broken = F.greatest(F.abs(output), F.expm1(output)) >= math.inf
+    error = F.raise_error(F.format_string("The model output %s gives no finite forecast", output))
+    return F.when(broken, error).otherwise(F.expm1(output))

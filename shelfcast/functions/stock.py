@@ -75,8 +75,9 @@ def stock_advice(status: Column) -> Column:
 
 
 def forecast_units(log_forecast: Column | str = "log_forecast") -> Column:
-    """A demand model's output as a number of units that is never negative."""
-    return at_least(from_log_units(log_forecast), 0.0)
+    """A demand model's output as a number of units that is never negative; null stays null."""
+    units = from_log_units(log_forecast)
+    return F.when(units < 0, 0.0).otherwise(units)
 
 
 def predicted_risk(probability: str = "stockout_probability") -> Column:

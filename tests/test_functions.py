@@ -1,7 +1,7 @@
 """Row-level rules, at their thresholds."""
 
 import datetime as dt
-from math import copysign, isfinite, nan
+from math import copysign, expm1, inf, nan
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,8 +49,13 @@ def test_clamp(apply, x):
 def test_forecasts_invert_the_log_scale_and_stay_finite(apply, x):
     there_and_back = stock.forecast_units(numeric.to_log_units(x))
     assert apply(there_and_back, [0.0, 12.5]) == pytest.approx([0.0, 12.5])
-    low, high = apply(stock.forecast_units(x), [-5.0, 1e6])
-    assert low == 0 and isfinite(high)
+    assert apply(stock.forecast_units(x), [-5.0, None, 50.0]) == [0, None, pytest.approx(expm1(50))]
+
+
+@pytest.mark.parametrize("output", [nan, inf, -inf, 1e6])
+def test_an_output_without_a_finite_forecast_is_an_error(apply, x, output):
+    with pytest.raises(Exception, match="no finite forecast"):
+        apply(stock.forecast_units(x), [output])
 
 
 def test_weeks_are_iso_weeks_and_start_on_monday(apply):
