@@ -71,12 +71,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class NewFolder(SharedPath):
-    """A folder that this run makes in the shared folder: the only kind that it may discard."""
+    """A folder that this run makes, by default in the shared one: the only kind it may discard."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(spark, f"{shared_folder(spark)}/{purpose}-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
+        self.name = f"{purpose}-{uuid4().hex}"
+        super().__init__(spark, f"{parent or shared_folder(spark)}/{self.name}")
         self._files.mkdirs(self._path)
 
+    def fill(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Write ``rows`` here as Parquet, and return them as stored."""
+        rows.write.mode("append").partitionBy(*partition_by).parquet(self.location)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+
     def discard_on_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._files.deleteOnExit(self._path)
@@ -101,9 +111,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that outlives any executor."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = NewFolder(rows.sparkSession, purpose)
+    folder.discard_on_exit()
+    return folder.fill(rows)
 
 
 def require_saved(spark: SparkSession, path: str) -> None:

@@ -3,14 +3,16 @@
 Spark cannot merge into plain Parquet, and overwriting a folder that is also being read loses data
 if the job stops halfway. So every change is written to a new folder and then *committed* by a small
 numbered file. An unfinished change is invisible, and a stream that commits under its batch number
-can tell a replayed batch from a new one. No table deletes files. One job writes at a time.
+can tell a replayed batch from a new one. One job writes at a time.
+
+A table object removes the folders that it wrote itself once two later commits have replaced them.
+It never removes what an earlier run wrote; ``unused_folders`` lists those.
 """
 
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from shelfcast.sources.folders import NewFolder, SharedPath
 
 # A keyed table is written out whole after this many changes, which keeps reading it cheap.
 CHANGES_PER_SNAPSHOT = 10
+# Its keys are hashed to this many buckets, and each file holds only a few of them.
+KEY_BUCKETS = 4096
 
 
 class Commits:
@@ -84,15 +88,23 @@ def resumable_run(spark: SparkSession, log_path: str, arguments: dict) -> Iterat
 def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``stored`` rows that match a row of ``keys``.
 
-    The range of a single key column is passed to the scan too. Deliveries mostly name recent ids,
-    so this skips nearly all of a large table.
+    The range of each key column is passed to the scan too, and so are the keys' buckets if the
+    rows are stored by ``_bucket``. Recent ids, or a few keys of any kind, skip most of a table.
     """
-    if len(keys.columns) == 1:
-        key = F.col(keys.columns[0])
-        stored = stored.where(key.between(*map(F.lit, keys.agg(F.min(key), F.max(key)).first())))
+    ranges = [F.array(F.min(name), F.max(name)) for name in keys.columns]
+    buckets, *limits = keys.agg(F.collect_set(_bucket_of(keys.columns)), *ranges).first()
+    for name, (low, high) in zip(keys.columns, limits, strict=True):
+        stored = stored.where(F.col(name).between(F.lit(low), F.lit(high)))
+    if "_bucket" in stored.columns and buckets:
+        stored = stored.where(f"_bucket IN ({', '.join(map(str, buckets))})")
     return stored.join(keys.distinct(), keys.columns, "semi")
 
 
+def _bucket_of(key: list[str]) -> Column:
+    """Keys are hashed as text, so that the width of an integer type does not matter."""
+    return F.pmod(F.hash(*(F.col(name).cast("string") for name in key)), F.lit(KEY_BUCKETS))
+
+
 class StoredTable(ABC):
     """Parquet folders, and the commits that say which of them make up the table."""
 
@@ -100,6 +112,7 @@ class StoredTable(ABC):
         self.spark, self.path = spark, str(path)
         self.commits = Commits(spark, path)
         self._data = SharedPath(spark, f"{path}/data")
+        self._written: dict[str, NewFolder] = {}
 
     def exists(self) -> bool:
         return bool(self.commits.numbers())
@@ -119,9 +132,14 @@ class StoredTable(ABC):
         return note
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet((self._data / folder).location)
-        return folder
+        folder = NewFolder(self.spark, "rows", self._data.location)
+        folder.fill(rows, *partition_by)
+        self._written[folder.name] = folder
+        return folder.name
+
+    def _discard_written(self, still_needed: list[str]) -> None:
+        for name in self._written.keys() - {folder.split("/")[0] for folder in still_needed}:
+            self._written.pop(name).discard()
 
     def _scan(self, note: dict, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
@@ -132,18 +150,30 @@ class StoredTable(ABC):
 class AppendTable(StoredTable):
     """A table that only grows, by one numbered batch at a time."""
 
-    def append(self, rows: DataFrame, number: int) -> None:
-        """Add ``rows`` as batch ``number``, unless that batch is there already."""
+    def append(self, rows: DataFrame, number: int, part: Column | None = None) -> None:
+        """Add ``rows`` as batch ``number``, unless that batch is there already.
+
+        The rows of each value of ``part`` get a folder of their own, for ``read_part``.
+        """
         if not self.commits.has(number):
-            note = {"schema": rows.schema.jsonValue(), "folder": self._write(rows)}
-            self.commits.add(note, number)
+            by_part = [] if part is None else ["part"]
+            folder = self._write(rows.withColumns(dict.fromkeys(by_part, part)), *by_part)
+            self.commits.add({"schema": rows.schema.jsonValue(), "folder": folder}, number)
 
     def read(self, numbers: list[int] | None = None) -> DataFrame:
         """All rows, or those of the given batches."""
-        return self._scan(self._current(), self._used_folders(numbers))
+        note = self.commits.note(numbers[-1]) if numbers else self._current()
+        return self._scan(note, self._used_folders(numbers))
+
+    def read_part(self, part: int, numbers: list[int]) -> DataFrame:
+        """The rows that the given batches hold for one part; no other file is opened."""
+        folders = [f"{folder}/part={part}" for folder in self._used_folders(numbers)]
+        present = [folder for folder in folders if (self._data / folder).exists()]
+        return self._scan(self.commits.note(numbers[-1]), present)
 
     def _used_folders(self, numbers: list[int] | None = None) -> list[str]:
-        numbers = self.commits.numbers() if numbers is None else numbers
+        if numbers is None:
+            return [row.folder for row in self.commits.as_table("folder string").collect()]
         return [self.commits.note(number)["folder"] for number in numbers]
 
 
@@ -167,7 +197,7 @@ class KeyedTable(StoredTable):
         if number is not None and self.commits.has(number):
             return
         previous = self.commits.latest(number)
-        folders = previous["folders"] if previous else []
+        folders = earlier_folders = previous["folders"] if previous else []
         changes = rows.withColumn("_live", F.lit(True))
         if deleted is not None:
             removals = deleted.select(*self.key, F.lit(False).alias("_live"))
@@ -175,9 +205,13 @@ class KeyedTable(StoredTable):
         if len(folders) > CHANGES_PER_SNAPSHOT:
             kept = self._rows(previous).join(changes, self.key, "anti")
             changes, folders = rows.unionByName(kept).withColumn("_live", F.lit(True)), []
-        changes = changes.withColumn("_layer", F.lit(len(folders)))
-        note = {"schema": changes.schema.jsonValue(), "folders": [*folders, self._write(changes)]}
+        places = {"_layer": F.lit(len(folders)), "_bucket": _bucket_of(self.key)}
+        layer = changes.withColumns(places).hint("rebalance", "_bucket")
+        written = self._write(layer.sortWithinPartitions("_bucket"))
+        note = {"schema": layer.schema.jsonValue(), "folders": [*folders, written]}
         self.commits.add(note, number)
+        # A replay of this batch starts from the commit before it.
+        self._discard_written([*earlier_folders, written])
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -202,7 +236,7 @@ class KeyedTable(StoredTable):
             values = [name for name in rows.columns if name not in self.key]
             newest = F.max_by(F.struct(*values), "_layer").alias("newest")
             rows = rows.groupBy(self.key).agg(newest).select(*self.key, "newest.*")
-        return rows.where("_live").select(stored.columns).drop("_live", "_layer")
+        return rows.where("_live").select(stored.columns).drop("_live", "_layer", "_bucket")
 
 
 class MonthlyTable(StoredTable):
@@ -218,6 +252,7 @@ class MonthlyTable(StoredTable):
         places = {month: place for month, place in stored.items() if month not in months}
         places |= {name.removeprefix("month="): f"{folder}/{name}" for name in written}
         self.commits.add({"schema": rows.schema.jsonValue(), "months": places})
+        self._discard_written([*stored.values(), *places.values()])
 
     def months(self) -> dict[str, str]:
         """The folder that holds each month."""

@@ -117,3 +117,11 @@ def final_plan(rows: DataFrame) -> str:
     execution = rows._jdf.queryExecution()
     execution.toRdd().count()
     return execution.executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the files of ``rows`` still give once the pushed filters have skipped parts."""
+    with settings(rows.sparkSession, {"spark.sql.parquet.enableVectorizedReader": "false"}):
+        leaves = rows.select("*")._jdf.queryExecution().sparkPlan().collectLeaves()
+        scans = (leaves.apply(index) for index in range(leaves.size()))
+        return sum(scan.execute().count() for scan in scans if "parquet" in scan.nodeName())

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import shutil
 from math import nan
 from pathlib import Path
 
@@ -52,6 +53,14 @@ def write_tables(folder: Path, **rows_by_table: list[tuple]) -> str:
     return str(folder)
 
 
+def with_tables(data_dir: str, folder: Path, **replaced: pa.Table) -> str:
+    """Copy a data folder, with some of its tables replaced."""
+    shutil.copytree(data_dir, folder)
+    for name, table in replaced.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def write_awkward_chain(folder: Path, seed: int = 1) -> str:
     chance = random.Random(seed)
     sales = _sales(chance)

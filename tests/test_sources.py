@@ -11,7 +11,7 @@ from shelfcast.sources.formats import InputError, publish_json, read_csv, write_
 from shelfcast.sources.profiles import read_profiles
 from shelfcast.sources.stored import AppendTable, Commits, KeyedTable, MonthlyTable
 from shelfcast.sources.tables import FORECAST_REQUESTS, OIL_PRICES, RETAIL_TABLES
-from tests.helpers import assert_same_rows, column, stated
+from tests.helpers import assert_same_rows, column, rows_scanned, settings, stated
 from tests.samples import day, moment, write_tables
 
 ODD_TEXTS = [" padded ", 'a "b", c', "back\\", '\\"', "two\nlines", "cr\r\nlf", "#1", "É😀", None]
@@ -127,8 +127,29 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
         expected = {key: text for key, text in (before | changed).items() if key not in deleted}
         assert dict(table.read().collect()) == expected
     assert dict(table.read_before(number, spark.range(9)).collect()) == before
-    files, unused = table.read().inputFiles(), table.unused_folders()
-    assert len(unused) == 3 and not any(folder in file for folder in unused for file in files)
+    assert table.unused_folders() == [] and len(list(tmp_path.glob("data/*"))) == 2
+
+
+def test_a_table_removes_only_the_replaced_folders_that_it_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "CHANGES_PER_SNAPSHOT", 0)
+    KeyedTable(spark, tmp_path, ["id"]).upsert(spark.range(1), 0)
+    (of_earlier_run,) = tmp_path.glob("data/*")
+    table = KeyedTable(spark, tmp_path, ["id"])
+    for number in (1, 2, 3):
+        table.upsert(spark.range(number + 1), number)
+    assert of_earlier_run.exists() and len(list(tmp_path.glob("data/*"))) == 3
+    assert str(of_earlier_run) in table.unused_folders()
+    assert table.read_before(3).count() == 3
+
+
+def test_a_few_keys_read_only_part_of_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["store", "item"])
+    rows = spark.range(100_000).selectExpr("id % 50 AS store", "id DIV 50 AS item", "id AS units")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.upsert(rows, 0)
+    found = table.read_before(1, rows.where("units IN (0, 99999)"))
+    assert sorted(row.units for row in found.collect()) == [0, 99_999]
+    assert rows_scanned(found) < 30_000
 
 
 def test_a_monthly_table_can_lose_a_month_and_keeps_the_files_of_others(spark, tmp_path):
