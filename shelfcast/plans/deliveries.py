@@ -15,7 +15,7 @@ from shelfcast.operators.profiles import online_profiles
 from shelfcast.session import cached, in_parallel
 from shelfcast.sources.folders import output_folder, stage
 from shelfcast.sources.formats import publish_table
-from shelfcast.sources.stored import KeyedTable, MonthlyTable, months_in
+from shelfcast.sources.stored import AppendTable, KeyedTable, MonthlyTable, months_in
 from shelfcast.sources.tables import DAILY_SALES, SALES_FILES, RetailTables
 
 
@@ -48,11 +48,21 @@ def upsert_sales_deliveries(
     ``<data_dir>/daily_sales``, and all other jobs read it in place of the original sales.
     """
     table = MonthlyTable(spark, output_folder(spark, output_dir, "stored-sales"))
-    first_load = upserts.as_first_load(DAILY_SALES.read(spark, data_dir))
-    changes = _changes_to(table, first_load, data_dir)
+    _apply(table, _changes_to(table, _versioned_sales(spark, data_dir), data_dir))
+    return table.read().select(*SALES, F.col("file_id").alias("source_file_id"), "change_kind")
+
+
+def _versioned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sales, with the versions of the deliveries that are merged into them already."""
+    merged = MonthlyTable(spark, f"{data_dir}/{DAILY_SALES.name}")
+    if merged.exists():
+        return merged.read()
+    return upserts.as_first_load(DAILY_SALES.read(spark, data_dir))
+
+
+def _apply(table: MonthlyTable, changes: DataFrame) -> None:
     if months := months_in(upserts.touched_places(changes)):
         table.replace_months(upserts.apply_changes(table.read(months), changes), months)
-    return table.read().select(*SALES, F.col("file_id").alias("source_file_id"), "change_kind")
 
 
 def _changes_to(table: MonthlyTable, first_load: DataFrame, data_dir: str) -> DataFrame:
@@ -79,7 +89,7 @@ def refresh_merged_dataset(
     table = MonthlyTable(spark, output_folder(spark, output_dir, "stored-merged-sales"))
     tables = RetailTables.read(spark, data_dir)
     columns = [*MERGED, *upserts.PROVENANCE]
-    first_load = with_merged_values(upserts.as_first_load(tables.sales), tables).select(columns)
+    first_load = with_merged_values(_versioned_sales(spark, data_dir), tables).select(columns)
     changes = _changes_to(table, first_load, data_dir)
     if months := months_in(upserts.touched_places(changes)):
         with cached(_dates_after(table, changes, months)) as dates:
@@ -104,25 +114,28 @@ def refresh_profiles(
 ) -> DataFrame:
     """Redo the stored online profiles of just those series that the deliveries touch.
 
-    The table in ``output_dir`` is built from the daily sales if it does not exist yet. Run this
-    before the deliveries are merged into those sales, while they still show where a moved row was.
+    The ``profiles`` in ``output_dir`` are built from the daily sales if they do not exist yet. The
+    sales behind them are kept there too, with their versions, so deliveries may come in any number
+    of calls, in any order, and before or after they are merged into the daily sales.
     """
-    table = KeyedTable(spark, output_folder(spark, output_dir, "stored-profiles"), SERIES)
+    folder = output_folder(spark, output_dir, "stored-profiles")
+    table = KeyedTable(spark, f"{folder}/profiles", SERIES)
+    sales, due = MonthlyTable(spark, f"{folder}/sales"), AppendTable(spark, f"{folder}/touched")
     tables = RetailTables.read(spark, data_dir)
-    sales = upserts.as_first_load(tables.sales)
 
-    def load_if_new() -> None:
-        if not table.exists():
-            table.upsert(online_profiles(tables).withColumn("touched", F.lit(False)))
-
-    def redo_touched() -> tuple[DataFrame, DataFrame]:
-        changes = upserts.pending_changes(sales, _delivered_rows(spark, data_dir))
-        changes = stage(changes, "sales-changes")
-        touched = distinct_series(upserts.touched_places(changes))
-        rows = upserts.apply_changes(lookup(sales, touched, SERIES, "semi"), changes)
-        profiles = online_profiles(replace(tables, sales=stage(rows, "touched-sales")))
-        return touched, stage(profiles.withColumn("touched", F.lit(True)), "touched-profiles")
-
-    _, (touched, profiles) = in_parallel(spark, load_if_new, redo_touched)
-    table.upsert(profiles, deleted=touched.join(profiles, SERIES, "anti"))
+    def profiles_of(rows: DataFrame, touched: bool) -> DataFrame:
+        return online_profiles(replace(tables, sales=rows)).withColumn("touched", F.lit(touched))
+
+    changes = _changes_to(sales, _versioned_sales(spark, data_dir), data_dir)
+    if not table.exists():
+        table.upsert(profiles_of(sales.read(), touched=False), 0)
+    # The series are noted before their sales change, so a later call makes up for a stopped one.
+    number = max(due.commits.numbers(), default=0) + 1
+    due.append(distinct_series(upserts.touched_places(changes)), number)
+    _apply(sales, changes)
+
+    touched = due.read(list(range(table.commits.numbers()[-1] + 1, number + 1))).distinct()
+    rows = stage(lookup(sales.read(), touched, SERIES, "semi"), "touched-sales")
+    profiles = stage(profiles_of(rows, touched=True), "touched-profiles")
+    table.upsert(profiles, number, deleted=touched.join(profiles, SERIES, "anti"))
     return table.read()
