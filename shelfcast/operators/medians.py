@@ -28,11 +28,15 @@ class _Bracket:
     ranks: tuple[int, int]
 
 
-def exact_medians(rows: DataFrame, columns: list[str]) -> dict[str, float | None]:
+def exact_medians(
+    rows: DataFrame, columns: list[str], repeats: str | None = None
+) -> dict[str, float | None]:
     """The median of each column's non-null values, or None without any. Values must be finite.
 
     A median that is a small whole number takes one pass over ``rows``; others usually two or three.
+    The column ``repeats``, if given, says for how many rows each one stands.
     """
+    rows = rows.select(*columns, (F.col(repeats) if repeats else F.lit(1)).alias("repeats"))
     medians = dict.fromkeys(columns)
     pending: dict[str, _Bracket | None] = dict.fromkeys(columns)
     while pending:
@@ -47,12 +51,16 @@ def _count_cells(rows: DataFrame, brackets: dict[str, _Bracket | None]) -> dict[
     """For each column, the size and the extremes of its occupied cells, in ascending order."""
     names = list(brackets)
     side_by_side = F.array(*names).cast("array<double>")
-    values = rows.select(F.posexplode(side_by_side).alias("column", "value"))
+    values = rows.select("repeats", F.posexplode(side_by_side).alias("column", "value"))
     cells = (
         values.withColumn("cell", _cell(list(brackets.values())))
         .dropna()
         .groupBy("column", "cell")
-        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(
+            F.sum("repeats").alias("size"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
     )
     by_name = defaultdict(list)
     for cell in sorted(cells.collect()):
