@@ -27,7 +27,6 @@ class Block(NamedTuple):
     log_units: np.ndarray
     labels: np.ndarray
     class_weights: np.ndarray
-    offsets: np.ndarray
 
     @classmethod
     def from_rows(cls, rows: pa.RecordBatch, measure_keys: np.ndarray) -> "Block":
@@ -39,14 +38,13 @@ class Block(NamedTuple):
             places[coded.indices.to_numpy()].reshape(len(rows), -1).T.copy(),
             np.searchsorted(keys, measure_keys),
             matrix(rows["values"]).T.copy(),
-            *(rows[name].to_numpy() for name in ("log_units", "label", "weight", "offset")),
+            *(rows[name].to_numpy() for name in ("log_units", "label", "weight")),
         )
 
-    def outputs(self, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Each row's offset plus its weighted values; a feature outside ``keys`` has no weight."""
-        own = values_at(keys, weights, self.keys)
-        from_measures = np.einsum("m,mr", own[self.measures], self.values)
-        return sum(map(own.take, self.tokens), self.offsets + from_measures)
+    def outputs(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's sum of weighted values, given a weight for each of the block's keys."""
+        from_measures = np.einsum("m,mr", weights[self.measures], self.values)
+        return sum(map(weights.take, self.tokens), from_measures)
 
     def gradient(self, slopes: np.ndarray) -> np.ndarray:
         """For each of the block's keys, the sum over all rows of slope times value."""
@@ -105,26 +103,24 @@ def sigmoid(outputs: np.ndarray) -> np.ndarray:
 
 
 class Losses(NamedTuple):
-    """Per row: the loss, its slope, and the curvature of a parabola that touches it from above."""
+    """Per row: the loss and its slope."""
 
     values: np.ndarray
     slopes: np.ndarray
-    curvatures: np.ndarray
 
 
 def huber_loss(outputs: np.ndarray, block: Block) -> Losses:
     """Squared for small errors in log units and linear beyond, so bulk orders pull little."""
     errors = outputs - block.log_units
     slopes = np.clip(errors, -HUBER_THRESHOLD, HUBER_THRESHOLD)
-    curvatures = HUBER_THRESHOLD / np.maximum(np.abs(errors), HUBER_THRESHOLD)
-    return Losses(slopes * (errors - slopes / 2), slopes, curvatures)
+    return Losses(slopes * (errors - slopes / 2), slopes)
 
 
 def logistic_loss(outputs: np.ndarray, block: Block) -> Losses:
     """The class-weighted negative log likelihood of the stock-pressure label."""
     weights, labels = block.class_weights, block.labels
     values = np.logaddexp(0, outputs) - labels * outputs
-    return Losses(weights * values, weights * (sigmoid(outputs) - labels), weights / 4)
+    return Losses(weights * values, weights * (sigmoid(outputs) - labels))
 
 
 @dataclass(frozen=True)

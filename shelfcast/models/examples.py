@@ -16,13 +16,9 @@ from shelfcast.columns import LABEL
 from shelfcast.functions.numeric import to_log_units
 from shelfcast.models.blocks import Block, KeyStatistics, merge_statistics
 from shelfcast.models.hashing import FeatureKeys
-from shelfcast.session import task_count
-from shelfcast.sources.folders import shared_folder
 
 # A block takes about 200 bytes per row.
-MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 20_000, 250_000
-# Spark's cache needs a partition per block. More blocks than this go to a checkpoint instead.
-MAX_CACHED_BLOCKS = 50_000
+MAX_BLOCK_ROWS = 250_000
 # Partial results are merged on the executors until no more than this many are left to collect.
 FAN_IN = 16
 
@@ -32,50 +28,55 @@ T = TypeVar("T")
 
 
 class Examples:
-    """``n_rows`` feature rows with their class ``weight``, as a table with one ``Block`` per row.
+    """``n_rows`` training rows as a cached table of ``blocks``, with one ``Block`` in each row.
 
-    Rows may bring an ``offset``, a part of their output that is not being fitted. Use the examples
-    in a ``with`` statement, which frees their cache at the end.
+    Use the examples in a ``with`` statement, which frees their cache at the end.
     """
 
-    def __init__(self, rows: DataFrame, n_rows: int, keys: FeatureKeys):
-        spark = rows.sparkSession
-        self.n_rows, self.measure_keys = n_rows, keys.measure_keys
-        self._n_blocks = task_count(spark, n_rows, MIN_BLOCK_ROWS, MAX_BLOCK_ROWS)
-        columns = [
+    def __init__(self, blocks: DataFrame, n_rows: int, measure_keys: np.ndarray):
+        self.blocks, self.n_rows, self.measure_keys = blocks.persist(), n_rows, measure_keys
+
+    @classmethod
+    def pack(cls, rows: DataFrame, n_rows: int, keys: FeatureKeys) -> "Examples":
+        """Pack feature rows with their class ``weight`` where they lie; a sum needs no shuffle."""
+        columns = rows.select(
             keys.token_keys.alias("token_keys"),
             keys.measure_values.cast("array<float>").alias("values"),
             to_log_units("unit_sales").alias("log_units"),
             F.col(LABEL).alias("label"),
             "weight",
-            "offset" if "offset" in rows.columns else F.lit(0.0).alias("offset"),
-        ]
-        pack = partial(_pack, keys.measure_keys)
-        if self._n_blocks <= MAX_CACHED_BLOCKS:
-            spread = rows.repartition(self._n_blocks, "id")
-            self._blocks = spread.select(columns).mapInArrow(pack, _PICKLED).persist()
-        else:
-            shared_folder(spark)
-            self._blocks = rows.select(columns).mapInArrow(pack, _PICKLED).checkpoint()
+        )
+        blocks = columns.mapInArrow(partial(_pack, keys.measure_keys), _PICKLED)
+        return cls(blocks, n_rows, keys.measure_keys)
 
     def __enter__(self) -> "Examples":
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._blocks.unpersist()
+        self.blocks.unpersist()
+
+    def renumbered(self, keys: np.ndarray) -> "Examples":
+        """The same rows, with each key replaced by its place in the ascending ``keys``."""
+
+        def renumber(batches: Batches) -> Batches:
+            for block in map(Block._make, _unpickled(batches)):
+                yield _pickled(tuple(block._replace(keys=np.searchsorted(keys, block.keys))))
+
+        blocks = self.blocks.mapInArrow(renumber, _PICKLED)
+        return Examples(blocks, self.n_rows, np.searchsorted(keys, self.measure_keys))
 
     def total(self, measure: Callable[..., T], *arrays: Any, merge: Callable[[T, T], T] = add) -> T:
         """``measure(block, *arrays)`` merged over all blocks, in one pass."""
-        context = self._blocks.sparkSession.sparkContext
+        context = self.blocks.sparkSession.sparkContext
         shared = context.broadcast(arrays)
 
         def measure_block(fields: tuple) -> T:
             return measure(Block(*fields), *shared.value)
 
         # Each core merges the results of its own blocks before anything is shuffled.
-        count = min(self._n_blocks, context.defaultParallelism)
+        count = context.defaultParallelism
         first_step = partial(_merge_cells, measure_block, merge)
-        results = self._blocks.coalesce(count).mapInArrow(first_step, _PICKLED)
+        results = self.blocks.coalesce(count).mapInArrow(first_step, _PICKLED)
         while count > FAN_IN:
             count = math.ceil(count / FAN_IN)
             next_step = partial(_merge_cells, lambda result: result, merge)
@@ -85,14 +86,6 @@ class Examples:
         finally:
             shared.destroy()
 
-    def per_key(self, describe: Callable[[Block], dict[str, np.ndarray]], schema: str) -> DataFrame:
-        """The columns that ``describe`` gives for each block's keys, for Spark to aggregate."""
-
-        def describe_blocks(batches: Batches) -> Batches:
-            return (pa.record_batch(describe(Block(*fields))) for fields in _unpickled(batches))
-
-        return self._blocks.mapInArrow(describe_blocks, schema)
-
     @cached_property
     def moments(self) -> np.ndarray:
         """``Block.moments`` as means over all rows."""
@@ -104,6 +97,11 @@ class Examples:
         return self.total(Block.key_statistics, merge=merge_statistics)
 
 
+def unpack(cell: pa.BinaryScalar) -> Block:
+    """The block in one cell of ``Examples.blocks``."""
+    return Block(*pickle.loads(cell.as_buffer()))
+
+
 def _pack(measure_keys: np.ndarray, batches: Batches) -> Batches:
     for first in batches:
         rows = [first]

@@ -1,19 +1,42 @@
-"""What a training job leaves in its folder for the scoring jobs: models and series profiles."""
+"""What a training job leaves in its folder for the scoring jobs: models and series profiles.
+
+All parts of a release are written to a new folder under ``releases`` and then committed together,
+so a job that stops halfway leaves the release before it in force. Earlier releases stay where they
+are, and can be loaded by naming their own folder.
+"""
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.linear import LinearModels
 from shelfcast.models.trees import TreeModels
 from shelfcast.session import in_parallel, small_table
-from shelfcast.sources.folders import require_saved
+from shelfcast.sources.folders import NewFolder, require_saved
 from shelfcast.sources.formats import publish_json, read_json
 from shelfcast.sources.profiles import read_profiles
+from shelfcast.sources.stored import Commits
 
 _PERIOD_SCHEMA = "next_date date"
 
+# Writes one part of a release to the path that it is given.
+PartWriter = Callable[[str], object]
+
+
+def current_release(spark: SparkSession, folder: str) -> str:
+    """The folder of the newest committed release, or ``folder`` itself if it has no commits."""
+    note = Commits(spark, f"{folder}/releases").latest()
+    return f"{folder}/releases/{note['name']}" if note else str(folder)
+
+
+def _publish(spark: SparkSession, folder: str, parts: dict[str, PartWriter]) -> None:
+    draft = NewFolder(spark, "release", f"{folder}/releases")
+    in_parallel(spark, *(partial(write, (draft / name).location) for name, write in parts.items()))
+    Commits(spark, f"{folder}/releases").add({"name": draft.name})
+
 
 @dataclass(frozen=True)
 class TreeRelease:
@@ -26,16 +49,17 @@ class TreeRelease:
     def save(self, folder: str) -> None:
         spark = self.profiles.sparkSession
         period = small_table(spark, [(self.next_date,)], _PERIOD_SCHEMA)
-        in_parallel(
-            spark,
-            lambda: self.models.save(f"{folder}/models"),
-            lambda: publish_json(self.profiles, f"{folder}/profiles"),
-            lambda: publish_json(period, f"{folder}/period"),
-        )
+        parts = {
+            "models": self.models.save,
+            "profiles": partial(publish_json, self.profiles),
+            "period": partial(publish_json, period),
+        }
+        _publish(spark, folder, parts)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeRelease":
         """Read a release; a missing model or missing profiles are an error."""
+        folder = current_release(spark, folder)
         for part in ("profiles", "period"):
             require_saved(spark, f"{folder}/{part}")
         parts = in_parallel(
@@ -54,16 +78,17 @@ class LinearRelease:
     models: LinearModels
     profiles: DataFrame
 
-    def save(self, folder: str) -> None:
+    def save(self, folder: str, **further_parts: PartWriter) -> None:
         spark = self.profiles.sparkSession
-        in_parallel(
-            spark,
-            lambda: self.models.save(spark, f"{folder}/models"),
-            lambda: publish_json(self.profiles, f"{folder}/profiles"),
-        )
+        parts = {
+            "models": partial(self.models.save, spark),
+            "profiles": partial(publish_json, self.profiles),
+        }
+        _publish(spark, folder, parts | further_parts)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearRelease":
         """Read a release; missing models are an error, but missing profiles just mean none."""
+        folder = current_release(spark, folder)
         models = LinearModels.load(spark, f"{folder}/models")
         return cls(models, read_profiles(spark, f"{folder}/profiles"))

@@ -6,10 +6,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FEATURES
+from shelfcast.columns import FEATURES, SERIES
 from shelfcast.operators.features import with_online_inputs, with_tree_inputs
-from shelfcast.operators.history import online_history, tree_history
-from shelfcast.operators.splits import Split, arrival_split, series_split, split_name
+from shelfcast.operators.history import online_history, tree_rules, with_history
+from shelfcast.operators.memory import Timeline
+from shelfcast.operators.sales import clean_sales, median_units
+from shelfcast.operators.segments import BY_DATE, Segments
+from shelfcast.operators.splits import (
+    Split,
+    arrival_split,
+    series_split,
+    split_name,
+    with_balanced_weights,
+)
 from shelfcast.session import in_parallel
 from shelfcast.sources.folders import stage
 from shelfcast.sources.tables import RetailTables
@@ -29,12 +38,9 @@ class Dataset:
         cls, sales: DataFrame, derive: Callable[[DataFrame], DataFrame], splitter: Splitter
     ) -> "Dataset":
         """Derive rows from all of ``sales``, so that holdout rows have their whole history."""
-
-        def cut() -> tuple[Split, Column]:
-            split = splitter(sales)
-            return split, split.is_train()
-
-        rows, (split, is_train) = in_parallel(sales.sparkSession, lambda: derive(sales), cut)
+        rows, (split, is_train) = in_parallel(
+            sales.sparkSession, lambda: derive(sales), lambda: _cut(sales, splitter)
+        )
         return cls(rows.withColumn("split_name", split_name(is_train)), split)
 
     @property
@@ -53,10 +59,21 @@ class Dataset:
         return self.rows.where((F.col("split_name") == name) & F.col("unit_sales").isNotNull())
 
 
+def _cut(sales: DataFrame, splitter: Splitter) -> tuple[Split, Column]:
+    split = splitter(sales)
+    return split, split.is_train()
+
+
 def tree_dataset(tables: RetailTables, splitter: Splitter = series_split) -> Dataset:
     """The tree features, by default with the highest-numbered stores held out."""
-    data = Dataset.build(tables.sales, tree_history, splitter)
-    return replace(data, rows=with_tree_inputs(data.rows, tables).select(*FEATURES, "split_name"))
+    sales = tables.sales
+    median, (split, is_train) = in_parallel(
+        sales.sparkSession, lambda: median_units(sales), lambda: _cut(sales, splitter)
+    )
+    cuts = split.cuts_by([*SERIES, *BY_DATE])
+    segments = Segments(clean_sales(sales), BY_DATE, split.total_rows, cuts)
+    rows = with_tree_inputs(with_history(Timeline(segments), tree_rules(median)), tables)
+    return Dataset(rows.select(*FEATURES, split_name(is_train).alias("split_name")), split)
 
 
 def online_dataset(tables: RetailTables) -> Dataset:
@@ -65,11 +82,30 @@ def online_dataset(tables: RetailTables) -> Dataset:
     return replace(data, rows=with_online_inputs(data.rows, tables).select(*FEATURES, "split_name"))
 
 
-def numbered_online_dataset(tables: RetailTables) -> Dataset:
-    """As ``online_dataset``, with the ``row_position`` that class weights need.
+def numbered_history(sales: DataFrame) -> tuple[DataFrame, Split]:
+    """The online history with ``row_position`` and ``split_name``, and the split by arrival."""
+    split, history = in_parallel(
+        sales.sparkSession, lambda: arrival_split(sales), lambda: online_history(sales)
+    )
+    return split.numbered(history.drop("previous_risk")), split
+
 
-    Numbering takes a shuffle of its own, so it is done while the rows are still narrow.
+@dataclass(frozen=True)
+class WeightedDataset:
+    """The online features of the holdout, and of the training rows with their class ``weight``.
+
+    Both are views of the stored ``history``. Rows are numbered and weighted before the side values
+    widen them.
     """
-    split = arrival_split(tables.sales)
-    history = online_history(split.numbered()).drop("previous_risk")
-    return Dataset(with_online_inputs(history, tables), split)
+
+    history: DataFrame
+    train: DataFrame
+    holdout: DataFrame
+    split: Split
+
+    @classmethod
+    def build(cls, tables: RetailTables) -> "WeightedDataset":
+        numbered, split = numbered_history(tables.sales)
+        history = stage(numbered, "history")
+        parts = with_balanced_weights(history), history.where(F.col("split_name") == "holdout")
+        return cls(history, *(with_online_inputs(part, tables) for part in parts), split)

@@ -4,15 +4,15 @@ History is worked out first, on the narrow sales rows, and the side values are j
 so the shuffle by series never carries them.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.columns import CALENDAR, ENRICHED, FEATURES, INPUTS, LABEL
 from shelfcast.functions.dates import calendar_columns
 from shelfcast.operators.enrich import with_merged_values, with_online_values
 from shelfcast.operators.history import basic_history, online_history, tree_history
-from shelfcast.operators.sales import capped, known_sales, promo_flag
+from shelfcast.operators.sales import first_rows, known_sales, promo_flag
+from shelfcast.sources.folders import stage
 from shelfcast.sources.tables import RetailTables
 
 BASIC_FEATURES = [
@@ -23,6 +23,7 @@ BASIC_FEATURES = [
     "rolling_mean_7",
     "rolling_std_7",
 ]
+PREVIEW = [*INPUTS, "unit_sales", LABEL]
 PREVIEW_ROWS = 2000
 
 
@@ -62,12 +63,12 @@ def with_online_inputs(history: DataFrame, tables: RetailTables) -> DataFrame:
 
 
 def feature_preview(tables: RetailTables, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The first ``count`` online feature rows, whose history lies wholly among themselves."""
-    first = capped(known_sales(tables.sales), count)
-    return preview_of(online_features(replace(tables, sales=first)))
+    """The first ``count`` online feature rows, numbered; their history lies among themselves."""
+    first = stage(first_rows(known_sales(tables.sales), count), "first-sales")
+    features = with_online_inputs(online_history(first), tables)
+    return features.select(F.col("row_position").cast("int"), *PREVIEW)
 
 
-def preview_of(first_features: DataFrame) -> DataFrame:
+def preview_of(numbered_features: DataFrame) -> DataFrame:
     """A few feature rows for reading by eye: inputs and targets, in order and in one partition."""
-    in_order = first_features.repartition(1).sortWithinPartitions("id")
-    return in_order.select(*INPUTS, "unit_sales", LABEL)
+    return numbered_features.repartition(1).sortWithinPartitions("row_position").select(PREVIEW)

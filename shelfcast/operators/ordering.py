@@ -86,15 +86,15 @@ class Ranking:
     def __init__(self, rows: DataFrame, order: list[str], n_rows: int | None = None):
         self._rows, self._order = rows, order
         self.total = rows.count() if n_rows is None else n_rows
-        self._cuts = cut_points(rows, order, self.total)
-        ranges = with_range(rows, "range", order, self._cuts).groupBy("range").count()
-        sizes = dict(ranges.collect()) if self._cuts else {}
-        before_cuts = (sizes.get(number, 0) for number in range(len(self._cuts)))
+        self.cuts = cut_points(rows, order, self.total)
+        ranges = with_range(rows, "range", order, self.cuts).groupBy("range").count()
+        sizes = dict(ranges.collect()) if self.cuts else {}
+        before_cuts = (sizes.get(number, 0) for number in range(len(self.cuts)))
         self._offsets = list(accumulate(before_cuts, initial=0))
 
     def numbered(self, rows: DataFrame | None = None) -> DataFrame:
         """Add ``row_position`` to the ranked rows, or to ``rows`` derived one for one from them."""
-        ranged = with_range(self._rows if rows is None else rows, "range", self._order, self._cuts)
+        ranged = with_range(self._rows if rows is None else rows, "range", self._order, self.cuts)
         offsets = F.from_json(F.lit(json.dumps(self._offsets)), "array<bigint>")
         within_range = F.row_number().over(Window.partitionBy("range").orderBy(*self._order))
         position = F.get(offsets, "range") + within_range
@@ -121,5 +121,5 @@ class Ranking:
 
     def _range_around(self, position: int) -> tuple[Row | None, Row | None]:
         number = max(bisect_left(self._offsets, position) - 1, 0)
-        edges = [None, *self._cuts, None]
+        edges = [None, *self.cuts, None]
         return edges[number], edges[number + 1]

@@ -7,7 +7,7 @@ windows run over segments. All other series are one segment each.
 
 from collections import Counter
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
@@ -22,12 +22,21 @@ SEGMENT = ["item_nbr", "store_nbr", "segment"]
 
 
 class Segments:
-    """Sales ``rows`` with a ``segment``, which is 0 at a series' start and rises with ``order``."""
-
-    def __init__(self, sales: DataFrame, order: list[str], n_rows: int | None = None):
+    """Sales ``rows`` with a ``segment``, which is 0 at a series' start and rises with ``order``.
+
+    Pass ``n_rows``, or the ``cut_points`` by series and order, if they are known already.
+    """
+
+    def __init__(
+        self,
+        sales: DataFrame,
+        order: list[str],
+        n_rows: int | None = None,
+        cuts: list[Row] | None = None,
+    ):
         self.order = order
         key = [*SERIES, *order]
-        cuts = cut_points(sales, key, n_rows)
+        cuts = cut_points(sales, key, n_rows) if cuts is None else cuts
         # Only a series that spans a whole range is worth cutting.
         cuts_per_series = Counter(cut[: len(SERIES)] for cut in cuts)
         self.long_series = {series for series, count in cuts_per_series.items() if count > 1}

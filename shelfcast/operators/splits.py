@@ -1,6 +1,5 @@
 """Training and holdout splits, and class weights for the training rows."""
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row
@@ -11,6 +10,7 @@ from shelfcast.operators.joins import lookup
 from shelfcast.operators.ordering import Ranking
 from shelfcast.operators.sales import known_sales
 from shelfcast.operators.segments import BY_ARRIVAL, BY_DATE
+from shelfcast.sources.folders import stage
 
 ARRIVAL_HOLDOUT = 0.1
 SERIES_HOLDOUT = 0.2
@@ -29,7 +29,7 @@ class Split:
     """Rows in some order, cut at an exact position: the first part trains, the rest is held out."""
 
     def __init__(self, rows: DataFrame, order: list[str], holdout_share: float):
-        self._ranking = Ranking(rows, order)
+        self._ranking, self._order = Ranking(rows, order), order
         self.total_rows = self._ranking.total
         self.train_rows = training_size(self.total_rows, holdout_share)
         self.holdout_rows = self.total_rows - self.train_rows
@@ -38,11 +38,9 @@ class Split:
         """Whether a row trains; valid on any table that has the ordering columns."""
         return self._ranking.among_first(self.train_rows)
 
-    def holdout_starts(self, parts: int) -> list[Row]:
-        """The first keys of up to ``parts`` consecutive pieces that the holdout is cut into."""
-        piece = max(math.ceil(self.holdout_rows / parts), 1)
-        positions = range(self.train_rows + 1, self.total_rows + 1, piece)
-        return [self._ranking.key_at(position) for position in positions]
+    def cuts_by(self, order: list[str]) -> list[Row] | None:
+        """The cut points that were sampled for this split, if it is by ``order``."""
+        return self._ranking.cuts if order == self._order else None
 
     def size_columns(self) -> list[Column]:
         """``rows_used`` and ``holdout_rows``, for a report."""
@@ -89,14 +87,18 @@ def class_weight(rows: Column, pressure_rows: Column) -> Column:
 
 
 def with_balanced_weights(numbered: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """The training rows of a numbered split, with their ``chunk`` and class ``weight`` in it."""
+    """The training rows of a numbered split, with their ``chunk`` and class ``weight`` in it.
+
+    The rows are read twice, so they should be stored. The counts are stored too, which tells Spark
+    whether they are few enough to be broadcast.
+    """
     train = numbered.where(F.col("split_name") == "train")
     train = train.withColumn("chunk", chunk_number(chunk_size))
     chunks = train.groupBy("chunk").agg(
         F.count("*").alias("chunk_rows"), F.sum(LABEL).alias("chunk_pressure_rows")
     )
     return (
-        lookup(train, chunks, ["chunk"])
+        lookup(train, stage(chunks, "chunk-counts"), ["chunk"])
         .withColumn("weight", class_weight(F.col("chunk_rows"), F.col("chunk_pressure_rows")))
         .drop("chunk_rows", "chunk_pressure_rows")
     )

@@ -1,14 +1,12 @@
 """Feature tables, series profiles and training splits."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL, ROW_KEY
 from shelfcast.operators import features, profiles, splits
-from shelfcast.operators.history import online_history
-from shelfcast.session import in_parallel
-from shelfcast.sources.folders import output_path
-from shelfcast.sources.formats import publish_json, read_csv, write_csv
+from shelfcast.operators.datasets import numbered_history
+from shelfcast.sources.folders import output_path, stage
+from shelfcast.sources.formats import publish_json, write_csv
 from shelfcast.sources.tables import DAILY_SALES, RetailTables
 
 
@@ -29,12 +27,9 @@ def features_basic(spark: SparkSession, data_dir: str, training: bool = True) ->
 
 def feature_preview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the first online feature rows as one CSV file, and return its lines, numbered."""
-    path = output_path(spark, output_dir, "feature_preview")
-    preview = features.feature_preview(RetailTables.read(spark, data_dir))
-    write_csv(preview, path)
-    # A single file with texts is read as one partition, in which these ids count up from 0.
-    position = (F.monotonically_increasing_id() + 1).cast("int")
-    return read_csv(spark, path, preview.schema).select(position.alias("row_position"), "*")
+    numbered = stage(features.feature_preview(RetailTables.read(spark, data_dir)), "preview")
+    write_csv(features.preview_of(numbered), output_path(spark, output_dir, "feature_preview"))
+    return numbered
 
 
 def profiles_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,9 +66,7 @@ def balanced_weights(
     spark: SparkSession, data_dir: str, chunk_size: int = splits.CHUNK_SIZE
 ) -> DataFrame:
     """Weight each training row so that both labels count equally within its chunk."""
-    sales = DAILY_SALES.read(spark, data_dir)
-    split, history = in_parallel(
-        spark, lambda: splits.arrival_split(sales), lambda: online_history(sales)
-    )
-    weighted = splits.with_balanced_weights(split.numbered(history), chunk_size)
+    numbered, _ = numbered_history(DAILY_SALES.read(spark, data_dir))
+    labelled = stage(numbered.select("id", LABEL, "row_position", "split_name"), "labels")
+    weighted = splits.with_balanced_weights(labelled, chunk_size)
     return weighted.select("id", "chunk", LABEL, "weight")

@@ -1,22 +1,31 @@
 """Streams give the batch results, for any batching and across a stop and restart."""
 
 import json
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shelfcast.columns import SALES
 from shelfcast.functions.stock import DEFAULT_POLICY
-from shelfcast.models.linear import LinearModels
+from shelfcast.models.releases import LinearRelease
 from shelfcast.plans import streams
 from shelfcast.plans.forecasting import forecast_linear
-from shelfcast.plans.linear_training import train_online
-from shelfcast.sources.formats import read_csv
-from shelfcast.sources.profiles import read_profiles
-from shelfcast.sources.tables import DAILY_SALES, FORECAST_REQUESTS, RetailTables
-from shelfcast.streaming import replay as replaying
+from shelfcast.plans.linear_training import (
+    continue_online_training,
+    stream_model_updates,
+    train_online,
+)
+from shelfcast.sources.formats import InputError, read_csv
+from shelfcast.sources.stored import AppendTable
+from shelfcast.sources.tables import DAILY_SALES, FORECAST_REQUESTS, SALES_FILES, RetailTables
 from shelfcast.streaming.deliveries import DeliveryLoading
+from shelfcast.streaming.job import StreamJob
+from shelfcast.streaming.replay import Replay
 from shelfcast.streaming.requests import RequestAnswering, RequestJob
 from shelfcast.streaming.sales import HistoryFeatures, SalesEnrichment
 from shelfcast.streaming.training import OnlineSettings, OnlineTraining
@@ -30,7 +39,7 @@ from tests.helpers import (
     stated,
     stop_at_commit,
 )
-from tests.samples import one_series
+from tests.samples import HEADER, day, moment, one_series, with_tables
 
 SMALL_CHUNKS = OnlineSettings(chunk_size=450, hash_width=2**12)
 
@@ -79,15 +88,72 @@ def test_a_stream_stopped_within_a_batch_ends_with_the_batch_result(
     assert_same_rows(resumed[name].result(), stated(name, awkward_dir))
 
 
-def test_a_replay_gives_consecutive_ranges(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(replaying, "MIN_FILE_ROWS", 100)
-    sales, batches = DAILY_SALES.read(spark, awkward_dir), []
-    ids = sales.select("id").orderBy("id").collect()
-    stream = replaying.replay(sales, ["id"], str(tmp_path), [ids[1], ids[700]]).stream
-    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(column(batch, "id")))
-    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/read")
-    query.awaitTermination()
-    assert batches == [[row.id for row in part] for part in (ids[:1], ids[1:700], ids[700:])]
+class BatchRecorder(StreamJob):
+    def __init__(self, spark, folder):
+        super().__init__(spark, folder)
+        self.batches = []
+
+    def writer(self, stream):
+        return stream.writeStream.foreachBatch(self.record)
+
+    def record(self, rows, number):
+        self.batches.append(column(rows, "id"))
+
+    def result(self):
+        return self.batches
+
+
+def test_a_replay_gives_consecutive_ranges_of_about_the_wanted_size(spark, tmp_path):
+    replay = Replay(spark, tmp_path / "input", ["id"]).take_new(spark.range(1200), batch_rows=200)
+    batches = replay.feed(BatchRecorder(spark, tmp_path))
+    assert sum(batches, []) == list(range(1200))
+    assert len(batches) == 6 and max(map(len, batches)) < 400
+    assert replay.take_new(spark.range(1201)).feed(BatchRecorder(spark, tmp_path)) == [[1200]]
+    assert replay.take_new(spark.range(1201)).feed(BatchRecorder(spark, tmp_path)) == []
+
+
+# By the statement of its result: a stream, and the table and order in which its rows arrive.
+GROWING = {
+    "online_history": (streams.stream_features, "daily_sales", "id"),
+    "newest_delivered_sales": (streams.stream_sales_files, "sales_files", "file_id"),
+    "restock_counts": (streams.stream_restock_counts, "forecast_requests", "date"),
+}
+
+
+@pytest.fixture(scope="module")
+def run_twice(request, spark, awkward_dir, tmp_path_factory):
+    def run(name):
+        job, table, order = GROWING[name]
+        folder = tmp_path_factory.getbasetemp() / f"growing_{name}"
+        rows = pq.read_table(f"{awkward_dir}/{table}.parquet").sort_by(order)
+        half = with_tables(awkward_dir, folder / "half", **{table: rows[: len(rows) // 2]})
+        return job(spark, half, folder).count(), job(spark, awkward_dir, folder).toArrow()
+
+    return run_cases(request, run)
+
+
+@pytest.mark.parametrize("name", GROWING)
+def test_a_later_call_takes_in_the_rows_that_were_added(run_twice, awkward_dir, name):
+    at_first, in_the_end = run_twice[name].result()
+    assert at_first > 0
+    assert_same_rows(in_the_end, stated(name, awkward_dir))
+
+
+def test_a_streamed_row_must_not_change(spark, tmp_path):
+    replay = Replay(spark, tmp_path, ["id"]).take_new(one_series(spark, [1.0, 2.0]))
+    with pytest.raises(InputError, match="id 1 has changed"):
+        replay.take_new(one_series(spark, [1.0, 5.0, 3.0]))
+
+
+@pytest.mark.parametrize(
+    "job", [streams.stream_feature_scales, streams.stream_holdout_scoring, stream_model_updates]
+)
+def test_a_fixed_training_cut_refuses_other_sales(spark, awkward_dir, tmp_path, job):
+    no_sales = pq.read_table(f"{awkward_dir}/daily_sales.parquet")[:0]
+    empty = with_tables(awkward_dir, tmp_path / "empty", daily_sales=no_sales)
+    assert job(spark, empty, tmp_path).count() == 0
+    with pytest.raises(InputError, match="input has changed"):
+        job(spark, awkward_dir, tmp_path)
 
 
 def test_uneven_and_empty_batches_leave_a_memory_of_fixed_size(spark, awkward_dir, tmp_path):
@@ -166,13 +232,16 @@ def test_models_depend_on_neither_batching_nor_restarts(spark, awkward_dir, resu
     train = stated("balanced_weights", awkward_dir).sort_by("id").to_pandas()
     unbroken = OnlineTraining(tables, tmp_path, len(train), SMALL_CHUNKS)
     log = feed(unbroken, [tables.sales]).orderBy("chunk").toArrow().to_pandas()
-    resumed = LinearModels.load(spark, f"{resumed_run}/models")
+    resumed = LinearRelease.load(spark, resumed_run).models
     np.testing.assert_allclose(resumed.weights, unbroken.models().weights, atol=1e-6)
     chunks = train.groupby(train.index // SMALL_CHUNKS.chunk_size)
     assert list(log.n_rows) == list(chunks.size())
     assert list(log.pressure_rows) == list(chunks.stockout_risk.sum())
     assert list(log.last_id) == list(chunks.id.max())
     assert log.rmsle_after[0] < log.rmsle_before[0]
+    assert len(list(tmp_path.glob("chunks/models-*"))) == 1
+    files = unbroken.rows.read_part(1, [0]).inputFiles()
+    assert {Path(file).parent.name for file in files} == {"part=1"}
 
 
 def test_online_training_publishes_what_scoring_and_people_need(spark, awkward_dir, resumed_run):
@@ -180,7 +249,7 @@ def test_online_training_publishes_what_scoring_and_people_need(spark, awkward_d
     (naive,) = stated("naive_backtest_online", awkward_dir).to_pylist()
     assert (metrics["rows_used"], metrics["average_backtest_mae"]) == (naive["rows_used"], None)
     assert metrics["naive_baseline_mae"] == pytest.approx(naive["mae"])
-    profiles = read_profiles(spark, f"{resumed_run}/profiles")
+    profiles = LinearRelease.load(spark, resumed_run).profiles
     assert_same_rows(profiles, stated("profiles_online", awkward_dir))
     preview = spark.createDataFrame(stated("feature_preview", awkward_dir))
     written = read_csv(spark, f"{resumed_run}/preview", preview.drop("row_position").schema)
@@ -194,6 +263,56 @@ def test_the_holdout_stream_scores_as_the_batch_does(spark, awkward_dir, resumed
     split = spark.createDataFrame(stated("split_by_arrival", awkward_dir))
     features = spark.createDataFrame(stated("features_online", awkward_dir))
     holdout = features.join(split.where("split_name = 'holdout'"), "id", "semi")
-    in_batch = LinearModels.load(spark, f"{resumed_run}/models").score(holdout)
+    in_batch = LinearRelease.load(spark, resumed_run).models.score(holdout)
     assert_same_rows(streamed, in_batch.select(streamed.columns))
     assert spark.read.json(f"{tmp_path}/metrics").first().holdout_rows == holdout.count()
+
+
+# Made-up deliveries in order of landing. Id 16 is among the daily sales, and item 7 is new.
+LANDED = [
+    ["9,2020-03-27,1,10,4,true", "16,2020-03-27,1,10,5,", "7,2020-03-28,1,10,,", "x"],
+    ["7,2020-03-28,1,10,6,", "9,2020-03-27,1,10,99,", "5,2020-03-28,7,7,1,", "5,2020-03-28,7,7,2,"],
+    ["3,2020-03-26,1,10,-1,", "7,2020-03-28,7,7,8,", "2,2020-03-29,7,7,3,", "4,2020-03-29,2,11,3,"],
+]
+
+
+def test_a_finished_run_goes_on_with_the_files_that_land(spark, awkward_dir, resumed_run, tmp_path):
+    def landed(count):
+        files = [
+            (-hour, "a.csv", moment(hour), "\n".join([HEADER, *lines]))
+            for hour, lines in enumerate(LANDED[:count])
+        ]
+        table = spark.createDataFrame(files, SALES_FILES.schema).toArrow()
+        return with_tables(awkward_dir, tmp_path / f"landed_{count}", sales_files=table)
+
+    folder, first_file, all_files = tmp_path / "run", landed(1), landed(3)
+    (first,) = continue_online_training(spark, resumed_run, first_file, folder).collect()
+    with stop_at_commit("run/chunks", 2), pytest.raises(StreamingQueryException, match="stopped"):
+        continue_online_training(spark, resumed_run, all_files, folder, chunk_size=2)
+    scored = continue_online_training(spark, resumed_run, all_files, folder, chunk_size=2)
+
+    taken = scored.orderBy(F.desc("file_id"), "line_no").toArrow()
+    assert taken["id"].to_pylist() == [9, 7, 5, 3, 2, 4]
+    assert taken["unit_sales"].to_pylist() == [4, 6, 1, 0, 3, 3]
+    aside = AppendTable(spark, folder / "set_aside").read().select("file_id", "line_no", "reason")
+    assert sorted(aside.collect(), reverse=True) == [
+        (0, 5, "wrong_field_count"),
+        (0, 4, "unknown_units"),
+        (0, 3, "known_id"),
+        (-1, 5, "later_version"),
+        (-1, 3, "later_version"),
+        (-2, 3, "later_version"),
+    ]
+
+    sales = pq.read_table(f"{awkward_dir}/daily_sales.parquet")
+    as_sales = taken.set_column(0, "id", pa.array(range(2**50, 2**50 + 6)))
+    as_sales = as_sales.append_column("onpromotion", pa.array([True] + [False] * 5))
+    extended = pa.concat_tables([sales, as_sales.select(SALES).cast(sales.schema)])
+    features = stated("features_online", awkward_dir, daily_sales=extended).sort_by("id")[-6:]
+    shown = ["id", "lag_1", "rolling_mean_7", "weekday_avg_sales", "stockout_risk"]
+    assert_same_rows(as_sales.select(shown), features.select(shown))
+    before, after = (LinearRelease.load(spark, place) for place in (resumed_run, folder))
+    assert_same_rows(after.profiles, stated("profiles_online", awkward_dir, daily_sales=extended))
+    frozen = column(before.models.score(spark.createDataFrame(features)), "forecast")
+    assert (first.date, first.forecast) == (day(81), pytest.approx(frozen[0]))
+    assert taken["forecast"][-1].as_py() != frozen[-1]
