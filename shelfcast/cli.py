@@ -16,6 +16,7 @@ from shelfcast.plans import (
     encoding,
     features,
     forecasting,
+    hindsight,
     linear_training,
     planning,
     preparation,
@@ -36,6 +37,7 @@ PLAN_MODULES = (
     linear_training,
     tree_training,
     forecasting,
+    hindsight,
     studies,
     streams,
 )
@@ -65,7 +67,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
         parser.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
     else:
         convert = dt.date.fromisoformat if kind is dt.date else kind
-        parser.add_argument(option, type=convert, default=default, help=shown)
+        several = "+" if isinstance(default, tuple) else None
+        parser.add_argument(option, type=convert, nargs=several, default=default, help=shown)
 
 
 def build_parser() -> argparse.ArgumentParser:
