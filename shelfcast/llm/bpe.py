@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Each task packs its documents into batches, with the distinct words of a batch listed once. Spark
-SQL folds the ranked merges over the bytes of those words, and strings the results together for
-each document. Nothing is shuffled.
+Spark SQL folds the ranked merges over the bytes of distinct words: first those of a sample of the
+documents, and then, in each batch of documents, the words that the sample did not have. A task
+packs a batch into one row that lists its distinct words once, and the results are strung together
+for each document. The documents are never shuffled.
 
 While it is merged, a word is a byte array with four bytes for each token: the UTF-8 form of the
 code point ``FIRST_SYMBOL`` + id. Such *symbols* sort by rank, and ``replace`` merges all
@@ -15,19 +16,23 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from shelfcast.llm.arrays import bounds_of, list_array, struct_array
+from shelfcast.llm.corpus import store
 from shelfcast.llm.texts import Block, byte_block, row_slices, valid_text
+from shelfcast.session import parallelism
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that goes with the rank file: contractions, letters, digits, symbols, spaces.
@@ -35,9 +40,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 FIRST_SYMBOL = 0x10000
 SYMBOL_BYTES = 4
-# Spark searches a map entry by entry, so the rank map is split by a checksum into small maps.
+# Spark searches its own maps entry by entry, so the rank map is a hash table of short strings. A
+# bucket is NO_MERGE followed by entries "<pair>=<token>,", so that every hit sorts before a miss.
 MAP_BUCKETS = 2**15
-PACKED_BYTES = 2**24
+NO_MERGE = "~"
+PACKED_BYTES = 2**23
+# The bounds of the sample and of the words that every task receives. They change only the speed.
+SAMPLE_DOCS = 40_000
+MAX_SHARED_WORDS = 2**20
+MAX_SHARED_WORD_BYTES = 32
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -59,10 +70,12 @@ def encode(
     null or empty text has no tokens. Other columns are left out, whatever their names.
     """
     rows = docs.select(F.struct(*keep).alias("kept"), valid_text().alias("text"))
-    document = StructType([rows.schema["kept"]]).add("words", ArrayType(IntegerType()))
-    batch = StructType().add("docs", ArrayType(document)).add("words", ArrayType(BinaryType()))
     byte_symbols = "".join(_symbol(ranks[bytes([byte])]) for byte in range(256)).encode()
-    packed = rows.mapInArrow(partial(_pack, pattern, np.frombuffer(byte_symbols, np.uint32)), batch)
+    splitter, merges = _Splitter(pattern, np.frombuffer(byte_symbols, np.uint32)), _merge_map(ranks)
+    document = StructType([rows.schema["kept"]]).add("words", ArrayType(IntegerType()))
+    batch = StructType.fromDDL("shared array<array<int>>, others array<binary>")
+    pack = partial(splitter.pack, _shared_words(rows, splitter, merges))
+    packed = rows.mapInArrow(pack, batch.add("docs", ArrayType(document)))
 
     def documents(word_ids: Column) -> Column:
         def tokenized(doc: Column) -> Column:
@@ -71,22 +84,38 @@ def encode(
 
         return F.transform("docs", tokenized)
 
-    merges = _merge_map(ranks)
-    word_ids = F.transform("words", lambda word: _token_ids(_merged(word, merges)))
-    return packed.select(F.inline(_let(word_ids, documents)))
+    folded = F.transform("others", lambda word: _token_ids(_merged(word, merges)))
+    return packed.select(F.inline(_let(F.concat("shared", folded), documents)))
 
 
 def decode(token_ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that ``token_ids`` stand for; null for null. An unknown id gives U+FFFD."""
-    pieces = [None] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        pieces[rank] = base64.b64encode(token).decode()
+    return _concatenated(token_ids, {rank: token for token, rank in ranks.items()})
+
+
+def packed_ids(token_ids: Column, ranks: dict[bytes, int]) -> Column:
+    """Known ids as little-endian unsigned 32-bit integers, the usual form of training shards."""
+    return _concatenated(token_ids, {rank: rank.to_bytes(4, "little") for rank in ranks.values()})
+
+
+def _concatenated(token_ids: Column, pieces: dict[int, bytes]) -> Column:
+    encoded = {rank: base64.b64encode(piece).decode() for rank, piece in pieces.items()}
+    table = _literal(list(map(encoded.get, range(max(pieces) + 1))), "array<binary>")
     # Only strings can be joined; the casts leave the bytes as they are, valid UTF-8 or not.
-    table = _literal(pieces, "array<binary>").cast("array<string>")
-    spelled = F.transform(token_ids, lambda token: F.get(table, token))
+    spelled = F.transform(token_ids, lambda token: F.get(table.cast("array<string>"), token))
     return F.array_join(spelled, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
+def _shared_words(rows: DataFrame, splitter: "_Splitter", merges: Column) -> pa.Table:
+    """Each short ``word`` of a sample of the texts, with its ``ids``."""
+    sample = rows.select("text").sample(min(1.0, SAMPLE_DOCS / max(rows.count(), 1)), seed=0)
+    words = sample.mapInArrow(splitter.distinct_words, "word string, symbols binary")
+    short = words.where(F.octet_length("word") <= MAX_SHARED_WORD_BYTES)
+    distinct = short.repartition(parallelism(rows.sparkSession), "word").distinct()
+    encoded = distinct.select("word", _token_ids(_merged(F.col("symbols"), merges)).alias("ids"))
+    return store(encoded, "word-tokens").limit(MAX_SHARED_WORDS).toArrow()
+
+
 def _symbol(rank: int) -> str:
     return chr(FIRST_SYMBOL + rank)
 
@@ -102,39 +131,46 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _merge_map(ranks: dict[bytes, int]) -> Column:
-    """From each pair of symbols that spells a token to its *merge*: that token, then the pair."""
-    buckets = [{} for _ in range(MAP_BUCKETS)]
+    """The buckets that lead from each pair of symbols that spells a token to that token."""
+    buckets = [NO_MERGE] * MAP_BUCKETS
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
             if token[:cut] in ranks and token[cut:] in ranks:
                 pair = _symbol(ranks[token[:cut]]) + _symbol(ranks[token[cut:]])
-                buckets[zlib.crc32(pair.encode()) % MAP_BUCKETS][pair] = _symbol(rank) + pair
-    return _literal(buckets, "array<map<string, string>>").cast("array<map<binary, binary>>")
+                buckets[zlib.crc32(pair.encode()) % MAP_BUCKETS] += f"{pair}={_symbol(rank)},"
+    return _literal(buckets, "array<string>")
 
 
-def _symbol_starts(word: Column) -> Column:
-    return F.sequence(F.lit(1), F.length(word), F.lit(SYMBOL_BYTES))
+def _symbol_starts(word: Column, spare: int = 0) -> Column:
+    return F.sequence(F.lit(1), F.length(word) - spare * SYMBOL_BYTES, F.lit(SYMBOL_BYTES))
 
 
 def _merged(word: Column, merges: Column) -> Column:
     """Apply the merge of the lowest rank until none is left, which takes fewer steps than bytes."""
 
-    def with_best_merge(symbols: Column) -> Column:
-        def merge_at(start: Column) -> Column:
+    def state(symbols: Column, is_final: bool) -> Column:
+        return F.struct(symbols.alias("symbols"), F.lit(is_final).alias("is_final"))
+
+    def step(before: Column, _: Column) -> Column:
+        symbols = before["symbols"]
+
+        def entry_at(start: Column) -> Column:
             pair = F.substring(symbols, start, 2 * SYMBOL_BYTES)
-            return merges[F.crc32(pair).bitwiseAND(MAP_BUCKETS - 1)][pair]
+            bucket = merges[F.crc32(pair).bitwiseAND(MAP_BUCKETS - 1)]
+            return F.call_function("substring_index", bucket, pair.cast("string"), F.lit(-1))
 
-        best = F.array_min(F.transform(_symbol_starts(symbols), merge_at))
-        return F.struct(symbols.alias("symbols"), best.alias("merge"))
+        def after(entries: Column) -> Column:
+            best = F.array_min(entries)
+            start = F.array_position(entries, best).cast("int") * SYMBOL_BYTES - (SYMBOL_BYTES - 1)
+            pair = F.substring(symbols, start, 2 * SYMBOL_BYTES).cast("string")
+            merged = F.replace(symbols.cast("string"), pair, F.substring(best, 2, 1)).cast("binary")
+            return F.when(best < NO_MERGE, state(merged, False)).otherwise(state(symbols, True))
 
-    def step(state: Column, _: Column) -> Column:
-        token = F.substring(state["merge"], 1, SYMBOL_BYTES).cast("string")
-        pair = F.substring(state["merge"], SYMBOL_BYTES + 1, 2 * SYMBOL_BYTES).cast("string")
-        symbols = F.replace(state["symbols"].cast("string"), pair, token).cast("binary")
-        return F.when(state["merge"].isNull(), state).otherwise(_let(symbols, with_best_merge))
+        entries = F.transform(_symbol_starts(symbols, spare=1), entry_at)
+        is_final = before["is_final"] | (F.length(symbols) == SYMBOL_BYTES)
+        return F.when(is_final, before).otherwise(_let(entries, after))
 
-    unmerged = F.struct(word.alias("symbols"), F.lit(b"").alias("merge"))
-    return F.aggregate(_symbol_starts(word), unmerged, step, lambda state: state["symbols"])
+    return F.aggregate(_symbol_starts(word), state(word, False), step, lambda last: last["symbols"])
 
 
 def _token_ids(word: Column) -> Column:
@@ -147,21 +183,46 @@ def _token_ids(word: Column) -> Column:
     return _let(word, ids)
 
 
-def _pack(
-    pattern: str, byte_symbols: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One row for each batch: its distinct words, and its documents as lists of word numbers."""
-    split = regex.compile(pattern).findall
-    for batch in batches:
-        for rows in row_slices(batch["text"], PACKED_BYTES):
-            numbers = defaultdict(count().__next__)
-            lists = [
-                np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32)
-                for text in batch["text"][rows]
-            ]
-            numbered = list_array(np.concatenate(lists), bounds_of([len(one) for one in lists]))
-            docs = struct_array(kept=batch["kept"][rows], words=numbered)
-            spelled = byte_block(pa.array(list(numbers), pa.string()))
-            words = Block(byte_symbols[spelled.symbols], spelled.bounds).to_binary()
-            cells = [list_array(values, [0, len(values)]) for values in (docs, words)]
-            yield pa.record_batch(cells, ["docs", "words"])
+@dataclass(frozen=True)
+class _Splitter:
+    """Splits texts into words, and spells words with the symbols of single bytes."""
+
+    pattern: str
+    byte_symbols: np.ndarray
+
+    def distinct_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words, _ in self._numbered(batches):
+            yield pa.record_batch({"word": words, "symbols": self._spelled(words)})
+
+    def pack(self, known: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per batch: the ids of its ``known`` words, its other words, and documents that list
+        their words by place among these two.
+        """
+        for rows, words, lists in self._numbered(batches):
+            numbers = pc.index_in(known["word"], words)
+            shared = known["ids"].filter(numbers.is_valid()).combine_chunks()
+            found, is_other = numbers.drop_null().to_numpy(), np.ones(len(words), bool)
+            is_other[found] = False
+            places = np.argsort(np.concatenate([found, np.flatnonzero(is_other)]))
+            placed = list_array(places.astype(np.int32)[lists.symbols], lists.bounds)
+            docs = struct_array(kept=rows["kept"], words=placed)
+            columns = shared, self._spelled(words.filter(is_other)), docs
+            cells = [list_array(values, [0, len(values)]) for values in columns]
+            yield pa.record_batch(cells, ["shared", "others", "docs"])
+
+    def _numbered(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Slices of rows, each with its distinct words and its texts as the numbers of those."""
+        split = regex.compile(self.pattern).findall
+        for batch in batches:
+            for rows in row_slices(batch["text"], PACKED_BYTES):
+                numbers = defaultdict(count().__next__)
+                lists = [
+                    np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32)
+                    for text in batch["text"][rows]
+                ]
+                texts = Block(np.concatenate(lists), bounds_of([len(one) for one in lists]))
+                yield batch[rows], pa.array(list(numbers), pa.string()), texts
+
+    def _spelled(self, words: pa.Array) -> pa.BinaryArray:
+        spelling = byte_block(words)
+        return Block(self.byte_symbols[spelling.symbols], spelling.bounds).to_binary()

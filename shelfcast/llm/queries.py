@@ -1,8 +1,5 @@
 """The corpus operators applied to the tables of a data folder, with their default settings."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +38,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score, from subword embeddings fitted on two thirds of the labels."""
+    """Every document's quality score, from subword embeddings fitted on two labels in three."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_quality_model(docs, training_labels(spark, data_dir, "quality", QUALITY_HOLDOUT))
     scored = score_quality(docs, model)
@@ -58,7 +55,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and its number of words that match the learned lexicon."""
-    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(spark, data_dir))
     return scored.select("doc_id", held_out(*TOXICITY_HOLDOUT), "score", "predicted", "n_matches")
 
 
@@ -75,8 +73,9 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses, and a digest of what it keeps, if 50 words seen before go."""
-    removed = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    return removed.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,15 +98,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of BPE tokens, and digests of their ids and of their decoding."""
-
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
     ranks = bpe.read_ranks()
     return bpe.encode(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(ids_digest, "string")("token_ids").alias("ids_sha256"),
+        F.sha2(bpe.packed_ids(F.col("token_ids"), ranks), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
     )
