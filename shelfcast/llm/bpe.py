@@ -2,8 +2,8 @@
 
 Spark SQL folds the ranked merges over the bytes of distinct words: first those of a sample of the
 documents, and then, in each batch of documents, the words that the sample did not have. A task
-packs a batch into one row that lists its distinct words once, and the results are strung together
-for each document. The documents are never shuffled.
+packs a batch into one row that lists those words once, and their ids are strung together with
+the known ones for each document. The documents are never shuffled.
 
 While it is merged, a word is a byte array with four bytes for each token: the UTF-8 form of the
 code point ``FIRST_SYMBOL`` + id. Such *symbols* sort by rank, and ``replace`` merges all
@@ -14,29 +14,25 @@ import base64
 import json
 import os
 import zlib
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from shelfcast.llm.arrays import bounds_of, list_array, struct_array
+from shelfcast.llm.arrays import list_array, struct_array
 from shelfcast.llm.corpus import store
+from shelfcast.llm.pretokens import split_words
 from shelfcast.llm.texts import Block, byte_block, row_slices, valid_text
 from shelfcast.session import parallelism
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# The split pattern that goes with the rank file: contractions, letters, digits, symbols, spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 FIRST_SYMBOL = 0x10000
 SYMBOL_BYTES = 4
@@ -44,7 +40,7 @@ SYMBOL_BYTES = 4
 # bucket is NO_MERGE followed by entries "<pair>=<token>,", so that every hit sorts before a miss.
 MAP_BUCKETS = 2**15
 NO_MERGE = "~"
-PACKED_BYTES = 2**23
+PACKED_BYTES = 2**22
 # The bounds of the sample and of the words that every task receives. They change only the speed.
 SAMPLE_DOCS = 40_000
 MAX_SHARED_WORDS = 2**20
@@ -59,33 +55,32 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame,
-    ranks: dict[bytes, int],
-    keep: Sequence[str] = ("doc_id",),
-    pattern: str = SPLIT_PATTERN,
+    docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """The columns ``keep`` and ``token_ids``: the tokens of each match of ``pattern`` in the text.
+    """The columns ``keep`` and ``token_ids``: the tokens of each word that ``pretokens`` finds.
 
     There are no special tokens. Every row gives one row, so ids may be null or repeated, and a
     null or empty text has no tokens. Other columns are left out, whatever their names.
     """
     rows = docs.select(F.struct(*keep).alias("kept"), valid_text().alias("text"))
     byte_symbols = "".join(_symbol(ranks[bytes([byte])]) for byte in range(256)).encode()
-    splitter, merges = _Splitter(pattern, np.frombuffer(byte_symbols, np.uint32)), _merge_map(ranks)
-    document = StructType([rows.schema["kept"]]).add("words", ArrayType(IntegerType()))
+    packer, merges = _Packer(np.frombuffer(byte_symbols, np.uint32)), _merge_map(ranks)
+    document = StructType([rows.schema["kept"]]).add("parts", ArrayType(IntegerType()))
     batch = StructType.fromDDL("shared array<array<int>>, others array<binary>")
-    pack = partial(splitter.pack, _shared_words(rows, splitter, merges))
+    pack = partial(packer.pack, _shared_words(rows, packer, merges))
     packed = rows.mapInArrow(pack, batch.add("docs", ArrayType(document)))
 
-    def documents(word_ids: Column) -> Column:
+    def documents(part_ids: Column) -> Column:
         def tokenized(doc: Column) -> Column:
-            ids = F.flatten(F.transform(doc["words"], lambda word: word_ids[word]))
-            return doc["kept"].withField("token_ids", ids)
+            lists = F.transform(doc["parts"], lambda part: part_ids[part])
+            return doc["kept"].withField("token_ids", lists)
 
         return F.transform("docs", tokenized)
 
     folded = F.transform("others", lambda word: _token_ids(_merged(word, merges)))
-    return packed.select(F.inline(_let(F.concat("shared", folded), documents)))
+    in_parts = packed.select(F.inline(_let(F.concat("shared", folded), documents)))
+    # Outside a higher-order function, flattening runs as generated code and boxes no id.
+    return in_parts.withColumn("token_ids", F.flatten("token_ids"))
 
 
 def decode(token_ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -106,10 +101,10 @@ def _concatenated(token_ids: Column, pieces: dict[int, bytes]) -> Column:
     return F.array_join(spelled, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
-def _shared_words(rows: DataFrame, splitter: "_Splitter", merges: Column) -> pa.Table:
+def _shared_words(rows: DataFrame, packer: "_Packer", merges: Column) -> pa.Table:
     """Each short ``word`` of a sample of the texts, with its ``ids``."""
     sample = rows.select("text").sample(min(1.0, SAMPLE_DOCS / max(rows.count(), 1)), seed=0)
-    words = sample.mapInArrow(splitter.distinct_words, "word string, symbols binary")
+    words = sample.mapInArrow(packer.distinct_words, "word binary, symbols binary")
     short = words.where(F.octet_length("word") <= MAX_SHARED_WORD_BYTES)
     distinct = short.repartition(parallelism(rows.sparkSession), "word").distinct()
     encoded = distinct.select("word", _token_ids(_merged(F.col("symbols"), merges)).alias("ids"))
@@ -184,44 +179,45 @@ def _token_ids(word: Column) -> Column:
 
 
 @dataclass(frozen=True)
-class _Splitter:
+class _Packer:
     """Splits texts into words, and spells words with the symbols of single bytes."""
 
-    pattern: str
     byte_symbols: np.ndarray
 
     def distinct_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, _ in self._numbered(batches):
-            yield pa.record_batch({"word": words, "symbols": self._spelled(words)})
+        for batch in batches:
+            for rows in row_slices(batch["text"], PACKED_BYTES):
+                words, _ = split_words(batch["text"][rows])
+                yield pa.record_batch({"word": words, "symbols": self._spelled(words)})
 
     def pack(self, known: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per batch: the ids of its ``known`` words, its other words, and documents that list
-        their words by place among these two.
-        """
-        for rows, words, lists in self._numbered(batches):
-            numbers = pc.index_in(known["word"], words)
-            shared = known["ids"].filter(numbers.is_valid()).combine_chunks()
-            found, is_other = numbers.drop_null().to_numpy(), np.ones(len(words), bool)
-            is_other[found] = False
-            places = np.argsort(np.concatenate([found, np.flatnonzero(is_other)]))
-            placed = list_array(places.astype(np.int32)[lists.symbols], lists.bounds)
-            docs = struct_array(kept=rows["kept"], words=placed)
-            columns = shared, self._spelled(words.filter(is_other)), docs
-            cells = [list_array(values, [0, len(values)]) for values in columns]
-            yield pa.record_batch(cells, ["shared", "others", "docs"])
-
-    def _numbered(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Slices of rows, each with its distinct words and its texts as the numbers of those."""
-        split = regex.compile(self.pattern).findall
         for batch in batches:
             for rows in row_slices(batch["text"], PACKED_BYTES):
-                numbers = defaultdict(count().__next__)
-                lists = [
-                    np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32)
-                    for text in batch["text"][rows]
-                ]
-                texts = Block(np.concatenate(lists), bounds_of([len(one) for one in lists]))
-                yield batch[rows], pa.array(list(numbers), pa.string()), texts
+                cells = [list_array(one, [0, len(one)]) for one in self._parts(known, batch[rows])]
+                yield pa.record_batch(cells, ["shared", "others", "docs"])
+
+    def _parts(self, known: pa.Table, rows: pa.RecordBatch) -> tuple[pa.Array, ...]:
+        """The ids of each run of ``known`` words, the other distinct words, and the documents.
+
+        A document lists its ``parts`` by their places among the first two.
+        """
+        words, texts = split_words(rows["text"])
+        numbers = pc.index_in(known["word"], words)
+        ids = known["ids"].filter(numbers.is_valid()).combine_chunks()
+        entries = np.full(len(words), -1, np.int32)
+        entries[numbers.drop_null().to_numpy()] = np.arange(len(ids))
+        is_other = entries[texts.symbols] < 0
+
+        heads = np.append(is_other, True) | np.append(True, is_other)
+        heads[texts.bounds] = True
+        starts, known_heads = np.flatnonzero(heads[:-1]), heads[np.append(~is_other, True)]
+        in_order = ids.take(entries[texts.symbols[~is_other]])
+        runs = list_array(in_order.values, in_order.offsets.filter(known_heads))
+        other_places = len(runs) + np.cumsum(entries < 0)[texts.symbols[starts]]
+        places = np.where(is_other[starts], other_places, np.cumsum(~is_other[starts])) - 1
+        parts = list_array(places.astype(np.int32), np.searchsorted(starts, texts.bounds))
+        docs = struct_array(kept=rows["kept"], parts=parts)
+        return runs, self._spelled(words.filter(entries < 0)), docs
 
     def _spelled(self, words: pa.Array) -> pa.BinaryArray:
         spelling = byte_block(words)
