@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import list_array, mix, owners_of, run_bounds
+from shelfcast.llm.arrays import bounds_of, list_array, mix, owners_of
 from shelfcast.llm.corpus import attach, store, unused_name
 from shelfcast.llm.groups import member_pairs, tiled, whole_groups
 from shelfcast.llm.texts import Block, distinct_counts, shingle_block, text_function, valid_text
@@ -53,31 +53,23 @@ def hamming_neighbours(docs: DataFrame, radius: int = 6, tile_rows: int = 1_024)
     is a table for each choice of two blocks, keyed by them. A bucket of a table that has more than
     ``tile_rows`` fingerprints is compared in tiles.
     """
-    known = docs.select("fingerprint").where(F.col("fingerprint").isNotNull()).distinct()
-    high, low = _halves(F.col("fingerprint"))
-    distinct = store(known.select(high.alias("high"), low.alias("low")), "fingerprints")
-    masks = table_masks(radius)
-    keys = [
-        F.xxhash64(F.lit(table), F.col("high").bitwiseAND(upper), F.col("low").bitwiseAND(lower))
-        for table, (upper, lower) in enumerate(masks.view(np.int64).tolist())
-    ]
-    entries = distinct.select("high", "low", F.posexplode(F.array(keys)).alias("table", "bucket"))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("blocks"))
-    sized = entries.join(store(sizes.where("blocks > 1"), "crowded-buckets"), "bucket", "left")
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiles = tiled(sized, "bucket", F.pmod(F.xxhash64("high", "low"), blocks), blocks)
-    found = tiles.mapInArrow(partial(_compare, masks, radius), "own binary, others array<binary>")
+    tiles = _table_tiles(docs, radius, tile_rows)
+    found = tiles.mapInArrow(partial(_neighbour_lists, radius), "own binary, others array<binary>")
     return found.select(
         F.lower(F.hex("own")).alias("fingerprint"),
         F.transform("others", lambda other: F.lower(F.hex(other))).alias("neighbours"),
     )
 
 
-def count_neighbours(docs: DataFrame, radius: int = 6) -> DataFrame:
-    """Add ``n_neighbours``: how many other fingerprints lie within ``radius`` bits of the row's."""
-    lists = hamming_neighbours(docs, radius).groupBy(F.col("fingerprint").alias("key"))
+def count_neighbours(docs: DataFrame, radius: int = 6, tile_rows: int = 1_024) -> DataFrame:
+    """Add ``n_neighbours``: how many ``hamming_neighbours`` the fingerprint has; 0 for null.
+
+    Pairs are counted where they are found, so a large group of near copies makes no large table.
+    """
+    tiles = _table_tiles(docs, radius, tile_rows)
+    parts = tiles.mapInArrow(partial(_neighbour_counts, radius), "own binary, count long")
+    counts = parts.groupBy(F.lower(F.hex("own")).alias("key")).agg(F.sum("count").alias("count"))
     name = unused_name(docs, "neighbours")
-    counts = lists.agg(F.sum(F.size("neighbours")).alias("count"))
     joined = attach(docs, F.col("fingerprint"), counts, name)
     return joined.withColumn("n_neighbours", F.coalesce(F.col(name)["count"], F.lit(0))).drop(name)
 
@@ -89,6 +81,21 @@ def table_masks(radius: int) -> np.ndarray:
     return np.packbits(keys, axis=1).view(">u8").astype(np.uint64)
 
 
+def _table_tiles(docs: DataFrame, radius: int, tile_rows: int) -> DataFrame:
+    known = docs.select("fingerprint").where(F.col("fingerprint").isNotNull()).distinct()
+    high, low = _halves(F.col("fingerprint"))
+    distinct = store(known.select(high.alias("high"), low.alias("low")), "fingerprints")
+    keys = [
+        F.xxhash64(F.lit(table), F.col("high").bitwiseAND(upper), F.col("low").bitwiseAND(lower))
+        for table, (upper, lower) in enumerate(table_masks(radius).view(np.int64).tolist())
+    ]
+    entries = distinct.select("high", "low", F.posexplode(F.array(keys)).alias("table", "bucket"))
+    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("blocks"))
+    sized = entries.join(store(sizes.where("blocks > 1"), "crowded-buckets"), "bucket", "left")
+    blocks = F.coalesce("blocks", F.lit(1))
+    return tiled(sized, "bucket", F.pmod(F.xxhash64("high", "low"), blocks), blocks)
+
+
 def _halves(digits: Column) -> list[Column]:
     """A fingerprint as two signed 64-bit integers."""
     return [F.conv(F.substring(digits, start, 16), 16, -10).cast("long") for start in (1, 17)]
@@ -113,10 +120,12 @@ def _as_binary(rows: np.ndarray) -> pa.BinaryArray:
     return Block(rows.ravel().view(np.uint8), np.arange(len(rows) + 1) * BITS // 8).to_binary()
 
 
-def _compare(
-    masks: np.ndarray, radius: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The close pairs of each tile; only the first table in which a pair meets reports it."""
+def _close_pairs(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Fingerprints, and the places of close pairs among them, in both directions.
+
+    Only the first table in which a pair meets reports it.
+    """
+    masks = table_masks(radius)
     for rows, bounds in whole_groups(batches, "tile", ENTRIES_AT_ONCE):
         bits = np.column_stack([rows["high"], rows["low"]]).view(np.uint64)
         tables, spelled = rows["table"].to_numpy(), _as_binary(bits.astype(">u8"))
@@ -125,12 +134,18 @@ def _compare(
             left, right = left[close], right[close]
             differing = ((bits[left] ^ bits[right])[:, None] & masks).any(axis=2)
             first = (differing.argmin(axis=1) == tables[left]) & (tables[left] == tables[right])
-            own, others = (np.append(a[first], b[first]) for a, b in ((left, right), (right, left)))
-            order = np.argsort(own, kind="stable")
-            lists = run_bounds(own[order])
-            yield pa.record_batch(
-                {
-                    "own": spelled.take(own[order[lists[:-1]]]),
-                    "others": list_array(spelled.take(others[order]), lists),
-                }
-            )
+            left, right = left[first], right[first]
+            yield spelled, np.append(left, right), np.append(right, left)
+
+
+def _neighbour_lists(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for spelled, own, others in _close_pairs(radius, batches):
+        places, counts = np.unique(own, return_counts=True)
+        lists = list_array(spelled.take(others[np.argsort(own)]), bounds_of(counts))
+        yield pa.record_batch({"own": spelled.take(places), "others": lists})
+
+
+def _neighbour_counts(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for spelled, own, _ in _close_pairs(radius, batches):
+        places, counts = np.unique(own, return_counts=True)
+        yield pa.record_batch({"own": spelled.take(places), "count": counts})
