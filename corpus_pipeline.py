@@ -32,17 +32,18 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Cuts keep characters whole, and ``n_chars`` follows them. Null and empty texts stay as they are.
     """
-    row = F.col("row").withField("text", F.col("kept").cast("string"))
-    if "n_chars" in docs.columns:
-        length = F.length(F.col("kept").cast("string")).cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", length)
     # The text travels beside the row and not in it, so that it is shuffled only once.
-    light = _wrapped(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
+    row, kept = F.col("row"), F.col("kept").cast("string")
+    light = _wrapped(docs).withColumn("row", row.withField("text", F.lit("")))
     untouched = F.col("n_removed") == 0
-    cut = remove_repeated_bytes(light, whole_characters=True)
-    left = cut.where(untouched | (F.col("n_removed") < F.col("n_bytes")))
-    result = F.when(untouched, F.col("row").withField("text", F.col("text"))).otherwise(row)
-    return left.select(result.alias("row")).select("row.*")
+    cut = remove_repeated_bytes(light, whole_characters=True).where(untouched | (kept != ""))
+
+    shortened = row.withField("text", kept)
+    if "n_chars" in docs.columns:
+        length = F.length(kept).cast(docs.schema["n_chars"].dataType)
+        shortened = shortened.withField("n_chars", length)
+    result = F.when(untouched, row.withField("text", F.col("text"))).otherwise(shortened)
+    return cut.select(result.alias("row")).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
