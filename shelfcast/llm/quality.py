@@ -123,10 +123,10 @@ def fit_quality_model(
     Without any such document, the model scores every text 0.5.
     """
     sample = store(labelled_sample(docs, labels, settings.max_training_rows), "quality-sample")
-    shards = sample.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(settings.shards)))
+    shards = sample.repartitionById(settings.shards, F.pmod(F.hash("doc_id"), settings.shards))
     model = QualityModel.untrained(settings)
     for phase in range(settings.averagings):
-        fitted = shards.groupBy("shard").applyInArrow(_shard_trainer(model, phase), "vector binary")
+        fitted = shards.mapInArrow(_shard_trainer(model, phase), "vector binary")
         vectors = [np.frombuffer(row.vector, np.float32) for row in fitted.collect()]
         if vectors:
             model = model.with_vector(np.mean(vectors, axis=0, dtype=np.float64).astype(np.float32))
@@ -177,6 +177,8 @@ def _shard_trainer(start: QualityModel, phase: int):
                 ids, labels = batch["doc_id"][rows].to_pylist(), batch["label"][rows].to_pylist()
                 features = _slot_shares(batch["text"][rows], settings)
                 examples.update(zip(ids, zip(features, labels, strict=True), strict=True))
+        if not examples:
+            return
         model = start.with_vector(start.to_vector())
         order = np.random.default_rng([settings.seed, phase]).permutation(sorted(examples))
         for step, doc_id in enumerate(np.resize(order, settings.steps), phase * settings.steps):
