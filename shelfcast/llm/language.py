@@ -40,6 +40,8 @@ UNDETERMINED = "und"
 HASH_BITS = 45
 GRAM_BITS = 48
 GRAM_MASK = 2**GRAM_BITS - 1
+# A language's n-grams are ranked in this many heats first, which bounds the rows of the final.
+HEATS = 16
 
 
 @dataclass(frozen=True)
@@ -72,9 +74,10 @@ def fit_language_profiles(
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", valid_text().alias("text"))
     counter = partial(_language_counts, settings.longest_gram)
     counts = labelled.mapInArrow(counter, "lang string, gram long, uses long")
-    totals = counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "gram"))
-    top = totals.withColumn("place", place).where(F.col("place") <= settings.language_grams)
+    top = counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
+    for rivals in (["lang", F.col("gram") % HEATS], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*rivals).orderBy(F.desc("uses"), "gram"))
+        top = top.withColumn("place", place).where(F.col("place") <= settings.language_grams)
     found = top.limit(settings.max_languages * settings.language_grams + 1).collect()
 
     languages, rows = np.unique(np.array([row.lang for row in found], object), return_inverse=True)
