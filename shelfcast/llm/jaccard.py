@@ -127,8 +127,8 @@ def _exact_links(members: DataFrame, settings: JoinSettings) -> DataFrame:
     central = F.col("is_central")
 
     def blocks(chosen: Column) -> Column:
-        size = F.sum(F.when(chosen, F.octet_length("text")).otherwise(0))
-        return F.ceil(F.greatest(F.count_if(chosen) / settings.tile_rows, size / BLOCK_TEXT_BYTES))
+        rows, size = F.count_if(chosen), F.sum(F.when(chosen, F.octet_length("text")))
+        return F.least(F.ceil(F.greatest(rows / settings.tile_rows, size / BLOCK_TEXT_BYTES)), rows)
 
     layouts = members.groupBy(F.col("cluster").alias("key")).agg(
         blocks(~central).alias("outer"),
