@@ -22,15 +22,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from shelfcast.llm.arrays import list_array, struct_array
 from shelfcast.llm.corpus import store
-from shelfcast.llm.pretokens import split_words
+from shelfcast.llm.pretokens import joinable_bytes, split_words
 from shelfcast.llm.texts import Block, byte_block, row_slices, valid_text
-from shelfcast.session import parallelism
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -43,8 +43,10 @@ NO_MERGE = "~"
 PACKED_BYTES = 2**22
 # The bounds of the sample and of the words that every task receives. They change only the speed.
 SAMPLE_DOCS = 40_000
-MAX_SHARED_WORDS = 2**20
+MAX_SHARED_BYTES = 2**24
 MAX_SHARED_WORD_BYTES = 32
+SHARED_FILES = 24
+SHARED_WORDS = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -64,7 +66,8 @@ def encode(
     """
     rows = docs.select(F.struct(*keep).alias("kept"), valid_text().alias("text"))
     byte_symbols = "".join(_symbol(ranks[bytes([byte])]) for byte in range(256)).encode()
-    packer, merges = _Packer(np.frombuffer(byte_symbols, np.uint32)), _merge_map(ranks)
+    packer = _Packer(np.frombuffer(byte_symbols, np.uint32), joinable_bytes(ranks))
+    merges = _merge_map(ranks)
     document = StructType([rows.schema["kept"]]).add("parts", ArrayType(IntegerType()))
     batch = StructType.fromDDL("shared array<array<int>>, others array<binary>")
     pack = partial(packer.pack, _shared_words(rows, packer, merges))
@@ -101,14 +104,18 @@ def _concatenated(token_ids: Column, pieces: dict[int, bytes]) -> Column:
     return F.array_join(spelled, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
-def _shared_words(rows: DataFrame, packer: "_Packer", merges: Column) -> pa.Table:
-    """Each short ``word`` of a sample of the texts, with its ``ids``."""
+def _shared_words(rows: DataFrame, packer: "_Packer", merges: Column) -> list[bytes]:
+    """Parquet files with the short words of a sample and their ids, up to ``MAX_SHARED_BYTES``."""
     sample = rows.select("text").sample(min(1.0, SAMPLE_DOCS / max(rows.count(), 1)), seed=0)
     words = sample.mapInArrow(packer.distinct_words, "word binary, symbols binary")
     short = words.where(F.octet_length("word") <= MAX_SHARED_WORD_BYTES)
-    distinct = short.repartition(parallelism(rows.sparkSession), "word").distinct()
+    distinct = short.repartition(SHARED_FILES, "word").distinct().sortWithinPartitions("word")
     encoded = distinct.select("word", _token_ids(_merged(F.col("symbols"), merges)).alias("ids"))
-    return store(encoded, "word-tokens").limit(MAX_SHARED_WORDS).toArrow()
+    paths = store(encoded, "word-tokens").inputFiles()
+    files = rows.sparkSession.read.format("binaryFile").load(paths)
+    sizes = dict(files.select("path", "length").collect())
+    fitting = np.searchsorted(np.cumsum(list(sizes.values())), MAX_SHARED_BYTES)
+    return [row.content for row in files.where(F.col("path").isin(list(sizes)[:fitting])).collect()]
 
 
 def _symbol(rank: int) -> str:
@@ -183,14 +190,18 @@ class _Packer:
     """Splits texts into words, and spells words with the symbols of single bytes."""
 
     byte_symbols: np.ndarray
+    joinable: np.ndarray
 
     def distinct_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_slices(batch["text"], PACKED_BYTES):
-                words, _ = split_words(batch["text"][rows])
+                words, _ = split_words(batch["text"][rows], self.joinable)
                 yield pa.record_batch({"word": words, "symbols": self._spelled(words)})
 
-    def pack(self, known: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(self, files: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator:
+        tables = (pq.ParquetFile(pa.BufferReader(file)).read(use_threads=False) for file in files)
+        parts = [table.cast(SHARED_WORDS) for table in tables]
+        known = pa.concat_tables([SHARED_WORDS.empty_table(), *parts])
         for batch in batches:
             for rows in row_slices(batch["text"], PACKED_BYTES):
                 cells = [list_array(one, [0, len(one)]) for one in self._parts(known, batch[rows])]
@@ -201,7 +212,7 @@ class _Packer:
 
         A document lists its ``parts`` by their places among the first two.
         """
-        words, texts = split_words(rows["text"])
+        words, texts = split_words(rows["text"], self.joinable)
         numbers = pc.index_in(known["word"], words)
         ids = known["ids"].filter(numbers.is_valid()).combine_chunks()
         entries = np.full(len(words), -1, np.int32)

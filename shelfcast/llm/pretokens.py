@@ -4,6 +4,8 @@ The split is that of ``SPLIT_PATTERN``, worked out for a whole block of texts at
 classes of its characters, which is many times faster than matching the pattern word by word.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import regex
@@ -19,16 +21,28 @@ CLASSES = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)")
 WHITE_SPACE = 1
 
 
-def split_words(texts: pa.Array) -> tuple[pa.BinaryArray, Block]:
-    """The distinct words of valid ``texts`` as bytes, and each text as the numbers of its words."""
-    block = byte_block(texts)
-    parts = [_word_starts(texts[rows]) + block.bounds[rows.start] for rows in row_slices(texts)]
+def joinable_bytes(tokens: Iterable[bytes]) -> np.ndarray:
+    """For every two bytes, whether some token has them side by side."""
+    joinable = np.zeros((256, 256), bool)
+    for token in tokens:
+        joinable[list(token[:-1]), list(token[1:])] = True
+    return joinable
+
+
+def split_words(texts: pa.Array, joinable: np.ndarray) -> tuple[pa.BinaryArray, Block]:
+    """The distinct words of valid ``texts`` as bytes, and each text as the numbers of its words.
+
+    Words are also cut between bytes that are not ``joinable``. No merge could cross such a cut, so
+    the tokens stay the same, while words get shorter and fewer of them are distinct.
+    """
+    block, slices = byte_block(texts), row_slices(texts)
+    parts = [_word_starts(texts[rows], joinable) + block.bounds[rows.start] for rows in slices]
     bounds = np.concatenate([*parts, block.bounds[-1:]])
     words = Block(block.symbols, bounds).to_binary().dictionary_encode()
     return words.dictionary, Block(words.indices.to_numpy(), np.searchsorted(bounds, block.bounds))
 
 
-def _word_starts(texts: pa.Array) -> np.ndarray:
+def _word_starts(texts: pa.Array, joinable: np.ndarray) -> np.ndarray:
     block = byte_block(texts)
     offsets = np.flatnonzero(block.symbols & 0xC0 != 0x80)
     points = np.frombuffer(block.symbols.tobytes().decode().encode("utf-32-le"), np.uint32)
@@ -50,4 +64,7 @@ def _word_starts(texts: pa.Array) -> np.ndarray:
             found = found[~edges[found + place]]
             found = found[points[found + place] == ord(letter)]
         heads[found + 1], heads[found + 1 + len(ending)] = False, True
-    return offsets[heads[:-1]]
+
+    starts = ~joinable[np.roll(block.symbols, 1), block.symbols]
+    starts[offsets[heads[:-1]]] = True
+    return np.flatnonzero(starts)

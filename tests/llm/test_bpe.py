@@ -4,6 +4,7 @@ import hashlib
 import random
 import struct
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -23,7 +24,7 @@ AWKWARD = [
     "a  b   \n\n c \t\r\n d\x1c\x1f \x85\u00a0 \u3000e  ",
     "1234567890 ١٢٣ ½ 3.14e-10 <|endoftext|>",
     "=" * 999 + " " + "ab" * 301 + " " + "abc" * 200 + " " * 77 + "\n" * 33,
-    "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyzé", k=700)),
+    "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyzé", k=50_000)),
     "".join(map(chr, random.Random(2).sample(range(0x800), 0x800))),
 ]
 
@@ -44,15 +45,15 @@ def expected_ids(ranks):
 @settings(deadline=None, max_examples=1000)
 @given(st.lists(st.text("'' stmdrevlS1.\n\x85é", max_size=12) | st.text(), min_size=1, max_size=5))
 def test_words_are_the_matches_of_the_split_pattern(texts):
-    words, block = split_words(pa.array(texts))
+    words, block = split_words(pa.array(texts), joinable=np.ones((256, 256), bool))
     for text, start, end in zip(texts, block.bounds, block.bounds[1:], strict=False):
         found = words.take(block.symbols[start:end]).cast(pa.string()).to_pylist()
         assert found == regex.findall(SPLIT_PATTERN, text)
 
 
-@pytest.mark.parametrize("shared_words", [0, 100])
-def test_ids_are_those_of_tiktoken(spark, ranks, expected_ids, monkeypatch, shared_words):
-    monkeypatch.setattr(bpe, "MAX_SHARED_WORDS", shared_words)
+@pytest.mark.parametrize("shared_bytes", [0, 2**14])
+def test_ids_are_those_of_tiktoken(spark, ranks, expected_ids, monkeypatch, shared_bytes):
+    monkeypatch.setattr(bpe, "MAX_SHARED_BYTES", shared_bytes)
     docs = documents(spark, enumerate([*AWKWARD, *(prose(seed, 50) for seed in range(6))]))
     for row in bpe.encode(docs, ranks, keep=["text"]).collect():
         assert row.token_ids == expected_ids(row.text)
