@@ -3,6 +3,7 @@
 A table of archives has one row for each file: its name as ``archive``, and its ``content``.
 """
 
+import gzip
 import hashlib
 import math
 import re
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfcast.llm.texts import text_function
 from shelfcast.sources.folders import SharedPath
 
 RECORD_END = b"\r\n\r\n"
@@ -22,6 +24,7 @@ RECORD_START = re.compile(rb"WARC/1\.[01]\r\n|" + GZIP_MAGIC)
 HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
 FIELD = re.compile(rb"(?m)^([\w-]+):[ \t]*([^\r\n]*)")
 INFLATE_BYTES = 2**14
+GZIP_LEVEL = 6
 
 INDEX = pa.schema(
     {
@@ -36,24 +39,32 @@ INDEX = pa.schema(
 
 
 def pack_pages(pages: DataFrame, captured_at: str, pages_per_archive: int = 500) -> DataFrame:
-    """Archives of about ``pages_per_archive`` resource records each, dealt by a hash of the page.
+    """Archives of about ``pages_per_archive`` gzipped resource records, dealt by their hashes.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. ``captured_at`` is
     an ISO 8601 time. A null ``html`` is empty and a null ``url`` is ``about:blank``. A record's id
     is a hash of all three columns, so ids may be null or repeated, and equal rows are one record.
     """
     archives = max(math.ceil(pages.count() / pages_per_archive), 1)
-    records = pages.select(_resource_record(captured_at).alias("record"))
-    name = F.format_string("%06d.warc", F.pmod(F.xxhash64("record"), F.lit(archives)))
-    content = F.array_join(F.sort_array(F.collect_set("record")), "").cast("binary")
-    return records.groupBy(name.alias("archive")).agg(content.alias("content"))
+    member = text_function(_gzip_members, "binary")(_resource_record(captured_at).cast("binary"))
+    # Only strings can be joined or written as files; the casts leave the bytes as they are.
+    members = pages.select(member.cast("string").alias("member"))
+    name = F.format_string("%06d.warc.gz", F.pmod(F.xxhash64("member"), F.lit(archives)))
+    content = F.array_join(F.sort_array(F.collect_set("member")), "").cast("binary")
+    return members.groupBy(name.alias("archive")).agg(content.alias("content"))
 
 
 def write_archives(archives: DataFrame, folder: str) -> None:
-    """Write each plain archive as the only file of ``archive=<name>`` in a new ``folder``."""
-    unterminated = F.substring("content", 1, F.length("content") - len(RECORD_END))
-    files = archives.select("archive", unterminated.cast("string"))
-    files.write.partitionBy("archive").text(folder, lineSep=RECORD_END.decode())
+    """Write each gzipped archive as the only file of ``archive=<name>`` in a new ``folder``.
+
+    Spark ends every row with a separator, so the zero that ends a gzip member of under 16 MB is
+    written as that. An archive that ends otherwise gets an empty member at its end.
+    """
+    content, zero = F.col("content"), F.lit(b"\0")
+    padded = F.concat(content, F.lit(gzip.compress(b"", mtime=0)))
+    whole = F.when(F.endswith(content, zero), content).otherwise(padded)
+    files = archives.select("archive", F.substring(whole, 1, F.length(whole) - 1).cast("string"))
+    files.write.partitionBy("archive").text(folder, lineSep="\0")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +107,11 @@ def _resource_record(captured_at: str) -> Column:
     return F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit(""), body, F.lit(""), F.lit(""))
 
 
+def _gzip_members(records: pa.Array) -> pa.Array:
+    members = [gzip.compress(record, GZIP_LEVEL, mtime=0) for record in records.to_pylist()]
+    return pa.array(members, pa.binary())
+
+
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, cell in zip(batch["archive"].to_pylist(), batch["content"], strict=True):
