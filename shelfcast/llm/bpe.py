@@ -11,7 +11,6 @@ occurrences of a pair at once, so a long run of one character takes few steps.
 """
 
 import base64
-import json
 import os
 import zlib
 from collections.abc import Callable, Iterator, Sequence
@@ -23,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
@@ -31,6 +30,7 @@ from shelfcast.llm.arrays import list_array, struct_array
 from shelfcast.llm.corpus import store
 from shelfcast.llm.pretokens import joinable_bytes, split_words
 from shelfcast.llm.texts import Block, byte_block, row_slices, valid_text
+from shelfcast.session import small_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -97,10 +97,9 @@ def packed_ids(token_ids: Column, ranks: dict[bytes, int]) -> Column:
 
 
 def _concatenated(token_ids: Column, pieces: dict[int, bytes]) -> Column:
-    encoded = {rank: base64.b64encode(piece).decode() for rank, piece in pieces.items()}
-    table = _literal(list(map(encoded.get, range(max(pieces) + 1))), "array<binary>")
     # Only strings can be joined; the casts leave the bytes as they are, valid UTF-8 or not.
-    spelled = F.transform(token_ids, lambda token: F.get(table.cast("array<string>"), token))
+    table = _literal(list(map(pieces.get, range(max(pieces) + 1))))
+    spelled = F.transform(token_ids, lambda token: F.get(table, token))
     return F.array_join(spelled, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
@@ -122,9 +121,19 @@ def _symbol(rank: int) -> str:
     return chr(FIRST_SYMBOL + rank)
 
 
-def _literal(value: list, kind: str) -> Column:
-    """A large constant as one expression, which the optimizer folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), kind)
+def _literal(values: list[bytes | None]) -> Column:
+    """A literal array of strings with these bytes, held in Spark's compact row format.
+
+    Spark prints an ordinary array literal into every copy of a plan that it logs or keeps, which
+    for a vocabulary costs tens of megabytes a query. This kind it prints as a short reference.
+    """
+    spark = SparkSession.active()
+    one_row = small_table(spark, [(values,)], "cells array<binary>")
+    strings = one_row.select(F.col("cells").cast("array<string>"))._jdf
+    array = strings.queryExecution().executedPlan().executeCollect()[0].getArray(0)
+    sql = spark._jvm.org.apache.spark.sql
+    literal = sql.catalyst.expressions.Literal(array, strings.schema().head().dataType())
+    return Column(sql.classic.ExpressionUtils.column(literal))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -140,7 +149,7 @@ def _merge_map(ranks: dict[bytes, int]) -> Column:
             if token[:cut] in ranks and token[cut:] in ranks:
                 pair = _symbol(ranks[token[:cut]]) + _symbol(ranks[token[cut:]])
                 buckets[zlib.crc32(pair.encode()) % MAP_BUCKETS] += f"{pair}={_symbol(rank)},"
-    return _literal(buckets, "array<string>")
+    return _literal([bucket.encode() for bucket in buckets])
 
 
 def _symbol_starts(word: Column, spare: int = 0) -> Column:
