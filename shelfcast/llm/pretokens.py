@@ -8,17 +8,32 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 from shelfcast.llm.arrays import run_heads
-from shelfcast.llm.texts import SPACE, Block, byte_block, row_slices, translate
+from shelfcast.llm.texts import SPACE, Block, byte_block, row_slices
 
 # The split pattern that goes with the rank files: contractions, letters, digits, symbols, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-# A character's class is the number of the group that matches it.
-CLASSES = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)")
-WHITE_SPACE = 1
+SYMBOL, WHITE_SPACE, LETTER, NUMBER = range(4)
+# The file, group, record and unit separators: white space to Arrow, but not to Unicode.
+SEPARATORS = range(0x1C, 0x20)
+
+
+def character_classes(points: np.ndarray) -> np.ndarray:
+    """The class of each code point, by Arrow's Unicode tables.
+
+    These agree with tiktoken's. Python's own are older and those of the ``regex`` package newer,
+    so either would split words with recently encoded letters in other places.
+    """
+    present = np.setdiff1d(np.flatnonzero(np.bincount(points)), SEPARATORS)
+    characters = pa.array(map(chr, present), pa.string())
+    tests = {WHITE_SPACE: pc.utf8_is_space, LETTER: pc.utf8_is_alpha, NUMBER: pc.utf8_is_numeric}
+    classes = np.full(points.max(initial=0) + 1, SYMBOL, np.uint8)
+    for kind, test in tests.items():
+        classes[present[np.asarray(test(characters))]] = kind
+    return classes.take(points)
 
 
 def joinable_bytes(tokens: Iterable[bytes]) -> np.ndarray:
@@ -46,7 +61,7 @@ def _word_starts(texts: pa.Array, joinable: np.ndarray) -> np.ndarray:
     block = byte_block(texts)
     offsets = np.flatnonzero(block.symbols & 0xC0 != 0x80)
     points = np.frombuffer(block.symbols.tobytes().decode().encode("utf-32-le"), np.uint32)
-    classes = translate(points, lambda character: CLASSES.match(character).lastindex, np.uint8)
+    classes = character_classes(points)
     edges = np.zeros(len(points) + 1, bool)
     edges[np.searchsorted(offsets, block.bounds)] = True
     heads = np.append(run_heads(classes), True) | edges

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfcast.llm import bpe, queries
+from shelfcast.llm import bpe, pretokens, queries
 from shelfcast.llm.corpus import read_table
 from shelfcast.llm.pretokens import SPLIT_PATTERN, split_words
 from shelfcast.session import small_table
@@ -26,7 +26,26 @@ AWKWARD = [
     "=" * 999 + " " + "ab" * 301 + " " + "abc" * 200 + " " * 77 + "\n" * 33,
     "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyzé", k=50_000)),
     "".join(map(chr, random.Random(2).sample(range(0x800), 0x800))),
+    # Letters and digits of Unicode 16 and 17, which decide whether a contraction follows.
+    "\u1c89's \U00010d40'll \ua7ce's \U000323b0've \U00011de0'd",
 ]
+ALL_CHARACTERS = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+
+
+def matched_by_tiktoken(pattern):
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding(
+        "bytes", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+    )
+    return bytes(library.encode_ordinary(ALL_CHARACTERS)).decode()
+
+
+@pytest.fixture(scope="module")
+def too_new():
+    """A symbol in place of each letter or digit that ``regex`` knows and tiktoken does not."""
+    pattern = r"[\p{L}\p{N}]"
+    newer = set(regex.findall(pattern, ALL_CHARACTERS)) - set(matched_by_tiktoken(pattern))
+    return str.maketrans(dict.fromkeys(newer, "#"))
 
 
 @pytest.fixture(scope="module")
@@ -44,11 +63,22 @@ def expected_ids(ranks):
 
 @settings(deadline=None, max_examples=1000)
 @given(st.lists(st.text("'' stmdrevlS1.\n\x85é", max_size=12) | st.text(), min_size=1, max_size=5))
-def test_words_are_the_matches_of_the_split_pattern(texts):
+def test_words_are_the_matches_of_the_split_pattern(too_new, texts):
     words, block = split_words(pa.array(texts), joinable=np.ones((256, 256), bool))
     for text, start, end in zip(texts, block.bounds, block.bounds[1:], strict=False):
         found = words.take(block.symbols[start:end]).cast(pa.string()).to_pylist()
-        assert found == regex.findall(SPLIT_PATTERN, text)
+        matches = regex.finditer(SPLIT_PATTERN, text.translate(too_new))
+        assert found == [text[slice(*match.span())] for match in matches]
+
+
+@pytest.mark.parametrize(
+    ("pattern", "kind"),
+    [(r"\s", pretokens.WHITE_SPACE), (r"\p{L}", pretokens.LETTER), (r"\p{N}", pretokens.NUMBER)],
+)
+def test_every_character_has_the_class_that_tiktoken_gives_it(pattern, kind):
+    points = np.frombuffer(ALL_CHARACTERS.encode("utf-32-le"), np.uint32)
+    found = points[pretokens.character_classes(points) == kind]
+    assert found.tolist() == list(map(ord, matched_by_tiktoken(pattern)))
 
 
 @pytest.mark.parametrize("shared_bytes", [0, 2**14])
