@@ -2,8 +2,8 @@
 
 By the q-gram lemma, text within ``k`` edits of a passage of ``n`` characters shares at least
 ``n + 1 - q * (k + 1)`` of its q-grams, all on ``k + 1`` neighbouring diagonals. Shared q-grams are
-counted in overlapping bands of diagonals, and only the bands that reach that bound are aligned.
-The filter loses no match.
+counted in overlapping bands of diagonals. A window slides along each band one character at a time,
+and every passage that reaches that bound there is aligned. The filter loses no match.
 """
 
 import math
@@ -13,6 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,9 @@ from shelfcast.llm.texts import (
 CHARACTERS_AT_ONCE = 2**18
 HITS_AT_ONCE = 2**20
 ALIGNMENTS_AT_ONCE = 2**12
-# The number of passages that tasks hold at once may exceed its target by this factor.
+# A long item is indexed in pieces that overlap, so that each of its passages lies in exactly one.
+PASSAGES_PER_PIECE = 2**9
+# The item text that tasks hold at once may exceed its target by this factor.
 BLOCK_SLACK = 2
 
 
@@ -49,10 +52,11 @@ BLOCK_SLACK = 2
 class LeakSettings:
     """What counts as a leak.
 
-    Items are cut into passages of ``passage_chars`` that overlap by half; a shorter item is one
+    Any ``passage_chars`` consecutive characters of an item are a passage; a shorter item is one
     passage, unless it is under ``min_chars`` and could match by chance. A passage may differ by
     ``error_rate`` edits a character, as far as the lemma still demands half of ``q`` q-grams. The
-    corpus is read once for every ``block_passages`` passages, which bounds the index in a task.
+    corpus is read once for each block of item text as long as ``block_passages`` passages laid end
+    to end, which bounds the index in a task.
     """
 
     passage_chars: int = 100
@@ -77,17 +81,17 @@ def find_leaks(
     Each row is judged on its whole text alone, so ids may be null or repeated. Null and empty
     texts, in either table, match nothing. Columns named like the results are replaced.
     """
-    cutter = text_function(lambda texts: _passages(texts, settings), "array<binary>")
-    cut = benchmark.select("item_id", F.explode(cutter(valid_text())).alias("passage"))
-    passages = store(cut.withColumn("passage_key", F.xxhash64("passage")), "passages")
+    cutter = text_function(lambda texts: _pieces(texts, settings), "array<binary>")
+    cut = benchmark.select("item_id", F.explode(cutter(valid_text())).alias("piece"))
+    pieces = store(cut.withColumn("piece_key", F.xxhash64("piece")), "pieces")
     texts = docs.select(row_key().alias("key"), valid_text().alias("text"))
-    schema = "key struct<doc_id: long, text_hash: long>, passage_key long, edits long, end long"
+    schema = "key struct<doc_id: long, text_hash: long>, piece_key long, edits long, end long"
     found = [
         store(texts.mapInArrow(PassageIndex(block, settings).search, schema), "leaks")
-        for block in _passage_blocks(passages, settings.block_passages)
+        for block in _piece_blocks(pieces, settings.block_passages * settings.passage_chars)
     ]
-    items = passages.select("passage_key", "item_id").distinct()
-    matches = reduce(DataFrame.union, found).join(items, "passage_key")
+    items = pieces.select("piece_key", "item_id").distinct()
+    matches = reduce(DataFrame.union, found).join(items, "piece_key")
     closest = matches.groupBy("key", "item_id").agg(F.min(F.struct("edits", "end")).alias("best"))
     leak = F.struct("item_id", "best.edits", "best.end")
     by_document = closest.groupBy("key").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
@@ -109,65 +113,97 @@ def normalized(texts: pa.Array) -> tuple[Block, np.ndarray]:
 
 
 class PassageIndex:
-    """The q-grams of some passages, in a hash table."""
+    """The q-grams of some pieces of items, in a hash table."""
 
-    def __init__(self, passages: list, settings: LeakSettings):
+    def __init__(self, pieces: list, settings: LeakSettings):
         self._q = settings.q
-        self._keys = np.array([row.passage_key for row in passages], np.int64)
-        self._lengths = np.array([len(row.passage) // 4 for row in passages], np.int64)
-        self._points = np.frombuffer(b"".join(row.passage for row in passages), np.uint32)
+        self._keys = np.array([row.piece_key for row in pieces], np.int64)
+        self._lengths = np.array([len(row.piece) // 4 for row in pieces], np.int64)
+        self._points = np.frombuffer(b"".join(row.piece for row in pieces), np.uint32)
         self._starts = bounds_of(self._lengths)[:-1]
-        self._budgets = settings.edit_budgets(self._lengths)
-        self._needed = self._lengths + 1 - self._q * (self._budgets + 1)
+        self._passage_lengths = np.minimum(self._lengths, settings.passage_chars)
+        self._budgets = settings.edit_budgets(self._passage_lengths)
+        self._needed = self._passage_lengths + 1 - self._q * (self._budgets + 1)
         self._most_edits = int(self._budgets.max(initial=0))
         # A band is two steps wide, so any k + 1 neighbouring diagonals lie within one band.
         self._step_bits = self._most_edits.bit_length()
+        self._offset_bits = int(self._lengths.max(initial=0)).bit_length()
         self._reach = settings.passage_chars + (4 << self._step_bits)
+        self._gap = (1 << self._offset_bits) + (4 << self._step_bits)
 
         counts = self._lengths - self._q + 1
         grams = self._grams(self._points)[ragged(self._starts, counts)]
         order = np.argsort(grams)
         self._entry_grams = grams[order]
-        self._entry_passages = owners_of(counts)[order].astype(np.int32)
+        self._entry_pieces = owners_of(counts)[order].astype(np.int32)
         self._entry_offsets = ragged(0, counts)[order].astype(np.int32)
         self._slot_bits = len(grams).bit_length() + 2
         sizes = np.bincount(self._slots(grams), minlength=2**self._slot_bits)
         self._slot_bounds = bounds_of(sizes).astype(np.int32)
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The verified matches in batches of ``key`` and ``text``."""
+        """Verified matches in batches of ``key`` and ``text``, among them each piece's closest."""
         for batch in batches:
             for rows in row_slices(batch["text"]):
                 block, places = normalized(batch["text"][rows])
-                for passages, owners, diagonals in self.candidate_bands(block):
-                    edits, ends = self._align(block, passages, owners, diagonals)
-                    close = edits <= self._budgets[passages]
+                text_ends = pc.utf8_length(batch["text"][rows]).to_numpy()
+                for pieces, offsets, owners, diagonals in self.candidates(block):
+                    edits, ends = self._align(block, pieces, offsets, owners, diagonals)
+                    close = np.flatnonzero(edits <= self._budgets[pieces])
+                    close = close[np.lexsort([by[close] for by in (ends, edits, pieces, owners)])]
+                    best = close[run_heads(owners[close]) | run_heads(pieces[close])]
+                    ends = places[ends[best] - 1] - places[block.bounds[owners[best]]]
                     yield pa.record_batch(
                         {
-                            "key": batch["key"][rows].take(owners[close]),
-                            "passage_key": self._keys[passages[close]],
-                            "edits": edits[close],
-                            "end": places[ends[close] - 1] - places[block.bounds[owners[close]]],
+                            "key": batch["key"][rows].take(owners[best]),
+                            "piece_key": self._keys[pieces[best]],
+                            "edits": edits[best],
+                            "end": np.minimum(ends, text_ends[owners[best]]),
                         }
                     )
 
-    def candidate_bands(self, block: Block) -> Iterator[tuple[np.ndarray, ...]]:
-        """The passage, text and lowest diagonal of each band with enough shared q-grams."""
+    def candidates(self, block: Block) -> Iterator[tuple[np.ndarray, ...]]:
+        """The piece, offset, text and band's lowest diagonal of passages with enough q-grams."""
         # Diagonals are numbered as if the texts lay far apart, so that no band spans two of them.
-        gaps = self._reach * np.arange(1, len(block.bounds))
-        band_bits = int(block.bounds[-1] + gaps[-1] + self._reach).bit_length()
+        gaps = self._gap * np.arange(1, len(block.bounds))
+        band_bits = (int(block.bounds[-1] + gaps[-1] + self._gap) >> self._step_bits).bit_length()
         for positions, entries in self._hits(block.symbols):
             shifts = np.repeat(gaps, np.diff(np.searchsorted(positions, block.bounds)))
-            steps = (positions + shifts - self._entry_offsets[entries]) >> self._step_bits
-            hits = np.sort(self._entry_passages[entries].astype(np.int64) << band_bits | steps)
-            firsts = np.flatnonzero(run_heads(hits))
-            enough = np.minimum(firsts + self._needed[hits[firsts] >> band_bits] - 1, len(hits))
-            bands = hits[firsts[np.append(hits, 2**62)[enough] <= hits[firsts] + 1]]
-            for first in range(0, len(bands), ALIGNMENTS_AT_ONCE):
-                passages, steps = np.divmod(bands[first : first + ALIGNMENTS_AT_ONCE], 2**band_bits)
-                diagonals = steps << self._step_bits
-                owners = np.searchsorted(block.bounds[1:] + gaps, diagonals)
-                yield passages, owners, diagonals - gaps[owners]
+            gram_offsets = self._entry_offsets[entries]
+            steps = (positions + shifts - gram_offsets) >> self._step_bits
+            cells = self._entry_pieces[entries].astype(np.int64) << band_bits | steps
+            hits = np.sort(cells << self._offset_bits | gram_offsets)
+            for bands, offsets in self._slide(hits, band_bits):
+                for first in range(0, len(bands), ALIGNMENTS_AT_ONCE):
+                    some = slice(first, first + ALIGNMENTS_AT_ONCE)
+                    pieces, steps = np.divmod(bands[some], 2**band_bits)
+                    diagonals = steps << self._step_bits
+                    owners = np.searchsorted(block.bounds[1:] + gaps, diagonals)
+                    yield pieces, offsets[some], owners, diagonals - gaps[owners]
+
+    def _slide(self, hits: np.ndarray, band_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each band and offset at which a passage shares enough q-grams with a text.
+
+        ``hits`` are sorted, and pack a piece, a step of diagonals and the offset of a q-gram.
+        """
+        cells = hits >> self._offset_bits
+        heads = np.flatnonzero(run_heads(cells))
+        enough = np.minimum(heads + self._needed[cells[heads] >> band_bits] - 1, len(cells))
+        heads = heads[np.append(cells, 2**62)[enough] <= cells[heads] + 1]
+        for some in chunks(self._lengths[cells[heads] >> band_bits], CHARACTERS_AT_ONCE):
+            firsts, bands = heads[some], cells[heads[some]]
+            pieces, counts = bands >> band_bits, np.searchsorted(cells, bands + 2) - firsts
+            lengths, sizes = self._lengths[pieces], self._passage_lengths[pieces]
+            bounds = bounds_of(lengths)
+            gram_offsets = hits[ragged(firsts, counts)] & ((1 << self._offset_bits) - 1)
+            shared = np.zeros(bounds[-1], bool)
+            shared[np.repeat(bounds[:-1], counts) + gram_offsets] = True
+            shared_before = bounds_of(shared)
+            band, offsets = owners_of(lengths - sizes + 1), ragged(0, lengths - sizes + 1)
+            starts = bounds[band] + offsets
+            within = shared_before[starts + sizes[band] - self._q + 1] - shared_before[starts]
+            passing = within >= self._needed[pieces[band]]
+            yield bands[band[passing]], offsets[passing]
 
     def _grams(self, points: np.ndarray) -> np.ndarray:
         return gram_hashes(points * GOLDEN, self._q)
@@ -189,45 +225,57 @@ class PassageIndex:
                 equal = self._entry_grams[entries] == grams[positions]
                 yield origin + positions[equal], entries[equal]
 
-    def _align(self, block: Block, passages, owners, diagonals) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits from each passage to text within its band, and where that text ends."""
+    def _align(self, block: Block, pieces, offsets, owners, diagonals) -> tuple[np.ndarray, ...]:
+        """The fewest edits from each passage to text within its band, and where that text ends.
+
+        A number of edits beyond the budget may be overstated.
+        """
         width = (2 << self._step_bits) + 2 * self._most_edits
-        lengths, lowest = self._lengths[passages], diagonals - self._most_edits
+        lengths, lowest = self._passage_lengths[pieces], diagonals + offsets - self._most_edits
         columns = lowest + np.arange(width + lengths.max())[:, None]
         inside = (columns >= block.bounds[owners]) & (columns < block.bounds[owners + 1])
         text = np.where(inside, block.symbols.take(columns, mode="clip"), np.uint32(2**32 - 1))
-        ramp = np.arange(width, dtype=np.int32)[:, None]
-        costs, final = np.zeros((2, width, len(passages)), np.int32)
+        starts, last_rows = self._starts[pieces] + offsets, set(np.unique(lengths - 1).tolist())
+        costs, final = np.zeros((2, width, len(pieces)), np.min_scalar_type(len(columns)))
         for row in range(lengths.max()):
-            wanted = self._points.take(self._starts[passages] + row, mode="clip")
-            following = costs + (text[row : row + width] != wanted)
-            np.minimum(following[:-1], costs[1:] + 1, out=following[:-1])
-            costs = np.minimum.accumulate(following - ramp) + ramp
-            np.copyto(final, costs, where=lengths == row + 1)
+            wanted = self._points.take(starts + row, mode="clip")
+            above, costs = costs, costs + (text[row : row + width] != wanted)
+            np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+            # Runs of 1, 2, 4, ... inserted characters add up to every run within the budget.
+            for run in (1 << bit for bit in range(self._step_bits)):
+                np.minimum(costs[run:], costs[:-run] + run, out=costs[run:])
+            if row in last_rows:
+                np.copyto(final, costs, where=lengths == row + 1)
         ends = np.minimum(lowest + final.argmin(axis=0) + lengths, block.bounds[owners + 1])
         return final.min(axis=0).astype(np.int64), ends
 
 
-def _passages(texts: pa.Array, settings: LeakSettings) -> pa.ListArray:
-    """The code points of the passages of each item; the last passage ends where the item does."""
+def _pieces(texts: pa.Array, settings: LeakSettings) -> pa.ListArray:
+    """The code points of the pieces of each item, which overlap by a passage less one character."""
     block, _ = normalized(texts)
-    lengths, stride = block.lengths - 2, max(settings.passage_chars // 2, 1)
+    lengths = block.lengths - 2
     sizes = np.minimum(lengths, settings.passage_chars)
     long_enough = lengths >= max(settings.min_chars, settings.q)
-    counts = np.where(long_enough, 1 - (sizes - lengths) // stride, 0)
+    counts = np.where(long_enough, (lengths - sizes) // PASSAGES_PER_PIECE + 1, 0)
     items = owners_of(counts)
-    offsets = np.minimum(ragged(0, counts) * stride, (lengths - sizes)[items])
-    starts = block.bounds[items] + 1 + offsets
-    return list_array(block.spans(starts, starts + sizes[items]).to_binary(), bounds_of(counts))
+    starts = block.bounds[items] + 1 + ragged(0, counts) * PASSAGES_PER_PIECE
+    ends = np.minimum(starts + PASSAGES_PER_PIECE + sizes[items], block.bounds[items + 1]) - 1
+    return list_array(block.spans(starts, ends).to_binary(), bounds_of(counts))
 
 
-def _passage_blocks(passages: DataFrame, target: int) -> Iterator[list]:
-    """The distinct passages, dealt by hash into blocks whose size is checked before reading."""
-    distinct = passages.select("passage_key", "passage").distinct()
-    blocks = max(math.ceil(passages.count() / target), 1)
+def _piece_blocks(pieces: DataFrame, target: int) -> Iterator[list]:
+    """The distinct pieces, dealt by hash into blocks of about ``target`` characters.
+
+    Their size is checked before reading. A piece that is larger than a block stands alone.
+    """
+    distinct = pieces.select("piece_key", "piece").distinct()
+    characters = F.sum(F.length("piece") / 4)
+    total, count = distinct.agg(characters, F.count("*")).first()
+    blocks = min(math.ceil(total / target), count) if count else 1
+    too_large = (characters > BLOCK_SLACK * target) & (F.count("*") > 1)
     while True:
-        dealt = distinct.withColumn("block", F.pmod("passage_key", F.lit(blocks)))
-        if dealt.groupBy("block").count().where(F.col("count") > BLOCK_SLACK * target).isEmpty():
+        dealt = distinct.withColumn("block", F.pmod("piece_key", F.lit(blocks)))
+        if dealt.groupBy("block").agg(too_large.alias("too_large")).where("too_large").isEmpty():
             break
         blocks *= 2
     for block in range(blocks):

@@ -26,6 +26,17 @@ def fewest_edits(passage: str, text: str) -> int:
     return row.min()
 
 
+def closest_passage(item: str, text: str) -> tuple[int, int]:
+    """The fewest edits from any 100 characters of ``item`` to a part of ``text``, and its end."""
+    passages = np.lib.stride_tricks.sliding_window_view(np.array(list(item)), 100)
+    letters, ramp = np.array(list(f" {text} ")), np.arange(len(text) + 3)
+    rows = np.zeros((len(passages), len(ramp)), int)
+    for wanted in passages.T:
+        inner = np.minimum(rows[:, :-1] + (letters != wanted[:, None]), rows[:, 1:] + 1)
+        rows = np.minimum.accumulate(np.hstack([rows[:, :1] + 1, inner]) - ramp, axis=1) + ramp
+    return rows.min(), min(rows.min(axis=0).argmin() - 1, len(text))
+
+
 def garbled(text: str, edits: int, chance: random.Random) -> str:
     for _ in range(edits):
         place = chance.randrange(len(text))
@@ -49,6 +60,33 @@ def test_the_filter_loses_no_match_and_the_edits_are_exact(spark, block_passages
     assert 100 < sum(row.contaminated for row in rows) < 350
 
 
+def test_a_copied_passage_is_found_wherever_it_starts_in_the_item(spark):
+    item = prose("item", 200)
+    starts = range(len(item) - 99)
+    docs = documents(spark, [(start, f"<{item[start : start + 100]}>") for start in starts])
+    found = find_leaks(docs, benchmark(spark, [(7, item)])).select("doc_id", "leaks")
+    assert dict(found.collect()) == {start: [(7, 0, 101)] for start in starts}
+
+
+@pytest.mark.parametrize("block_passages", [20_000, 2])
+def test_edited_excerpts_match_as_when_every_offset_of_long_items_is_aligned(spark, block_passages):
+    # The items are made up for the test, and their excerpts are corrupted on purpose.
+    chance, settings = random.Random(2), LeakSettings(block_passages=block_passages)
+    items = [prose(size, 200)[: size - 1] + "." for size in (101, 230, 640)]
+    texts = []
+    for n in range(120):
+        item = chance.choice(items)
+        start = chance.randrange(len(item) - 99)
+        excerpt = garbled(item[start : start + chance.randint(88, 130)], n % 15, chance)
+        texts.append(f"{prose(n, n % 7)} {excerpt} {prose(-n, n % 3)}".strip())
+    docs = documents(spark, enumerate(texts))
+    rows = find_leaks(docs, benchmark(spark, enumerate(items)), settings).collect()
+    for row in rows:
+        closest = [(n, *closest_passage(item, row.text)) for n, item in enumerate(items)]
+        assert row.leaks == [leak for leak in closest if leak[1] <= 10]
+    assert 40 < sum(row.contaminated for row in rows) < 110
+
+
 def test_case_and_spacing_are_ignored_and_a_long_part_of_an_item_is_enough(spark):
     item, short = prose("item", 90), prose("short", 12)
     shouted = "So:\n\n" + short.upper().replace(" ", " \t ")
@@ -56,7 +94,8 @@ def test_case_and_spacing_are_ignored_and_a_long_part_of_an_item_is_enough(spark
     items = benchmark(spark, [(7, item), (8, short)])
     found = find_leaks(documents(spark, enumerate(texts)), items)
     leaks = [row.leaks for row in sorted(found.collect())]
-    assert leaks == [[(8, 0, len(shouted))], [(7, 0, 124)], [], [], []]
+    # The first passage found is item[129:229]: it starts at the last letter of "see".
+    assert leaks == [[(8, 0, len(shouted))], [(7, 0, 103)], [], [], []]
 
 
 def test_every_whole_item_in_the_sample_tables_is_found(spark, medium_dir):

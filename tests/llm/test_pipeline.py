@@ -62,6 +62,16 @@ def test_cutting_keeps_the_length_column_and_null_texts(spark, folder):
     assert sorted(cut.collect()) == [(5, rest, len(rest)), (9, None, None)]
 
 
+def test_a_document_with_an_excerpt_from_inside_an_item_is_dropped(spark, tmp_path):
+    item = prose("long item", 60)
+    benchmark = small_table(spark, [(1, item)], "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = {1: f"{prose(1, 30)} {item[25:125]} {prose(2, 30)}", 2: prose(3, 80)}
+    docs = small_table(spark, texts.items(), "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert kept.collect() == [(2, texts[2])]
+
+
 @pytest.mark.parametrize(
     ("name", "rows_kept"),
     [
