@@ -2,21 +2,21 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, list_array, mix, owners_of
+from shelfcast.llm.arrays import bounds_of, list_array, mix, owners_of, run_heads
 from shelfcast.llm.corpus import attach, store, unused_name
 from shelfcast.llm.groups import member_pairs, tiled, whole_groups
 from shelfcast.llm.texts import Block, distinct_counts, shingle_block, text_function, valid_text
 
 BITS = 128
-# Each table is keyed by this many blocks of bits.
-KEY_BLOCKS = 2
+# The greatest distance measured between near copies: texts at a five-word Jaccard of 0.8 or more.
+RADIUS = 19
+TILE_ROWS = 16_384
 ENTRIES_AT_ONCE = 8_192
 
 
@@ -43,15 +43,18 @@ def likeness(left: Column, right: Column) -> Column:
     return 1 - hamming_distance(left, right) / BITS
 
 
-def hamming_neighbours(docs: DataFrame, radius: int = 6, tile_rows: int = 1_024) -> DataFrame:
+def hamming_neighbours(
+    docs: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Each ``fingerprint`` with lists of ``neighbours``: the others within ``radius`` bits of it.
 
     A fingerprint's lists are spread over rows of bounded size, and name every neighbour once. Null
     and repeated fingerprints add nothing.
 
     The bits are cut into ``radius`` + 2 blocks, so two neighbours agree on two whole blocks. There
-    is a table for each choice of two blocks, keyed by them. A bucket of a table that has more than
-    ``tile_rows`` fingerprints is compared in tiles.
+    is a table for each choice of two blocks. Only the first block keys the shuffle, and tasks sort
+    by the second. A bucket that has more than ``tile_rows`` fingerprints is compared in tiles. A
+    wide radius makes the keys short, and the time then grows with the square of the fingerprints.
     """
     tiles = _table_tiles(docs, radius, tile_rows)
     found = tiles.mapInArrow(partial(_neighbour_lists, radius), "own binary, others array<binary>")
@@ -61,7 +64,7 @@ def hamming_neighbours(docs: DataFrame, radius: int = 6, tile_rows: int = 1_024)
     )
 
 
-def count_neighbours(docs: DataFrame, radius: int = 6, tile_rows: int = 1_024) -> DataFrame:
+def count_neighbours(docs: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Add ``n_neighbours``: how many ``hamming_neighbours`` the fingerprint has; 0 for null.
 
     Pairs are counted where they are found, so a large group of near copies makes no large table.
@@ -74,10 +77,10 @@ def count_neighbours(docs: DataFrame, radius: int = 6, tile_rows: int = 1_024) -
     return joined.withColumn("n_neighbours", F.coalesce(F.col(name)["count"], F.lit(0))).drop(name)
 
 
-def table_masks(radius: int) -> np.ndarray:
-    """For each table, the bits of its key in the two halves of a fingerprint."""
-    blocks = np.arange(BITS) * (radius + KEY_BLOCKS) // BITS
-    keys = [np.isin(blocks, key) for key in combinations(range(radius + KEY_BLOCKS), KEY_BLOCKS)]
+def block_masks(radius: int) -> np.ndarray:
+    """For each block, its bits in the two halves of a fingerprint."""
+    blocks = np.arange(BITS) * (radius + 2) // BITS
+    keys = blocks == np.arange(radius + 2)[:, None]
     return np.packbits(keys, axis=1).view(">u8").astype(np.uint64)
 
 
@@ -87,7 +90,7 @@ def _table_tiles(docs: DataFrame, radius: int, tile_rows: int) -> DataFrame:
     distinct = store(known.select(high.alias("high"), low.alias("low")), "fingerprints")
     keys = [
         F.xxhash64(F.lit(table), F.col("high").bitwiseAND(upper), F.col("low").bitwiseAND(lower))
-        for table, (upper, lower) in enumerate(table_masks(radius).view(np.int64).tolist())
+        for table, (upper, lower) in enumerate(block_masks(radius)[:-1].view(np.int64).tolist())
     ]
     entries = distinct.select("high", "low", F.posexplode(F.array(keys)).alias("table", "bucket"))
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("blocks"))
@@ -125,17 +128,27 @@ def _close_pairs(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tup
 
     Only the first table in which a pair meets reports it.
     """
-    masks = table_masks(radius)
+    masks = block_masks(radius)
     for rows, bounds in whole_groups(batches, "tile", ENTRIES_AT_ONCE):
         bits = np.column_stack([rows["high"], rows["low"]]).view(np.uint64)
-        tables, spelled = rows["table"].to_numpy(), _as_binary(bits.astype(">u8"))
-        for left, right in member_pairs(bounds, rows["side"].to_numpy()):
-            close = np.bitwise_count(bits[left] ^ bits[right]).sum(axis=1) <= radius
-            left, right = left[close], right[close]
-            differing = ((bits[left] ^ bits[right])[:, None] & masks).any(axis=2)
-            first = (differing.argmin(axis=1) == tables[left]) & (tables[left] == tables[right])
-            left, right = left[first], right[first]
-            yield spelled, np.append(left, right), np.append(right, left)
+        firsts, spelled = rows["table"].to_numpy(), _as_binary(bits.astype(">u8"))
+        tiles, sides = owners_of(np.diff(bounds)), rows["side"].to_numpy()
+        for second in range(firsts.min() + 1, len(masks)):
+            members = np.flatnonzero(firsts < second)
+            keys = [*(bits[members] & masks[second]).T, firsts[members], tiles[members]]
+            order = np.lexsort([sides[members], *keys])
+            heads = np.flatnonzero(np.any([run_heads(key[order]) for key in keys], axis=0))
+            members = members[order]
+            high, low = bits[members].T.copy()
+            for left, right in member_pairs(np.append(heads, len(members)), sides[members]):
+                upper, lower = high[left] ^ high[right], low[left] ^ low[right]
+                kept = np.flatnonzero(np.bitwise_count(upper) + np.bitwise_count(lower) <= radius)
+                for block in range(second):
+                    equal = (upper[kept] & masks[block, 0] | lower[kept] & masks[block, 1]) == 0
+                    kept = kept[equal == (firsts[members[left[kept]]] == block)]
+                if len(kept):
+                    left, right = members[left[kept]], members[right[kept]]
+                    yield spelled, np.append(left, right), np.append(right, left)
 
 
 def _neighbour_lists(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
