@@ -68,3 +68,8 @@ def fitting_threads(monkeypatch):
 def test_large_models_are_compared_one_after_the_other(spark, awkward_dir, fitting_threads):
     studies.compare_models(spark, awkward_dir)
     assert fitting_threads == [threading.get_ident()]
+
+
+def test_large_folds_are_fitted_one_after_the_other(spark, awkward_dir, fitting_threads):
+    studies.rolling_model_backtest(spark, awkward_dir)
+    assert fitting_threads == [threading.get_ident()] * studies.FOLDS
