@@ -1,16 +1,23 @@
 """What fits and streams keep in memory and on disk while they run."""
 
 import threading
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HISTORY, LABEL, NUMERIC_INPUTS, TEXTS
-from shelfcast.models import trees
+from shelfcast.models import examples, trees
+from shelfcast.models.blocks import Block
+from shelfcast.models.hashing import FeatureKeys
+from shelfcast.models.linear import LinearModels
+from shelfcast.models.solver import Search, Stopping
 from shelfcast.plans import studies
 
 N_ROWS = 20_000
 STUMPS = trees.TreeSettings(1, 1, 1, 1)
+FEW_PASSES = Stopping(tolerance=1e9)
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +80,29 @@ def test_large_models_are_compared_one_after_the_other(spark, awkward_dir, fitti
 def test_large_folds_are_fitted_one_after_the_other(spark, awkward_dir, fitting_threads):
     studies.rolling_model_backtest(spark, awkward_dir)
     assert fitting_threads == [threading.get_ident()] * studies.FOLDS
+
+
+def test_key_statistics_take_less_memory_than_their_block():
+    chance, size = np.random.default_rng(0), 100_000
+    tokens = chance.integers(1000, size=(15, size), dtype=np.int32)
+    values = np.ones((29, size), np.float32)
+    block = Block(np.arange(1029), tokens, np.arange(1000, 1029), values, *np.ones((3, size)))
+    tracemalloc.start()
+    _, counts, max_abs = block.key_statistics()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    repeats = (tokens == 7).sum(axis=0)
+    assert (counts[7], max_abs[7], counts[-1]) == (np.count_nonzero(repeats), repeats.max(), size)
+    assert peak < tokens.nbytes + values.nbytes
+
+
+def test_a_linear_fit_caches_one_compressed_copy(spark, train, monkeypatch):
+    before, sizes = cached_bytes(spark), []
+
+    def watch(search, value, gradient):
+        sizes[:], search.done = newly_cached(spark, before), True
+
+    monkeypatch.setattr(Search, "observe", watch)
+    with examples.Examples.pack(train, N_ROWS, FeatureKeys(spark, 256)) as packed:
+        LinearModels.untrained(256).learn(packed, 0, FEW_PASSES)
+    assert len(sizes) == 1 and sizes[0] < 100 * N_ROWS
