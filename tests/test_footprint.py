@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HISTORY, LABEL, NUMERIC_INPUTS, TEXTS
-from shelfcast.models import examples, trees
-from shelfcast.models.blocks import Block
+from shelfcast.models import examples, named_weights, trees
+from shelfcast.models.blocks import DEMAND, Block
 from shelfcast.models.hashing import FeatureKeys
 from shelfcast.models.linear import LinearModels
 from shelfcast.models.solver import Search, Stopping
 from shelfcast.plans import studies
+from tests.helpers import Stop, settings
 
 N_ROWS = 20_000
 STUMPS = trees.TreeSettings(1, 1, 1, 1)
@@ -106,3 +107,22 @@ def test_a_linear_fit_caches_one_compressed_copy(spark, train, monkeypatch):
     with examples.Examples.pack(train, N_ROWS, FeatureKeys(spark, 256)) as packed:
         LinearModels.untrained(256).learn(packed, 0, FEW_PASSES)
     assert len(sizes) == 1 and sizes[0] < 100 * N_ROWS
+
+
+def test_named_weights_give_each_block_a_file_and_a_task(spark, train, monkeypatch):
+    def watch(table, weights, blocks, holders, *rest):
+        assert blocks.count() == blocks.rdd.getNumPartitions() == 20
+        raise Stop
+
+    def stored(rows, purpose, **options):
+        staged[purpose] = stage(rows, purpose, **options)
+        return staged[purpose]
+
+    staged, stage = {}, named_weights.stage
+    monkeypatch.setattr(examples, "MAX_BLOCK_ROWS", N_ROWS // 20)
+    monkeypatch.setattr(named_weights, "stage", stored)
+    monkeypatch.setattr(named_weights._GradientTable, "evaluate", watch)
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(N_ROWS // 20)}
+    with settings(spark, small_batches), pytest.raises(Stop):
+        named_weights.fit_named_weights(train, N_ROWS, DEMAND)
+    assert len(staged["blocks"].inputFiles()) == 20
