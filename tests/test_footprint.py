@@ -126,3 +126,15 @@ def test_named_weights_give_each_block_a_file_and_a_task(spark, train, monkeypat
     with settings(spark, small_batches), pytest.raises(Stop):
         named_weights.fit_named_weights(train, N_ROWS, DEMAND)
     assert len(staged["blocks"].inputFiles()) == 20
+
+
+def test_the_passes_of_a_fit_leave_no_plans_behind(spark, train):
+    def newest_plan():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        plans = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return plans.last().executionId()
+
+    with examples.Examples.pack(train, N_ROWS, FeatureKeys(spark, 256)) as packed:
+        before = newest_plan()
+        LinearModels.untrained(256).learn(packed, 0, FEW_PASSES)
+        assert newest_plan() == before
