@@ -14,6 +14,7 @@ from shelfcast.models.hashing import FeatureKeys
 from shelfcast.models.linear import LinearModels
 from shelfcast.models.solver import Search, Stopping
 from shelfcast.plans import studies
+from shelfcast.streaming.replay import FEWEST_BATCHES, Replay
 from tests.helpers import Stop, settings
 
 N_ROWS = 20_000
@@ -138,3 +139,9 @@ def test_the_passes_of_a_fit_leave_no_plans_behind(spark, train):
         before = newest_plan()
         LinearModels.untrained(256).learn(packed, 0, FEW_PASSES)
         assert newest_plan() == before
+
+
+def test_the_batches_of_a_backlog_do_not_multiply_with_its_size(spark, tmp_path):
+    replay = Replay(spark, tmp_path, ["id"]).take_new(spark.range(15_000_001))
+    assert len(list(tmp_path.glob("copy-*/batch=*"))) == FEWEST_BATCHES
+    assert replay.rows().count() == 15_000_001
