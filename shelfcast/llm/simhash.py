@@ -123,42 +123,53 @@ def _as_binary(rows: np.ndarray) -> pa.BinaryArray:
     return Block(rows.ravel().view(np.uint8), np.arange(len(rows) + 1) * BITS // 8).to_binary()
 
 
-def _close_pairs(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Fingerprints, and the places of close pairs among them, in both directions.
+def _tile_pairs(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The fingerprints of some whole tiles at a time, with their ``_close_pairs``."""
+    for rows, bounds in whole_groups(batches, "tile", ENTRIES_AT_ONCE):
+        bits = np.column_stack([rows["high"], rows["low"]]).view(np.uint64)
+        yield _as_binary(bits.astype(">u8")), _close_pairs(radius, bits, rows, bounds)
+
+
+def _close_pairs(
+    radius: int, bits: np.ndarray, rows: pa.RecordBatch, bounds: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of close pairs among the ``rows`` of whole tiles, in both directions.
 
     Only the first table in which a pair meets reports it.
     """
-    masks = block_masks(radius)
-    for rows, bounds in whole_groups(batches, "tile", ENTRIES_AT_ONCE):
-        bits = np.column_stack([rows["high"], rows["low"]]).view(np.uint64)
-        firsts, spelled = rows["table"].to_numpy(), _as_binary(bits.astype(">u8"))
-        tiles, sides = owners_of(np.diff(bounds)), rows["side"].to_numpy()
-        for second in range(firsts.min() + 1, len(masks)):
-            members = np.flatnonzero(firsts < second)
-            keys = [*(bits[members] & masks[second]).T, firsts[members], tiles[members]]
-            order = np.lexsort([sides[members], *keys])
-            heads = np.flatnonzero(np.any([run_heads(key[order]) for key in keys], axis=0))
-            members = members[order]
-            high, low = bits[members].T.copy()
-            for left, right in member_pairs(np.append(heads, len(members)), sides[members]):
-                upper, lower = high[left] ^ high[right], low[left] ^ low[right]
-                kept = np.flatnonzero(np.bitwise_count(upper) + np.bitwise_count(lower) <= radius)
-                for block in range(second):
-                    equal = (upper[kept] & masks[block, 0] | lower[kept] & masks[block, 1]) == 0
-                    kept = kept[equal == (firsts[members[left[kept]]] == block)]
-                if len(kept):
-                    left, right = members[left[kept]], members[right[kept]]
-                    yield spelled, np.append(left, right), np.append(right, left)
+    masks, firsts = block_masks(radius), rows["table"].to_numpy()
+    tiles, sides = owners_of(np.diff(bounds)), rows["side"].to_numpy()
+    for second in range(firsts.min() + 1, len(masks)):
+        members = np.flatnonzero(firsts < second)
+        keys = [*(bits[members] & masks[second]).T, firsts[members], tiles[members]]
+        order = np.lexsort([sides[members], *keys])
+        heads = np.flatnonzero(np.any([run_heads(key[order]) for key in keys], axis=0))
+        members = members[order]
+        high, low = bits[members].T.copy()
+        for left, right in member_pairs(np.append(heads, len(members)), sides[members]):
+            upper, lower = high[left] ^ high[right], low[left] ^ low[right]
+            kept = np.flatnonzero(np.bitwise_count(upper) + np.bitwise_count(lower) <= radius)
+            for block in range(second):
+                equal = (upper[kept] & masks[block, 0] | lower[kept] & masks[block, 1]) == 0
+                kept = kept[equal == (firsts[members[left[kept]]] == block)]
+            if len(kept):
+                left, right = members[left[kept]], members[right[kept]]
+                yield np.append(left, right), np.append(right, left)
 
 
 def _neighbour_lists(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for spelled, own, others in _close_pairs(radius, batches):
-        places, counts = np.unique(own, return_counts=True)
-        lists = list_array(spelled.take(others[np.argsort(own)]), bounds_of(counts))
-        yield pa.record_batch({"own": spelled.take(places), "others": lists})
+    for spelled, pairs in _tile_pairs(radius, batches):
+        for own, others in pairs:
+            places, counts = np.unique(own, return_counts=True)
+            lists = list_array(spelled.take(others[np.argsort(own)]), bounds_of(counts))
+            yield pa.record_batch({"own": spelled.take(places), "others": lists})
 
 
 def _neighbour_counts(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for spelled, own, _ in _close_pairs(radius, batches):
-        places, counts = np.unique(own, return_counts=True)
-        yield pa.record_batch({"own": spelled.take(places), "count": counts})
+    """At most one row for each member of a tile, however many pairs it is in."""
+    for spelled, pairs in _tile_pairs(radius, batches):
+        counts = np.zeros(len(spelled), np.int64)
+        for own, _ in pairs:
+            counts += np.bincount(own, minlength=len(counts))
+        if len(places := np.flatnonzero(counts)):
+            yield pa.record_batch({"own": spelled.take(places), "count": counts[places]})
