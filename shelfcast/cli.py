@@ -5,7 +5,7 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, is_dataclass, replace
+from dataclasses import asdict, fields, is_dataclass, replace
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame
@@ -61,7 +61,8 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: Any) -> None:
+def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
+    kind, *_ = get_args(annotation) or [annotation]
     option, shown = "--" + name.replace("_", "-"), f"default: {default}"
     if kind is bool:
         parser.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
@@ -83,11 +84,11 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
             elif is_dataclass(parameter.default):
-                for field, default in asdict(parameter.default).items():
-                    _add_option(command, field, type(default), default)
+                for field in fields(parameter.default):
+                    default = getattr(parameter.default, field.name)
+                    _add_option(command, field.name, field.type, default)
             else:
-                kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-                _add_option(command, parameter.name, kind, parameter.default)
+                _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser
 
 

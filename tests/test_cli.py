@@ -29,3 +29,8 @@ def test_a_report_can_be_saved(spark, awkward_dir, tmp_path):
     main(["reorder-points", awkward_dir, "--save", f"{tmp_path}/points"])
     saved = spark.read.parquet(f"{tmp_path}/points")
     assert_same_rows(saved, stated("reorder_points", awkward_dir))
+
+
+def test_a_setting_without_a_default_keeps_its_type():
+    options = build_parser().parse_args(["train-online", "data", "--batch-rows", "500"])
+    assert job_arguments(options)["settings"].batch_rows == 500
