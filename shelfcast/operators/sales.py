@@ -5,10 +5,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SALES, SERIES
+from shelfcast.columns import ROW_KEY, SALES, SERIES
 from shelfcast.functions.numeric import flag, nan_to_null, or_else
 from shelfcast.operators.medians import exact_medians
 from shelfcast.operators.ordering import Ranking
+from shelfcast.operators.segments import BY_DATE, Segments
+from shelfcast.session import task_count
+
+# The rows for one task of an aggregation that has about as many groups as rows.
+MIN_GROUPED_ROWS, MAX_GROUPED_ROWS = 10_000, 1_000_000
 
 
 def clean_sales(sales: DataFrame) -> DataFrame:
@@ -61,12 +66,26 @@ def capped(sales: DataFrame, count: int) -> DataFrame:
 
 
 def latest_per_day(sales: DataFrame) -> DataFrame:
-    """One row per date, store and item: the last to arrive, and whether its units were restated."""
+    """One row per date, store and item: the last to arrive, and whether its units were restated.
+
+    Most rows are a group of their own, so they are dealt to tasks of bounded size before they are
+    grouped. Series that hold a large share of all rows are grouped where they lie instead.
+    """
+    sales, n_rows = clean_sales(sales), sales.count()
+    segments = Segments(sales.dropna(subset=ROW_KEY), BY_DATE)
+    tasks = task_count(sales.sparkSession, n_rows, MIN_GROUPED_ROWS, MAX_GROUPED_ROWS)
+    short = segments.in_short_series(sales) if segments.long_series else sales
+    latest = _latest_versions(short.repartition(tasks, "date", *SERIES))
+    if segments.long_series:
+        return latest.unionByName(_latest_versions(segments.in_long_series(sales)))
+    return latest
+
+
+def _latest_versions(sales: DataFrame) -> DataFrame:
     versions, known = F.count("*"), F.count("unit_sales")
     differing = (known < versions) | (F.min("unit_sales") != F.max("unit_sales"))
     return (
-        clean_sales(sales)
-        .groupBy("date", *SERIES)
+        sales.groupBy("date", *SERIES)
         .agg(
             F.max("id").alias("id"),
             F.max_by("unit_sales", "id").alias("unit_sales"),

@@ -49,10 +49,17 @@ class Segments:
 
     def in_long_series(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose series was cut."""
+        return self._join_long_series(rows, "semi")
+
+    def in_short_series(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose series was not cut."""
+        return self._join_long_series(rows, "anti")
+
+    def _join_long_series(self, rows: DataFrame, how: str) -> DataFrame:
         # There are fewer long series than cuts, whose number is bounded.
         schema = "store_nbr bigint, item_nbr bigint"
         series = small_table(rows.sparkSession, self.long_series, schema)
-        return rows.join(F.broadcast(series), SERIES, "semi")
+        return rows.join(F.broadcast(series), SERIES, how)
 
 
 def segments_in_order() -> WindowSpec:

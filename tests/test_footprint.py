@@ -13,9 +13,10 @@ from shelfcast.models.blocks import DEMAND, Block
 from shelfcast.models.hashing import FeatureKeys
 from shelfcast.models.linear import LinearModels
 from shelfcast.models.solver import Search, Stopping
-from shelfcast.plans import studies
+from shelfcast.operators import sales
+from shelfcast.plans import preparation, studies
 from shelfcast.streaming.replay import FEWEST_BATCHES, Replay
-from tests.helpers import Stop, settings
+from tests.helpers import Stop, assert_same_rows, settings, stated
 
 N_ROWS = 20_000
 STUMPS = trees.TreeSettings(1, 1, 1, 1)
@@ -145,3 +146,10 @@ def test_the_batches_of_a_backlog_do_not_multiply_with_its_size(spark, tmp_path)
     replay = Replay(spark, tmp_path, ["id"]).take_new(spark.range(15_000_001))
     assert len(list(tmp_path.glob("copy-*/batch=*"))) == FEWEST_BATCHES
     assert replay.rows().count() == 15_000_001
+
+
+def test_days_are_grouped_in_tasks_of_bounded_size(spark, awkward_dir, tiny_ranges, monkeypatch):
+    monkeypatch.setattr(sales, "MAX_GROUPED_ROWS", 50, raising=False)
+    latest = preparation.latest_sales_per_day(spark, awkward_dir)
+    assert_same_rows(latest, stated("latest_sales_per_day", awkward_dir))
+    assert latest.rdd.glom().map(len).max() < latest.count() / 2
