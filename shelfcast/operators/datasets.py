@@ -53,7 +53,7 @@ class Dataset:
 
     def staged(self) -> "Dataset":
         """The same rows, computed once for jobs that read them several times."""
-        return replace(self, rows=stage(self.rows, "features"))
+        return replace(self, rows=stage(self.rows, "features", compression="zstd"))
 
     def _part(self, name: str) -> DataFrame:
         return self.rows.where((F.col("split_name") == name) & F.col("unit_sales").isNotNull())
