@@ -72,7 +72,8 @@ def tree_dataset(tables: RetailTables, splitter: Splitter = series_split) -> Dat
     )
     cuts = split.cuts_by([*SERIES, *BY_DATE])
     segments = Segments(clean_sales(sales), BY_DATE, split.total_rows, cuts)
-    rows = with_tree_inputs(with_history(Timeline(segments), tree_rules(median)), tables)
+    history = with_history(Timeline(segments), tree_rules(median), by_item=True)
+    rows = with_tree_inputs(history, tables)
     return Dataset(rows.select(*FEATURES, split_name(is_train).alias("split_name")), split)
 
 

@@ -87,18 +87,22 @@ def online_history(sales: DataFrame) -> DataFrame:
     return with_history(Timeline(Segments(known_sales(sales), BY_ARRIVAL)), online_rules())
 
 
-def with_history(timeline: Timeline, rules: Rules) -> DataFrame:
+def with_history(timeline: Timeline, rules: Rules, by_item: bool = False) -> DataFrame:
     """Add the columns of ``rules``, the label, ``previous_risk`` and the count of ``earlier_rows``.
 
     All windows share one shuffle of the narrow sales rows, and those left unused are never run.
+    With ``by_item`` that shuffle keeps each item in one task, unless an item is too large for that.
+    A join to products that are too many to broadcast then neither shuffles nor sorts the wide rows.
     """
+    rows = timeline.rows()
+    if by_item and timeline.segments.items_are_small():
+        rows = rows.repartition("item_nbr")
     series = Window.partitionBy(*SEGMENT).orderBy(*timeline.order())
     same_weekday = Window.partitionBy(*SEGMENT, "weekday").orderBy(*timeline.order())
     label = pressure_label(F.col("unit_sales"), F.col("rolling_mean_7"), F.col("rolling_std_7"))
     sales_columns = [name for name in timeline.segments.rows.columns if name != "segment"]
     return (
-        timeline.rows()
-        .withColumns(_past_statistics(series, same_weekday))
+        rows.withColumns(_past_statistics(series, same_weekday))
         .withColumns(rules)
         .withColumn(LABEL, label)
         .withColumn("previous_risk", F.lag(LABEL, 1, 0).over(series))

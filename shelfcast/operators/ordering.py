@@ -9,7 +9,7 @@ import json
 from bisect import bisect_left
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -27,11 +27,14 @@ SAMPLES_PER_RANGE = 32
 
 def cut_points(rows: DataFrame, order: list[str], n_rows: int | None = None) -> list[Row]:
     """Ascending keys that cut ``rows`` into enough ranges of similar size to occupy the cluster."""
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_RANGE_ROWS_SETTING, str(DEFAULT_MIN_RANGE_ROWS)))
     total = rows.count() if n_rows is None else n_rows
-    ranges = min(total // min_rows, RANGES_PER_TASK * parallelism(spark), MAX_RANGES)
-    return sampled_cuts(rows, order, ranges, total)
+    return sampled_cuts(rows, order, range_count(rows.sparkSession, total), total)
+
+
+def range_count(spark: SparkSession, n_rows: int) -> int:
+    """How many ranges of ``n_rows`` occupy the cluster; 0 if they do not fill even one."""
+    min_rows = int(spark.conf.get(MIN_RANGE_ROWS_SETTING, str(DEFAULT_MIN_RANGE_ROWS)))
+    return min(n_rows // min_rows, RANGES_PER_TASK * parallelism(spark), MAX_RANGES)
 
 
 def sampled_cuts(rows: DataFrame, order: list[str], ranges: int, total: int) -> list[Row]:

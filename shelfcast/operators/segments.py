@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
-from shelfcast.operators.ordering import cut_points, key_array, with_range
+from shelfcast.operators.ordering import cut_points, key_array, range_count, with_range
 from shelfcast.session import small_table
 
 BY_DATE = ["date", "id"]
@@ -47,6 +47,14 @@ class Segments:
         else:
             self.rows = sales.withColumn("segment", F.lit(0))
 
+    def items_are_small(self) -> bool:
+        """Whether each item's rows, in all stores together, fit into one range."""
+        if self.long_series:
+            return False
+        sizes = self.rows.groupBy("item_nbr").count()
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+        return bool(total) and largest * range_count(sizes.sparkSession, total) <= total
+
     def in_long_series(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose series was cut."""
         return self._join_long_series(rows, "semi")
