@@ -54,7 +54,7 @@ def basic_features(tables: RetailTables, training: bool = True) -> DataFrame:
 
 def online_features(tables: RetailTables) -> DataFrame:
     """The linear models' 37 inputs and the label. Later rows never change earlier ones."""
-    return with_online_inputs(online_history(tables.sales), tables).select(FEATURES)
+    return with_online_inputs(online_history(tables.sales, by_item=True), tables).select(FEATURES)
 
 
 def with_online_inputs(history: DataFrame, tables: RetailTables) -> DataFrame:

@@ -82,9 +82,9 @@ def basic_history(sales: DataFrame, median: float | None = None) -> DataFrame:
     return with_history(timeline, basic_rules(median))
 
 
-def online_history(sales: DataFrame) -> DataFrame:
+def online_history(sales: DataFrame, by_item: bool = False) -> DataFrame:
     """The rows with known units, with their history in order of arrival, whatever the dates."""
-    return with_history(Timeline(Segments(known_sales(sales), BY_ARRIVAL)), online_rules())
+    return with_history(Timeline(Segments(known_sales(sales), BY_ARRIVAL)), online_rules(), by_item)
 
 
 def with_history(timeline: Timeline, rules: Rules, by_item: bool = False) -> DataFrame:
