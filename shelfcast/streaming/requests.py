@@ -18,7 +18,12 @@ from shelfcast.columns import SERIES
 from shelfcast.functions.stock import DEFAULT_POLICY, StockPolicy
 from shelfcast.operators import requests
 from shelfcast.operators.answers import TREE_ANSWER, Scorer, tree_answers
-from shelfcast.operators.replenishment import STORE_DAY, daily_status_counts, with_whole_unit_order
+from shelfcast.operators.replenishment import (
+    STORE_DAY,
+    daily_status_counts,
+    store_day_totals,
+    with_whole_unit_order,
+)
 from shelfcast.session import cached, small_table
 from shelfcast.sources.stored import AppendTable, KeyedTable
 from shelfcast.streaming.job import StreamJob
@@ -93,8 +98,11 @@ class RestockCounting(RequestJob):
 
     def handle(self, checked: DataFrame, number: int) -> None:
         planned = with_whole_unit_order(checked, F.col("rolling_mean_7"), self.policy)
-        earlier = self.counts.read_before(number, checked)
-        self.counts.upsert(daily_status_counts(planned, earlier), number)
+        # Looking the store-days up by the requests would join those to their profiles twice more.
+        with cached(daily_status_counts(planned)) as counts:
+            earlier = self.counts.read_before(number, counts)
+            totals = counts if earlier is None else store_day_totals(counts.unionByName(earlier))
+            self.counts.upsert(totals, number)
 
     def result(self) -> DataFrame:
         return self.counts.read()
