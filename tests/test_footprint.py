@@ -130,6 +130,37 @@ def test_named_weights_give_each_block_a_file_and_a_task(spark, train, monkeypat
     assert len(staged["blocks"].inputFiles()) == 20
 
 
+def test_named_weights_need_neither_heap_caches_nor_rdd_workers(spark, train, monkeypatch):
+    before, in_heap = cached_bytes(spark), []
+
+    def watch(search, value, gradient):
+        assert newly_cached(spark, before)
+        stored = spark._jsc.sc().getRDDStorageInfo()
+        in_heap.extend(table.memSize() for table in stored if table.id() not in before)
+        search.done = True
+
+    monkeypatch.setattr(Search, "observe", watch)
+    monkeypatch.delattr(examples.Examples, "total")
+    named_weights.fit_named_weights(train, N_ROWS, DEMAND)
+    assert set(in_heap) == {0}
+
+
+def test_no_task_of_a_pass_gets_a_second_block(spark, train, monkeypatch):
+    slopes = named_weights._slopes
+
+    def of_one_block(objective, batches):
+        batches = list(batches)
+        if sum(map(len, batches)) > 1:
+            raise ValueError("A task got several blocks")
+        return slopes(objective, batches)
+
+    monkeypatch.setattr(examples, "MAX_BLOCK_ROWS", N_ROWS // 20)
+    monkeypatch.setattr(named_weights, "_slopes", of_one_block)
+    monkeypatch.setattr(Search, "observe", lambda search, *_: setattr(search, "done", True))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(N_ROWS // 20)}):
+        assert not named_weights.fit_named_weights(train, N_ROWS, DEMAND).isEmpty()
+
+
 def test_the_passes_of_a_fit_leave_no_plans_behind(spark, train):
     def newest_plan():
         spark._jsc.sc().listenerBus().waitUntilEmpty()
