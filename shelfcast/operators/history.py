@@ -96,9 +96,7 @@ def with_history(timeline: Timeline, rules: Rules, by_item: bool = False) -> Dat
     With ``by_item`` that shuffle keeps each item in one task, unless an item is too large for that.
     A join to products that are too many to broadcast then neither shuffles nor sorts the wide rows.
     """
-    rows = timeline.rows()
-    if by_item and timeline.segments.items_are_small():
-        rows = rows.repartition("item_nbr")
+    rows = timeline.segments.dealt(timeline.rows(), by_item)
     series = Window.partitionBy(*SEGMENT).orderBy(*timeline.order())
     same_weekday = Window.partitionBy(*SEGMENT, "weekday").orderBy(*timeline.order())
     label = pressure_label(F.col("unit_sales"), F.col("rolling_mean_7"), F.col("rolling_std_7"))

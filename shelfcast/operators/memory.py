@@ -48,7 +48,7 @@ class Timeline:
 
     def memory_after(self) -> DataFrame:
         """The memory of each series once its last row is in."""
-        memories = self._memories(self._continued)
+        memories = self._memories(self.segments.dealt(self._continued))
         if self.segments.long_series:
             is_last = F.lead("segment").over(segments_in_order()).isNull()
             running = _accumulate(memories, up_to=Window.currentRow)

@@ -5,6 +5,7 @@ share of all rows. Such a series is cut into consecutive segments instead, even
 windows run over segments. All other series are one segment each.
 """
 
+import math
 from collections import Counter
 
 from pyspark.sql import DataFrame, Row, Window, WindowSpec
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
 from shelfcast.operators.ordering import cut_points, key_array, range_count, with_range
-from shelfcast.session import small_table
+from shelfcast.session import parallelism, small_table
 
 BY_DATE = ["date", "id"]
 BY_ARRIVAL = ["id"]
 
 # Sorts compare their first column fastest, and there are far more items than stores.
 SEGMENT = ["item_nbr", "store_nbr", "segment"]
+# The windows sort a task's rows up to three times at once, at some 600 bytes a row in all.
+MAX_WINDOW_ROWS = 400_000
 
 
 class Segments:
@@ -34,9 +37,9 @@ class Segments:
         n_rows: int | None = None,
         cuts: list[Row] | None = None,
     ):
-        self.order = order
+        self.order, self.n_rows = order, sales.count() if n_rows is None else n_rows
         key = [*SERIES, *order]
-        cuts = cut_points(sales, key, n_rows) if cuts is None else cuts
+        cuts = cut_points(sales, key, self.n_rows) if cuts is None else cuts
         # Only a series that spans a whole range is worth cutting.
         cuts_per_series = Counter(cut[: len(SERIES)] for cut in cuts)
         self.long_series = {series for series, count in cuts_per_series.items() if count > 1}
@@ -47,6 +50,20 @@ class Segments:
         else:
             self.rows = sales.withColumn("segment", F.lit(0))
 
+    def dealt(self, rows: DataFrame, by_item: bool = False) -> DataFrame:
+        """``rows`` by segment, in more tasks than usual if these would be too large.
+
+        With ``by_item`` each item stays in one task, unless an item is too large for that.
+        """
+        by_item = by_item and self.items_are_small()
+        # Spark takes a constant segment out of the windows' keys, and would then shuffle again.
+        key = ["item_nbr"] if by_item else SEGMENT if self.long_series else SERIES
+        tasks = math.ceil(self.n_rows / MAX_WINDOW_ROWS)
+        if tasks > parallelism(rows.sparkSession):
+            return rows.repartition(tasks, *key)
+        # A window brings its own shuffle by segment, which is dropped with it if it goes unused.
+        return rows.repartition(*key) if by_item else rows
+
     def items_are_small(self) -> bool:
         """Whether each item's rows, in all stores together, fit into one range."""
         if self.long_series:
