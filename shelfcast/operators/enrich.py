@@ -8,6 +8,8 @@ Products, stores and traffic have no size bound, so their joins carry no hint: S
 them while they are small and shuffles them, splitting hot keys, when they are not.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +35,19 @@ def with_family(rows: DataFrame, products: DataFrame) -> DataFrame:
     return rows.join(products, "item_nbr", "left").withColumn("family", or_unknown("family"))
 
 
-def with_attributes(rows: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add the seven item and store attributes. Missing texts read 'unknown'; numbers stay null."""
-    return (
-        rows.join(products, "item_nbr", "left")
-        .join(stores.withColumnRenamed("type", "store_type"), "store_nbr", "left")
-        .withColumns({name: or_unknown(name) for name in TEXTS})
-    )
+def with_attributes(
+    rows: DataFrame, products: DataFrame, stores: DataFrame, ranges: Sequence[str] = ()
+) -> DataFrame:
+    """Add the seven item and store attributes. Missing texts read 'unknown'; numbers stay null.
+
+    Rows are dealt into ``ranges`` of the given columns once they have met the products, the one
+    side table that is usually too large to broadcast.
+    """
+    rows = rows.join(products, "item_nbr", "left")
+    if ranges:
+        rows = rows.repartitionByRange(*ranges)
+    rows = rows.join(stores.withColumnRenamed("type", "store_type"), "store_nbr", "left")
+    return rows.withColumns({name: or_unknown(name) for name in TEXTS})
 
 
 def with_online_attributes(rows: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
@@ -70,9 +78,11 @@ def with_quoted_oil(rows: DataFrame, oil: DataFrame) -> DataFrame:
     return priced.withColumn("dcoilwtico", or_else("dcoilwtico", 0.0))
 
 
-def with_merged_values(rows: DataFrame, tables: RetailTables) -> DataFrame:
+def with_merged_values(
+    rows: DataFrame, tables: RetailTables, ranges: Sequence[str] = ()
+) -> DataFrame:
     """Add all side values to rows of ``tables.sales`` as the batch merge does."""
-    rows = with_attributes(rows, tables.products, tables.stores)
+    rows = with_attributes(rows, tables.products, tables.stores, ranges)
     rows = with_carried_oil(with_traffic(rows, tables.traffic), tables.sales, tables.oil)
     return with_holidays(rows, tables.holidays)
 
@@ -84,6 +94,11 @@ def with_online_values(rows: DataFrame, tables: RetailTables) -> DataFrame:
     return with_holidays(rows, tables.holidays).withColumn("promo_flag", promo_flag())
 
 
-def merge_tables(tables: RetailTables) -> DataFrame:
-    """The merged table: every sales row once, cleaned, with its side values."""
-    return with_merged_values(clean_sales(tables.sales), tables).select(MERGED)
+def merge_tables(tables: RetailTables, order: Sequence[str] = ()) -> DataFrame:
+    """The merged table: every sales row once, cleaned, with its side values.
+
+    The shuffle for an ``order`` comes early, while the rows are narrow. Broadcast joins leave them
+    where they are, so the sort needs no other.
+    """
+    merged = with_merged_values(clean_sales(tables.sales), tables, order).select(MERGED)
+    return merged.orderBy(*order) if order else merged

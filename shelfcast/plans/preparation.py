@@ -53,8 +53,8 @@ def merge_dataset(
 ) -> DataFrame:
     """Join the sales to their five side tables and publish them as CSV, by date, store and item."""
     path = output_path(spark, output_dir, "merged_sales")
-    merged = enrich.merge_tables(load_inputs(spark, data_dir, max_rows))
-    written = write_csv(merged.orderBy("date", *SERIES, "id"), path)
+    merged = enrich.merge_tables(load_inputs(spark, data_dir, max_rows), ["date", *SERIES, "id"])
+    written = write_csv(merged, path)
     log.info("Wrote %d merged rows to %s", written, path)
     return read_csv(spark, path, merged.schema)
 

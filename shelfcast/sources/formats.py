@@ -57,11 +57,11 @@ def _declared_columns(
     return complete.select([F.col(field.name).cast(field.dataType) for field in schema])
 
 
-def write_csv(rows: DataFrame, path: str) -> int:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> int:
     """Replace ``path`` with headed CSV files and return the number of rows written."""
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+    counted.write.mode("overwrite").options(**_CSV_DIALECT).csv(path, compression=compression)
     return written.get["rows"]
 
 
