@@ -17,9 +17,9 @@ from shelfcast.operators.enrich import (
     with_traffic,
 )
 from shelfcast.operators.history import (
+    arrival_timeline,
     counted_back,
     last_row_statistics,
-    online_history,
     online_rules,
     tree_history,
 )
@@ -119,7 +119,7 @@ def profiles_from_features(features: DataFrame) -> DataFrame:
 
 def online_profiles(tables: RetailTables) -> DataFrame:
     """The linear scorer's profile of each series with known units, from its last row to arrive."""
-    return online_profiles_from_rows(online_history(tables.sales), tables)
+    return counted_online_profiles(arrival_timeline(tables.sales), tables).select(PROFILE)
 
 
 def online_profiles_from_rows(rows: DataFrame, tables: RetailTables) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.history import arrival_timeline, online_rules, with_history
 from shelfcast.operators.memory import Timeline
-from shelfcast.operators.profiles import counted_online_profiles
+from shelfcast.operators.profiles import counted_online_profiles, online_profiles
 from shelfcast.sources.folders import stage
 from shelfcast.sources.tables import RetailTables
-from tests.helpers import TINY_RANGES, assert_same_rows, final_plan, settings
+from tests.helpers import TINY_RANGES, assert_same_rows, final_plan, settings, stated
 
 
 @pytest.mark.parametrize("ranges", [{}, TINY_RANGES])
@@ -22,3 +22,9 @@ def test_a_continued_timeline_gives_the_profiles_of_its_history(spark, awkward_d
     found = counted_online_profiles(timeline, tables)
     assert_same_rows(found, counted_online_profiles(with_history(timeline, online_rules()), tables))
     assert "lag(" not in final_plan(found)
+
+
+def test_the_profiles_of_a_table_sort_its_sales_once(spark, awkward_dir):
+    profiles = online_profiles(RetailTables.read(spark, awkward_dir))
+    assert_same_rows(profiles, stated("profiles_online", awkward_dir))
+    assert final_plan(profiles).count("Sort [item_nbr") == 1
